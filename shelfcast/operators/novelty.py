@@ -1,0 +1,19 @@
+"""Finding the rows of a batch that a much larger table does not have yet."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of ``batch`` that are not in ``stored``, compared on the batch's columns, nulls equal.
+
+    An anti join can broadcast only its right side, which here is the large one. So ``stored`` is first
+    narrowed to the rows that the batch repeats: a small batch then filters it without shuffling it, and
+    for a large batch the two joins share their shuffles.
+    """
+    same = reduce(Column.__and__, (F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in batch.columns))
+    new = batch.alias("new")
+    repeated = stored.select(*batch.columns).alias("old").join(new, same, "left_semi")
+    return batch.distinct().alias("new").join(repeated, same, "left_anti")

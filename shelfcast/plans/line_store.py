@@ -1,0 +1,39 @@
+"""The stored table of clean lines, which tells incremental jobs what they have already counted."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.calendar import month_start, sale_day
+from shelfcast.operators.cleaning import distinct_lines
+from shelfcast.operators.novelty import unseen
+from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable
+from shelfcast.sources.schemas import INVOICE_LINES, LINE_COLUMNS
+
+_MONTH = "sale_month"
+
+
+class LineStore:
+    """Holds each line once. A copy has the month of its original, so a batch reads only its own months."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = AppendTable(spark, path, {**INVOICE_LINES, _MONTH: "date"}, partition_by=[_MONTH])
+
+    def start(self, history: DataFrame) -> DataFrame:
+        """Store the distinct lines of the history, unless that has been done, and return the stored ones."""
+        return self._store(INITIAL_LOAD, distinct_lines(history))
+
+    def insert_unseen(self, batch: int, lines: DataFrame) -> DataFrame:
+        """Store the lines that are new and return them. A repeated call returns the same lines."""
+        if self._table.has(batch):
+            return self._table.read([batch]).drop(_MONTH)
+        months = [row[0] for row in lines.select(month_start(sale_day())).distinct().collect()]
+        in_months = F.col(_MONTH).isin([month for month in months if month]) | F.col(_MONTH).isNull()
+        return self._store(batch, unseen(lines.select(*LINE_COLUMNS), self._table.read().filter(in_months)))
+
+    def read(self) -> DataFrame:
+        """All stored lines."""
+        return self._table.read().drop(_MONTH)
+
+    def _store(self, batch: int, lines: DataFrame) -> DataFrame:
+        self._table.append(batch, lines.withColumn(_MONTH, month_start(sale_day())))
+        return self._table.read([batch]).drop(_MONTH)
