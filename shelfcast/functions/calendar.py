@@ -34,7 +34,7 @@ def is_saturday(day: Column | str = "sale_date") -> Column:
 
 def weekday_name(dayofweek: Column) -> Column:
     """The English name of a weekday number, whatever the locale."""
-    return F.lit(list(WEEKDAY_NAMES))[dayofweek]
+    return F.get(F.lit(list(WEEKDAY_NAMES)), dayofweek)
 
 
 def calendar_features(day: Column | str = "sale_date") -> dict[str, Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import calendar_features
 from shelfcast.functions.history import LOOKBACK_DAYS, next_day_features
 from shelfcast.models.boosted import BoostedModel
-from shelfcast.models.inputs import Vectorizer, attach_encoding
+from shelfcast.models.inputs import attach_encoding, encoded_columns
 from shelfcast.operators.features import recent_days
 from shelfcast.operators.spans import date_span
 from shelfcast.runtime import materialize
@@ -49,14 +49,14 @@ def boosted_horizon_forecast(panel: DataFrame, model: BoostedModel, horizon: int
     state = attach_encoding(history, model.encoding)
     kept = state.columns
 
-    vectorizer = Vectorizer()
     tomorrow = F.date_add("sale_date", 1)
     features = {"sale_date": tomorrow, **calendar_features(tomorrow), **next_day_features(F.col("values"))}
+    encoded = encoded_columns()
     fed_back = F.array_prepend("values", F.col("pred_model"))
     for step in range(horizon):
         if step % _STEPS_PER_JOB == 0:
             state = materialize(state)
-        scored = model.predict_encoded(vectorizer.transform(state.withColumns(features)))
+        scored = model.predict_encoded(state.withColumns(features).withColumns(encoded))
         state = scored.withColumn("values", fed_back).select(kept)
     return _one_row_per_day(state, F.reverse(F.slice("values", 1, horizon)), F.lit(known.last), "pred_model")
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import comparable, share_where
 from shelfcast.models.inputs import TrainingSet, encode
 from shelfcast.operators.features import features_for
+from shelfcast.operators.ranking import grouped_quantile
 from shelfcast.operators.spans import Span
-from shelfcast.runtime import materialize
 from shelfcast.sources.schemas import PANEL_KEY
 
 
@@ -41,8 +41,8 @@ class ForestParams:
 
 
 DEFAULT_FOREST = ForestParams()
-# A leaf's quantile is off by at most one in this many of its rows.
-_QUANTILE_ACCURACY = 1_000
+# Demand is counted in steps of 2%, which leaves a leaf a few hundred distinct values however many rows it has.
+_QUANTILE_STEP = 0.02
 
 
 def quantile_forecast(
@@ -64,17 +64,14 @@ def quantile_forecast(
     def by_leaf(rows: DataFrame, *columns: str) -> DataFrame:
         return forest.transform(rows).select(*columns, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
 
-    leaf_quantiles = materialize(
-        by_leaf(training.examples, "multiple")
-        .groupBy("tree", "leaf")
-        .agg(F.percentile_approx("multiple", level, _QUANTILE_ACCURACY).alias("multiple"))
-    )
+    stepped = training.examples.withColumn("step", F.ceil(F.log1p("multiple") / _QUANTILE_STEP))
+    leaf_quantiles = grouped_quantile(by_leaf(stepped, "step"), ["tree", "leaf"], "step", level)
     forecasts = (
         by_leaf(encode(features_for(panel, holdout), training.encoding), *PANEL_KEY, "quantity", "unit")
         # At most trees * 2 ** max_depth rows.
         .join(F.broadcast(leaf_quantiles), ["tree", "leaf"])
         .groupBy(*PANEL_KEY, F.col("quantity").alias("y_true"))
-        .agg(F.avg(F.col("multiple") * F.col("unit")).alias(f"pred_{suffix}"))
+        .agg(F.avg(F.expm1(F.col("quantile") * _QUANTILE_STEP) * F.col("unit")).alias(f"pred_{suffix}"))
     )
     position = F.ceil(comparable(F.count("*") * level)).cast("int")
     naive = train.groupBy("stock_code").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.runtime import materialize, run_together
+from shelfcast.runtime import materialize
 
 _LIFETIME = ("first_day", "last_day")
 
@@ -19,11 +19,9 @@ def launch_adjusted_index(panel: DataFrame, iterations: int = 10) -> DataFrame:
     lifetimes = sales.groupBy("stock_code").agg(
         F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"), F.sum("quantity").alias("qty")
     )
-    cohorts, day_totals = run_together(
-        panel.sparkSession,
-        lambda: materialize(lifetimes.groupBy(*_LIFETIME).agg(F.sum("qty").alias("qty"), F.count("*").alias("products"))),
-        lambda: materialize(sales.groupBy("sale_date").agg(F.sum("quantity").alias("total_qty"))),
-    )
+    cohorts = materialize(lifetimes.groupBy(*_LIFETIME).agg(F.sum("qty").alias("qty"), F.count("*").alias("products")))
+    day_totals = materialize(sales.groupBy("sale_date").agg(F.sum("quantity").alias("total_qty")))
+
     # Days without demand have the factor 0 from the first update on, and need no row until the end.
     levels = cohorts.withColumn("level", F.col("qty") / (F.datediff("last_day", "first_day") + 1))
     for _ in range(iterations - 1):

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import sum_where
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules, has_price, has_quantity
 from shelfcast.operators.cleaning import count_copies, distinct_lines
+from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.ranking import grouped_quantile
 from shelfcast.runtime import materialize
 
 REPORT_COUNTS = (
@@ -111,28 +113,16 @@ def duplicate_groups(demand: DataFrame) -> DataFrame:
     )
 
 
-def median_quantities(lines: DataFrame) -> DataFrame:
-    """Each product's exact ``median_qty``, found among its distinct order sizes rather than its lines."""
-    product = Window.partitionBy("stock_code")
-    sizes = (
-        lines.groupBy("stock_code", "quantity")
-        .count()
-        .withColumns(
-            {
-                "through": F.sum("count").over(product.orderBy("quantity")),
-                "half": F.sum("count").over(product) / 2,
-            }
-        )
-    )
-    through, half = F.col("through"), F.col("half")
-    middle = sizes.filter((through >= half) & (through - F.col("count") <= half))
-    return middle.groupBy("stock_code").agg(F.avg("quantity").alias("median_qty"))
-
-
 def bulk_orders(demand: DataFrame, factor: float = BULK_FACTOR) -> DataFrame:
-    """Clean lines with more than ``factor`` times their product's median quantity, listed for review."""
-    # Stored, the medians join as a plain table: broadcast if Spark measures them as small, and otherwise
-    # with a hot product split over tasks. Only the few lines that pass are deduplicated a second time.
-    medians = materialize(median_quantities(distinct_lines(demand)))
-    large = demand.join(medians, "stock_code").filter(F.col("quantity") > factor * F.col("median_qty"))
-    return large.select(*demand.columns, "median_qty").distinct()
+    """Clean lines with more than ``factor`` times their product's median quantity, listed for review.
+
+    The demand lines are read a second time to be compared, so only the few that pass are shuffled again.
+    """
+    medians = grouped_quantile(distinct_lines(demand), ["stock_code"], "quantity", 0.5)
+    medians = materialize(medians.withColumnRenamed("quantile", "median_qty"))
+    return (
+        lookup_join(demand, medians, ["stock_code"])
+        .filter(F.col("quantity") > factor * F.col("median_qty"))
+        .select(*demand.columns, "median_qty")
+        .distinct()
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import IntegrityError
 from shelfcast.functions import csv_fields
 from shelfcast.operators.cleaning import blank_nan_prices
+from shelfcast.operators.joins import lookup_join
 from shelfcast.sources.schemas import EXPORT_HEADERS, EXPORT_LINES, INVOICE_LINES, LINE_COLUMNS, Schema
 
 ACCEPTED = "ok"
@@ -72,7 +73,7 @@ def require_all_accepted(verdicts: DataFrame) -> None:
 def check_lines(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
     """Add to every line its typed values and the ``reason`` why it cannot be loaded, null if it can.
 
-    ``verdicts`` should be stored or cached, so that Spark can split a very large file's share of the join.
+    ``verdicts`` is the stored result of ``verify_files``.
     """
     header, text, fields = F.split("header_line", ","), F.col("line_text"), F.col("fields")
     layouts = accepted_files(verdicts).select(
@@ -80,7 +81,7 @@ def check_lines(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
         F.size(header).alias("width"),
         *((F.array_position(header, title) - 1).cast("int").alias(name) for name, title in EXPORT_HEADERS.items()),
     )
-    split = _compute_once(lines.join(layouts, "file_id", "left"), "fields", csv_fields.split_fields(text))
+    split = _compute_once(lookup_join(lines, layouts, ["file_id"], "left"), "fields", csv_fields.split_fields(text))
     texts = split.withColumns({name: csv_fields.field_text(F.get(fields, name)) for name in LINE_COLUMNS})
 
     values = {name: parse(F.col(name)) for name, parse in _PARSERS.items()}

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.accuracy import mae
 from shelfcast.functions.numeric import non_negative
-from shelfcast.operators.spans import Span
+from shelfcast.operators.joins import salted_join
+from shelfcast.operators.spans import Span, date_span
+from shelfcast.runtime import materialize
 from shelfcast.sources.schemas import PANEL_KEY
 
 _ENTRY_COLUMNS = ("forecast_id", "issued_ts", "pred_model")
@@ -53,10 +55,9 @@ def daily_errors(panel: DataFrame, forecasts: DataFrame) -> DataFrame:
 def error_by_lead(panel: DataFrame, log: DataFrame) -> DataFrame:
     """The accuracy of all versions by how many days ahead they were issued."""
     lead = F.datediff("sale_date", F.col("issued_ts").cast("date"))
+    entries = materialize(usable_entries(log).distinct())
     return (
-        usable_entries(log)
-        .distinct()
-        .join(panel, list(PANEL_KEY))
+        salted_join(entries, panel.filter(date_span(entries).covers()), PANEL_KEY)
         .groupBy(lead.alias("lead_days"))
         .agg(
             F.count("*").alias("points"),

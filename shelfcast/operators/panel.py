@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import sale_day
 from shelfcast.functions.history import product_timeline
+from shelfcast.operators.joins import MAX_BROADCAST_ROWS
 from shelfcast.operators.ranking import top_ranked
 from shelfcast.operators.spans import Span, date_span
 from shelfcast.runtime import materialize
 from shelfcast.sources.schemas import PANEL_KEY
 
 TOP_PRODUCTS = 50
-# A list of this many codes takes a few megabytes. Longer ones are joined by shuffle.
-MAX_BROADCAST_PRODUCTS = 100_000
 
 
 def daily_demand(lines: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def top_products(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
 def keep_top_products(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The rows of the best-selling products. ``sales`` is read twice."""
     codes = top_products(sales, count).select("stock_code")
-    if count <= MAX_BROADCAST_PRODUCTS:
+    if count <= MAX_BROADCAST_ROWS:
         codes = F.broadcast(codes)
     return sales.join(codes, "stock_code", "left_semi").select(*sales.columns)
 
@@ -68,14 +67,17 @@ def fill_calendar(daily: DataFrame, span: Span) -> DataFrame:
     )
 
 
-def daily_panel(daily: DataFrame, count: int | None = TOP_PRODUCTS) -> DataFrame:
+def daily_panel(lines: DataFrame, count: int | None = TOP_PRODUCTS) -> DataFrame:
     """The panel of the ``count`` best-selling products, or of all, over the days that their sales span.
 
-    ``daily`` is ``daily_demand``. Its undated quantities count for the choice of products only.
+    Undated lines count for the choice of products only.
     """
-    chosen = materialize(daily)
-    if count is not None:
-        chosen = materialize(keep_top_products(chosen, count))
+    return panel_from_sums(materialize(daily_demand(lines)), count)
+
+
+def panel_from_sums(daily: DataFrame, count: int | None = TOP_PRODUCTS) -> DataFrame:
+    """The ``daily_panel`` of ``daily_demand`` sums that are already stored."""
+    chosen = daily if count is None else materialize(keep_top_products(daily, count))
     return fill_calendar(chosen, date_span(chosen))
 
 

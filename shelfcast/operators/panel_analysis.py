@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import month_start, weekday_name
 from shelfcast.functions.history import product_timeline
-from shelfcast.functions.numeric import comparable, percent, round_half_up
+from shelfcast.functions.numeric import comparable, percent, round_half_up, sum_where
 from shelfcast.operators.panel import product_totals, rank_products
 from shelfcast.operators.ranking import running_totals
 from shelfcast.operators.summaries import side_by_side
@@ -54,26 +54,27 @@ def panel_shape(panel: DataFrame) -> DataFrame:
         F.min("sale_date").alias("first_day"),
         F.max("sale_date").alias("last_day"),
     )
-    bounds = (F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
-    blocks = masks.groupBy("block").agg(
+    # Regrouping the masks by block counts the calendar's days, and regrouping them by product the products.
+    groups = masks.groupingSets([["block"], ["stock_code"]], "block", "stock_code").agg(
+        (F.grouping("block") == 0).alias("is_block"),
         F.sum("rows").alias("rows"),
-        F.sum(F.when(F.col("stock_code").isNotNull(), F.bit_count("days"))).alias("product_days"),
-        F.bit_count(F.bit_or("days")).alias("calendar_days"),
-        *bounds,
-    )
-    extent = blocks.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows", "product_days", "calendar_days")),
-        *bounds,
+        F.sum(F.bit_count("days")).alias("own_days"),
+        F.bit_count(F.bit_or("days")).alias("shared_days"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+    is_block = F.col("is_block")
+    shape = groups.agg(
+        sum_where(is_block, F.col("rows")).alias("panel_rows"),
+        F.count("stock_code").alias("products"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        sum_where(is_block, F.col("shared_days")).alias("calendar_days"),
+        sum_where(F.col("stock_code").isNotNull(), F.col("own_days")).alias("product_days"),
     )
     full_grid = F.col("products") * F.coalesce(F.datediff("last_day", "first_day") + 1, F.lit(0))
-    return side_by_side(extent, panel.agg(F.count_distinct("stock_code").alias("products"))).select(
-        F.col("rows").alias("panel_rows"),
-        "products",
-        "first_day",
-        "last_day",
-        "calendar_days",
-        ((F.col("rows") == full_grid) & (F.col("product_days") == full_grid)).alias("is_complete"),
-    )
+    is_complete = (F.col("panel_rows") == full_grid) & (F.col("product_days") == full_grid)
+    return shape.withColumn("is_complete", is_complete).drop("product_days")
 
 
 def weekday_demand(days: DataFrame) -> DataFrame:

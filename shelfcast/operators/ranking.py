@@ -89,6 +89,20 @@ def exact_median(frame: DataFrame, column: str) -> DataFrame:
     """One row with the ``median`` of a column's non-null values, without gathering them in one task."""
     counts = frame.dropna(subset=column).groupBy(column).count()
     ranked = running_totals(counts, [column], {"through": F.col("count")})
-    through, half = F.col("through"), F.col("through_total") / 2
-    middle = ranked.filter((through >= half) & (through - F.col("count") <= half))
-    return middle.agg(F.avg(column).alias("median"))
+    return ranked.filter(_holds_quantile(0.5)).agg(F.avg(column).alias("median"))
+
+
+def grouped_quantile(frame: DataFrame, keys: Sequence[str], column: str, level: float) -> DataFrame:
+    """Each group's exact ``quantile``; a task sees the group's distinct values and counts, not its rows."""
+    group = Window.partitionBy(*keys)
+    counts = frame.groupBy(*keys, column).count()
+    ranked = counts.withColumns(
+        {"through": F.sum("count").over(group.orderBy(column)), "through_total": F.sum("count").over(group)}
+    )
+    return ranked.filter(_holds_quantile(level)).groupBy(*keys).agg(F.avg(column).alias("quantile"))
+
+
+def _holds_quantile(level: float) -> Column:
+    """True for the value at which the running count reaches the level, or for both if it falls between."""
+    through, target = F.col("through"), F.col("through_total") * level
+    return (through >= target) & (through - F.col("count") <= target)

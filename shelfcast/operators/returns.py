@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import sale_day
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
+from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import materialize
 
 _BUYER_PRODUCT = ("customer_id", "stock_code")
@@ -35,14 +36,16 @@ def match_cancellations(lines: DataFrame, rules: CleaningRules = STANDARD_RULES)
 
 
 def _events(lines: DataFrame, rules: CleaningRules) -> DataFrame:
-    """One row per customer, product and moment, with its ``sale`` and its ``returned_qty``, if any."""
+    """Each moment's ``sale`` and ``returned_qty``, for the customers and products that have a return."""
     quantity = F.col("quantity")
     is_return = (quantity < 0) & rules.is_cancellation() & rules.is_product()
+    known = lines.filter(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
+    returned = materialize(known.filter(is_return).select(*_BUYER_PRODUCT).distinct())
+
     sold = F.sum(F.when(quantity > 0, quantity))
     sale = F.struct(F.col("invoice_ts").alias("sale_ts"), sold.alias("sold_qty"))
     return (
-        lines.filter(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
-        .filter(rules.is_demand() | is_return)
+        lookup_join(known.filter(rules.is_demand() | is_return), returned, _BUYER_PRODUCT)
         .groupBy(*_BUYER_PRODUCT, "invoice_ts")
         .agg(
             F.when(sold.isNotNull(), sale).alias("sale"),

@@ -10,15 +10,16 @@ from shelfcast.errors import IntegrityError
 from shelfcast.functions.calendar import month_start, sale_day
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import audit, cleaning
-from shelfcast.operators.panel import TOP_PRODUCTS, daily_demand, daily_panel, fill_calendar
+from shelfcast.operators.panel import TOP_PRODUCTS, daily_demand, fill_calendar, panel_from_sums
 from shelfcast.operators.panel_analysis import panel_shape
 from shelfcast.operators.spans import Span, date_span
-from shelfcast.runtime import materialize, run_together
+from shelfcast.runtime import materialize, partitions_for, run_together
 from shelfcast.sources import files, sinks
 from shelfcast.sources.readers import read_invoice_lines, read_parquet
 from shelfcast.sources.schemas import DEMAND_PANEL
 
 _MONTH = "month"
+_ROWS_PER_WRITE_TASK = (200_000, 50_000_000)
 
 
 def build_panel(
@@ -45,7 +46,7 @@ def build_panel(
     _, panel = run_together(
         spark,
         lambda: sinks.write_table(audit.cleaning_report(tally), report_path, "json"),
-        lambda: daily_panel(tally.filter(F.col("clean_rows") > 0).select(*DEMAND_PANEL), products),
+        lambda: panel_from_sums(tally.filter(F.col("clean_rows") > 0).select(*DEMAND_PANEL), products),
     )
     return sinks.write_table(panel, panel_path)
 
@@ -87,8 +88,10 @@ def _write_months(daily: DataFrame, catalogue: DataFrame, months: Sequence[Span]
     """Replace the folders of these months only, then mark them as finished."""
     covered = Span(months[0].first, months[-1].last)
     sales = daily.filter(covered.covers()).unionByName(catalogue, allowMissingColumns=True)
+    # Sized for the filled rows; left to itself, Spark would size the tasks for the far fewer sales.
+    tasks = partitions_for(daily.sparkSession, catalogue.count() * covered.days, *_ROWS_PER_WRITE_TASK)
     (
-        fill_calendar(sales, covered)
+        fill_calendar(sales.repartition(tasks, "stock_code"), covered)
         .withColumn(_MONTH, month_start("sale_date"))
         .filter(F.col(_MONTH).isin([month.first.replace(day=1) for month in months]))
         .write.option("partitionOverwriteMode", "dynamic")

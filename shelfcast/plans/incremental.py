@@ -4,25 +4,34 @@ Each run applies the input that its tables do not have yet, so a run after a sto
 one ended, and a run without new input changes nothing.
 """
 
-from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import partial
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import sale_day
-from shelfcast.functions.history import LOOKBACK_DAYS
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import cleaning, forecast_log
 from shelfcast.operators.features import FEATURE_TABLE, feature_table, features_for
-from shelfcast.operators.panel import TOP_PRODUCTS, apply_changes, daily_demand, daily_panel, panel_changes
+from shelfcast.operators.panel import TOP_PRODUCTS, apply_changes, daily_demand, panel_changes, panel_from_sums
 from shelfcast.operators.spans import Span, date_span
 from shelfcast.plans.line_store import LineStore
-from shelfcast.runtime import cached, materialize
+from shelfcast.runtime import materialize, run_together
 from shelfcast.sources import files, sinks
 from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
 from shelfcast.sources.readers import read_invoice_lines, read_panel, read_parquet
-from shelfcast.sources.schemas import DEMAND_PANEL, FORECAST_LOG, INVOICE_ARRIVALS, LINE_COLUMNS, PANEL_KEY, Schema
+from shelfcast.sources.schemas import (
+    DEMAND_PANEL,
+    FORECAST_LOG,
+    INVOICE_ARRIVALS,
+    LINE_COLUMNS,
+    PANEL_KEY,
+    Schema,
+    ddl,
+)
 
 MERGE_LOG: Schema = {
     "batch_no": "int",
@@ -43,6 +52,13 @@ CURRENT_FORECASTS: Schema = {
 }
 
 
+class _MergedBatch(NamedTuple):
+    number: int
+    received: int
+    rejected: int
+    new_lines: DataFrame
+
+
 def merge_clean_lines(
     spark: SparkSession,
     history_path: str,
@@ -54,23 +70,22 @@ def merge_clean_lines(
     """Merge batches of new, late and replayed lines into ``clean_lines``, and return the ``merge_log``."""
     store = LineStore(spark, files.join(table_dir, "clean_lines"))
     log = AppendTable(spark, files.join(table_dir, "merge_log"), MERGE_LOG)
-    initial = store.start(cleaning.demand_lines(read_invoice_lines(spark, history_path), rules))
+    initial = store.append(INITIAL_LOAD, cleaning.clean_lines(read_invoice_lines(spark, history_path), rules))
 
     logged = log.finished_batches()
     table_rows = log.read().agg(F.max("table_rows")).first()[0] if logged else initial.count()
-    for batch, arrivals in _pending_batches(spark, arrivals_path, logged):
-        inserted = store.insert_unseen(batch, cleaning.demand_lines(arrivals, rules)).count()
+    for batch in _merge_batches(store, read_parquet(spark, arrivals_path, INVOICE_ARRIVALS), logged, rules):
+        inserted = batch.new_lines.count()
         table_rows += inserted
-        passed = F.count_if(rules.is_demand())
-        entry = arrivals.agg(
-            F.lit(batch).alias("batch_no"),
-            F.count("*").alias("received"),
-            (F.count("*") - passed).alias("rejected"),
-            F.lit(inserted).cast("bigint").alias("inserted"),
-            (passed - inserted).alias("duplicates"),
-            F.lit(table_rows).cast("bigint").alias("table_rows"),
-        )
-        log.append(batch, entry)
+        entry = {
+            "batch_no": batch.number,
+            "received": batch.received,
+            "rejected": batch.rejected,
+            "inserted": inserted,
+            "duplicates": batch.received - batch.rejected - inserted,
+            "table_rows": table_rows,
+        }
+        log.append(batch.number, spark.createDataFrame(pa.Table.from_pylist([entry]), ddl(MERGE_LOG)))
     return log.read()
 
 
@@ -92,11 +107,12 @@ def upsert_daily_demand(
     def sums(lines: DataFrame, batch: int | None) -> DataFrame:
         return daily_demand(cleaning.dated(lines)).withColumn("last_batch", F.lit(batch).cast("int"))
 
-    initial = store.start(cleaning.demand_lines(read_invoice_lines(spark, history_path), rules))
+    initial = store.append(INITIAL_LOAD, cleaning.clean_lines(read_invoice_lines(spark, history_path), rules))
     totals.replace(INITIAL_LOAD, sums(initial, None))
-    for batch, arrivals in _pending_batches(spark, arrivals_path, totals.finished_batches()):
-        added = sums(store.insert_unseen(batch, cleaning.demand_lines(arrivals, rules)), batch)
-        totals.merge(batch, added, quantity=F.sum("quantity"), last_batch=F.max("last_batch"))
+    arrivals = read_parquet(spark, arrivals_path, INVOICE_ARRIVALS)
+    for batch in _merge_batches(store, arrivals, totals.finished_batches(), rules):
+        added = sums(batch.new_lines, batch.number)
+        totals.merge(batch.number, added, quantity=F.sum("quantity"), last_batch=F.max("last_batch"))
     return totals.read()
 
 
@@ -130,11 +146,12 @@ def refresh_panel(
     panel = stored_panel(spark, table_dir)
     if panel.last_batch() is None:
         before = daily.select(*PANEL_KEY, F.col("history_qty").alias("quantity")).dropna(subset="quantity")
-        panel.replace(0, daily_panel(before, products))
+        panel.replace(0, panel_from_sums(before, products))
 
     version, current = panel.last_batch() + 1, panel.read()
-    refreshed = daily_panel(daily.select(*DEMAND_PANEL), products)
-    changes = sinks.write_table(panel_changes(current, refreshed), files.join(table_dir, "changes", f"version={version}"))
+    refreshed = panel_from_sums(daily.select(*DEMAND_PANEL), products)
+    changes_path = files.join(table_dir, "changes", f"version={version}")
+    changes = sinks.write_table(panel_changes(current, refreshed), changes_path)
     if not changes.isEmpty():
         panel.replace(version, apply_changes(current, changes))
     return changes
@@ -161,9 +178,9 @@ def append_feature_days(
         table.append(_day_batch(loaded_through), feature_table(panel.filter(F.col("sale_date") <= loaded_through)))
 
     new_days = Span(_batch_day(table.last_batch()) + timedelta(1), span.last)
-    recent = materialize(panel.filter(new_days.with_lookback(LOOKBACK_DAYS).covers()))
+    features = materialize(features_for(panel, new_days))
     for day in new_days.dates():
-        table.append(_day_batch(day), features_for(recent, Span(day, day)))
+        table.append(_day_batch(day), features.filter(F.col("sale_date") == day))
     return table.read([_day_batch(day) for day in new_days.dates()])
 
 
@@ -190,12 +207,27 @@ def upsert_forecasts(spark: SparkSession, log_path: str, table_path: str, *, loa
     return table.read()
 
 
-def _pending_batches(spark: SparkSession, path: str, finished: list[int]) -> Iterator[tuple[int, DataFrame]]:
-    """The number and the rows of each batch of arrivals that is still to do, in order."""
-    arrivals = read_parquet(spark, path, INVOICE_ARRIVALS).filter(~F.col("batch_no").isin(finished))
-    for batch in sorted(arrivals.agg(F.collect_set("batch_no")).first()[0]):
-        with cached(arrivals.filter(F.col("batch_no") == batch).select(*LINE_COLUMNS)) as rows:
-            yield batch, rows
+def _merge_batches(
+    store: LineStore, arrivals: DataFrame, finished: list[int], rules: CleaningRules
+) -> list[_MergedBatch]:
+    """Merge the unfinished batches into the store and return them in order.
+
+    A line is new only in the first batch that brings it. So the large stored table is searched once,
+    however many batches are waiting, and the batches, which then share no line, are written side by side.
+    """
+    pending = arrivals.filter(~F.col("batch_no").isin(finished))
+    sizes = pending.groupBy("batch_no").agg(F.count("*"), F.count_if(~rules.is_demand())).collect()
+    if not sizes:
+        return []
+    passed = cleaning.demand_lines(pending, rules)
+    first_seen = materialize(passed.groupBy(*LINE_COLUMNS).agg(F.min("batch_no").alias("batch_no")))
+    new_lines = materialize(store.unseen(first_seen))
+
+    def merge(number: int, received: int, rejected: int) -> _MergedBatch:
+        stored = store.append(number, new_lines.filter(F.col("batch_no") == number))
+        return _MergedBatch(number, received, rejected, stored)
+
+    return run_together(arrivals.sparkSession, *(partial(merge, *size) for size in sorted(sizes)))
 
 
 def _day_batch(day: date) -> int:

@@ -4,36 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import month_start, sale_day
-from shelfcast.operators.cleaning import distinct_lines
-from shelfcast.operators.novelty import unseen
-from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable
+from shelfcast.operators import joins
+from shelfcast.sources.batch_tables import AppendTable
 from shelfcast.sources.schemas import INVOICE_LINES, LINE_COLUMNS
 
 _MONTH = "sale_month"
 
 
 class LineStore:
-    """Holds each line once. A copy has the month of its original, so a batch reads only its own months."""
+    """Holds each line once, in files sorted by month.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, {**INVOICE_LINES, _MONTH: "date"}, partition_by=[_MONTH])
-
-    def start(self, history: DataFrame) -> DataFrame:
-        """Store the distinct lines of the history, unless that has been done, and return the stored ones."""
-        return self._store(INITIAL_LOAD, distinct_lines(history))
+    A copy has the month of its original, so Parquet's statistics let a search for copies skip every page
+    outside the months it asks for. Unlike a folder per month, that needs no second shuffle of the history
+    and does not scatter a small batch over many files.
+    """
 
-    def insert_unseen(self, batch: int, lines: DataFrame) -> DataFrame:
-        """Store the lines that are new and return them. A repeated call returns the same lines."""
-        if self._table.has(batch):
-            return self._table.read([batch]).drop(_MONTH)
-        months = [row[0] for row in lines.select(month_start(sale_day())).distinct().collect()]
-        in_months = F.col(_MONTH).isin([month for month in months if month]) | F.col(_MONTH).isNull()
-        return self._store(batch, unseen(lines.select(*LINE_COLUMNS), self._table.read().filter(in_months)))
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = AppendTable(spark, path, {**INVOICE_LINES, _MONTH: "date"})
 
     def read(self) -> DataFrame:
         """All stored lines."""
         return self._table.read().drop(_MONTH)
 
-    def _store(self, batch: int, lines: DataFrame) -> DataFrame:
-        self._table.append(batch, lines.withColumn(_MONTH, month_start(sale_day())))
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """Those of some distinct, stored or cached lines that are not in the table. Other columns stay."""
+        months = lines.agg(F.collect_set(month_start(sale_day()))).first()[0]
+        candidates = self._table.read().filter(F.col(_MONTH).isin(months) | F.col(_MONTH).isNull())
+        return joins.unseen(lines, candidates, LINE_COLUMNS)
+
+    def append(self, batch: int, new_lines: DataFrame) -> DataFrame:
+        """Store ``unseen`` lines as a batch, unless it is there already, and return the batch as stored."""
+        by_month = new_lines.withColumn(_MONTH, month_start(sale_day())).sortWithinPartitions(_MONTH)
+        self._table.append(batch, by_month)
         return self._table.read([batch]).drop(_MONTH)

@@ -1,7 +1,8 @@
 WITH demand AS $demand_rows,
 calendar AS $demand_calendar,
 chosen AS (
-    SELECT count(DISTINCT invoice_ts::DATE) AS active_days, count(DISTINCT date_trunc('week', invoice_ts)) AS active_weeks
+    SELECT count(DISTINCT invoice_ts::DATE) AS active_days,
+           count(DISTINCT date_trunc('week', invoice_ts)) AS active_weeks
     FROM demand
     GROUP BY stock_code
     ORDER BY sum(quantity) DESC, stock_code

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions import calendar
 from shelfcast.functions.history import history_features
-from shelfcast.models.inputs import Vectorizer, attach_encoding, product_encoding
+from shelfcast.models.inputs import attach_encoding, numeric_inputs, product_encoding
 from shelfcast.operators import features, holdout
 from shelfcast.plans import forecasting
 from shelfcast.queries.inputs import panel_and_holdout, stored_panel
@@ -36,9 +36,8 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every panel row as the global model sees it, with its product encoded from training rows."""
     panel, last_days = panel_and_holdout(spark, data_dir)
     encoding = materialize(product_encoding(panel.filter(last_days.follows())))
-    vectorizer = Vectorizer()
-    rows = vectorizer.derive(attach_encoding(features.feature_table(panel), encoding))
-    return rows.select(*panel.columns, "unit", *vectorizer.columns)
+    numbers = (number.alias(name) for name, number in numeric_inputs().items())
+    return attach_encoding(features.feature_table(panel), encoding).select(*panel.columns, *numbers)
 
 
 def split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

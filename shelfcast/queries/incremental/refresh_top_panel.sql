@@ -6,7 +6,9 @@ daily AS (
 ),
 zeros AS (
     SELECT stock_code, 0 AS refreshed,
-           unnest((SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM daily))::DATE AS sale_date
+           unnest((
+               SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM daily
+           ))::DATE AS sale_date
     FROM chosen
 ),
 compared AS (

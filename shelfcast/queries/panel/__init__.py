@@ -28,7 +28,7 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the 50 best sellers a quantity on every day of their span, without storing it."""
-    return panel.daily_panel(panel.daily_demand(clean_lines(spark, data_dir)))
+    return panel.daily_panel(clean_lines(spark, data_dir))
 
 
 def product_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_STEPS = 8
 
 Result = TypeVar("Result")
 
@@ -52,8 +54,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
+    """A partition per core, as far as each then holds between ``fewest_rows`` and ``most_rows``."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, rows // fewest_rows), ceil(rows / most_rows), 1)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once so that their Spark jobs share the cluster; results keep their order."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -57,34 +57,25 @@ class _BatchTable:
     def _location(self, folder: _Folder) -> str:
         return files.join(self.path, folder.name)
 
-    def _scan(self, folders: Sequence[_Folder], schema: Schema, **options: str) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder], schema: Schema) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], ddl(schema)).limit(0)
-        reader = self.spark.read.schema(ddl(schema)).options(**options)
-        return reader.parquet(*map(self._location, folders)).select(*schema)
+        return self.spark.read.schema(ddl(schema)).parquet(*map(self._location, folders))
 
 
 class AppendTable(_BatchTable):
     """A table that takes each batch of rows exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, schema)
-        self.partition_by = partition_by
-
-    def has(self, batch: int) -> bool:
-        """The batch is in the table."""
-        return files.is_finished(self.spark, self._location(_Folder(batch, _BATCH)))
-
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch, unless it is there already."""
-        if not self.has(batch):
-            location = self._location(_Folder(batch, _BATCH))
-            sinks.save(rows.select(*self.schema), location, partition_by=self.partition_by)
+        location = self._location(_Folder(batch, _BATCH))
+        if not files.is_finished(self.spark, location):
+            sinks.save(rows.select(*self.schema), location)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given finished batches, by default of all."""
         chosen = self.finished_batches() if batches is None else batches
-        return self._scan([_Folder(batch, _BATCH) for batch in chosen], self.schema, basePath=self.path)
+        return self._scan([_Folder(batch, _BATCH) for batch in chosen], self.schema)
 
 
 class KeyedTable(_BatchTable):

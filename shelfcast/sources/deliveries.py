@@ -11,6 +11,7 @@ folder only when it is complete. Files are read line by line, so Spark can split
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import lookup_join
 from shelfcast.sources.schemas import EXPORT_FILES, EXPORT_LINES, Schema, ddl
 
 TEXT: Schema = {"value": "string"}
@@ -56,7 +57,8 @@ def delivered_files(numbered: DataFrame) -> DataFrame:
             F.max(F.when(row == _HEADER_ROW, value)).alias("header_line"),
         )
         .select("path", "manifest.*", "header_line")
-        .withColumns({"file_id": F.coalesce("file_id", F.xxhash64("path")), "file_name": F.coalesce("file_name", "path")})
+        .withColumn("file_id", F.coalesce("file_id", F.xxhash64("path")))
+        .withColumn("file_name", F.coalesce("file_name", "path"))
     )
     first_copy = heads.groupBy("file_id").agg(F.min(F.struct("path", *EXPORT_FILES)).alias("delivery"))
     return first_copy.select("delivery.*")
@@ -65,8 +67,7 @@ def delivered_files(numbered: DataFrame) -> DataFrame:
 def delivered_lines(numbered: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of ``EXPORT_LINES`` of the ``delivered_files``."""
     return (
-        numbered.filter(F.col("row") > _HEADER_ROW)
-        .join(files.select("path", "file_id"), "path")
+        lookup_join(numbered.filter(F.col("row") > _HEADER_ROW), files.select("path", "file_id"), ["path"])
         .withColumns({"line_no": F.col("row") - _HEADER_ROW, "line_text": F.col("value")})
         .select(*EXPORT_LINES)
     )

@@ -32,7 +32,7 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the complete folders directly below this one."""
     file_system, markers = _locate(spark, join(folder, "*", FINISHED_MARKER))
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+    return [found.getPath().toString().split("/")[-2] for found in file_system.globStatus(markers) or ()]
 
 
 def encloses(spark: SparkSession, folder: str, path: str) -> bool:
@@ -46,5 +46,5 @@ def _full_name(spark: SparkSession, path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,4 +1,4 @@
-"""Sinks. Each replaces its own earlier output and returns the stored rows, read back with their schema."""
+"""Sinks. Each replaces its earlier output as a whole, so running a job again never doubles a row."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.runtime import run_together
 from shelfcast.sources import files
 
-# Jobs resume by the marker that ends a write, so it is asked for even if the cluster turns it off.
-_LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WRITE_OPTIONS = {
+    # Jobs resume by the marker that ends a write, so it is asked for even if the cluster turns it off.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # In JSON, an undefined figure is spelled out as null.
+    "ignoreNullFields": "false",
+}
 
 
-def save(frame: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a table. With ``partition_by``, large partitions are split and small ones get one file."""
-    if partition_by:
-        frame = frame.hint("rebalance", *partition_by)
-    frame.write.save(
-        path, file_format, "overwrite", list(partition_by) or None, ignoreNullFields="false", **_LEAVE_MARKER
-    )
+def save(frame: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Overwrite a Parquet, ORC or JSON table."""
+    frame.write.mode("overwrite").options(**_WRITE_OPTIONS).save(path, file_format)
 
 
 def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Overwrite a Parquet, ORC or JSON table and return its rows."""
+    """Overwrite a table and return its rows, read back with their schema."""
     save(frame, path, file_format)
     return frame.sparkSession.read.load(path, file_format, frame.schema)
 

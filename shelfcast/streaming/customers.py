@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import to_cents
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules, line_revenue
-from shelfcast.operators.cleaning import demand_lines
-from shelfcast.operators.novelty import unseen
+from shelfcast.operators.cleaning import demand_lines, distinct_lines
+from shelfcast.operators.joins import unseen
 from shelfcast.plans.line_store import LineStore
+from shelfcast.runtime import cached
 from shelfcast.sources import files
 from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
 from shelfcast.sources.readers import read_invoice_lines
@@ -45,7 +46,8 @@ def stream_customer_totals(
         return demand_lines(rows, rules).filter(F.col("customer_id").isNotNull())
 
     def count_in(batch: int, new_lines: DataFrame) -> None:
-        orders.append(batch, unseen(new_lines.select(*CUSTOMER_ORDERS).dropna(), orders.read()))
+        their_orders = new_lines.select(*CUSTOMER_ORDERS).dropna().distinct()
+        orders.append(batch, unseen(their_orders, orders.read(), list(CUSTOMER_ORDERS)))
         customers.merge(
             batch,
             _totals(new_lines, orders.read([batch])),
@@ -55,9 +57,11 @@ def stream_customer_totals(
         )
 
     def write(batch: int, messages: DataFrame) -> None:
-        count_in(batch, lines.insert_unseen(batch, messages))
+        with cached(distinct_lines(messages)) as distinct:
+            count_in(batch, lines.append(batch, lines.unseen(distinct)))
 
-    count_in(INITIAL_LOAD, lines.start(purchases(read_invoice_lines(spark, history_path))))
+    history = distinct_lines(purchases(read_invoice_lines(spark, history_path)))
+    count_in(INITIAL_LOAD, lines.append(INITIAL_LOAD, history))
     run_stream(purchases(read_feed(spark, feed_path, INVOICE_ARRIVALS, pace)), write, job_dir, pace)
     return customers.read().withColumn("monetary", to_cents("revenue")).drop("revenue")
 

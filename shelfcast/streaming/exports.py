@@ -75,7 +75,8 @@ def _ledger_entries(verdicts: DataFrame, checked: DataFrame) -> DataFrame:
         F.count_if(~loaded).alias("broken_rows"),
         sum_where(loaded, F.col("quantity")).alias("net_qty"),
     )
-    return exports.accepted_files(verdicts).join(outcomes, "file_id", "left").select(*LEDGER).fillna(0)
+    accepted = exports.accepted_files(verdicts).join(outcomes, "file_id", "left").fillna(0)
+    return accepted.groupBy("file_name").agg(*(value.alias(name) for name, value in _latest_delivery().items()))
 
 
 def _latest_delivery() -> dict[str, Column]:

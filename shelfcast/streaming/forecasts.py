@@ -46,7 +46,7 @@ def stream_lag_features(spark: SparkSession, feed_path: str, job_dir: str, *, pa
     }
 
     def write(batch: int, rows: DataFrame) -> None:
-        known = recent_rows(table.lookup(rows))
+        known = recent_rows(table.lookup(rows.select("stock_code").distinct()))
         table.upsert(batch, recent_days(rows.unionByName(known)).withColumns(features))
 
     run_stream(read_feed(spark, feed_path, DEMAND_PANEL, pace), write, job_dir, pace)
