@@ -1,15 +1,20 @@
 """Builders of small tables, and a comparison of rows that allows for the order of summation."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources import sinks
+from shelfcast.sources.files import FINISHED_MARKER
 from shelfcast.sources.schemas import DEMAND_PANEL, INVOICE_LINES, TABLES, Schema, ddl
 
 NAN = float("nan")
@@ -110,6 +115,27 @@ def column(rows: DataFrame, name: str, order_by: str = "sale_date") -> list:
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order_by])]
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark names them at random, so a rewrite changes the set."""
+    return set(folder.rglob("part-*.parquet"))
+
+
+@contextmanager
+def stopped_at(path_ending: str, finished: bool = False) -> Iterator[None]:
+    """Expect the job in this block to die on its first write to such a path, before or after the marker."""
+    save = sinks.save
+
+    def save_and_die(rows: DataFrame, path: str, *options: str) -> None:
+        save(rows, path, *options)
+        if path.endswith(path_ending):
+            if not finished:
+                Path(path, FINISHED_MARKER).unlink()
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(sinks, "save", save_and_die), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _arrow_table(records: Iterable[Record], schema: Schema) -> pa.Table:
     return pa.Table.from_pylist(list(records), pa.schema((name, _ARROW_TYPES[kind]) for name, kind in schema.items()))
 
