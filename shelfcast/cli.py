@@ -60,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(local_cores=arguments.local_cores)
     try:
         arguments.run(spark, arguments).show(arguments.show, truncate=False, vertical=arguments.vertical)
-    except (IntegrityError, SplitError) as error:
+    except (FileExistsError, IntegrityError, SplitError) as error:
         parser.exit(1, f"shelfcast: {error}\n")
 
 

@@ -77,20 +77,18 @@ def intermittency(daily: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
         )
     )
     span = date_span(activity, "first_day", "last_day")
-    grains = (
-        F.struct(
+
+    def summary(grain: str, periods: int) -> Column:
+        zero_share = F.try_divide(periods - F.col(grain), F.lit(periods))
+        return F.struct(
             F.lit(grain).alias("grain"),
             F.lit(periods).cast("bigint").alias("periods"),
-            F.try_divide(periods - F.col(grain), F.lit(periods)).alias("zero_share"),
+            F.avg(zero_share).alias("mean_zero_share"),
+            F.median(zero_share).alias("median_zero_share"),
         )
-        for grain, periods in {"daily": span.days, "weekly": span.weeks}.items()
-    )
-    return (
-        rank_products(activity, count)
-        .select(F.inline(F.array(*grains)))
-        .groupBy("grain", "periods")
-        .agg(F.avg("zero_share").alias("mean_zero_share"), F.median("zero_share").alias("median_zero_share"))
-    )
+
+    grains = F.array(summary("daily", span.days), summary("weekly", span.weeks))
+    return rank_products(activity, count).agg(grains.alias("grains")).select(F.inline("grains"))
 
 
 def trading_day_audit(demand: DataFrame, closures: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SplitError
-from shelfcast.operators.spans import Span, date_span
+from shelfcast.operators.spans import NO_DAYS, Span, date_span
 
 HOLDOUT_DAYS = 56
 
@@ -19,17 +19,20 @@ def holdout_span(panel: DataFrame, days: int = HOLDOUT_DAYS) -> Span:
     return date_span(panel).tail(days)
 
 
-def checked_holdout(panel: DataFrame, days: int = HOLDOUT_DAYS) -> Span:
-    """The ``holdout_span``, or a ``SplitError`` if either side of the cutoff would be empty."""
-    span = date_span(panel)
-    if not 0 < days < span.days:
-        raise SplitError(f"A holdout of {days} days leaves one side of a {span.days}-day panel empty.")
-    return span.tail(days)
-
-
 def time_split(panel: DataFrame, holdout: Span) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the holdout rows. One date separates them, so they cannot overlap."""
-    return panel.filter(holdout.follows()), panel.filter(holdout.covers())
+    """The training rows and the holdout rows, after ``require_time_order`` has passed them."""
+    train, test = panel.filter(holdout.follows()), panel.filter(holdout.covers())
+    require_time_order(train, test)
+    return train, test
+
+
+def require_time_order(train: DataFrame, test: DataFrame) -> None:
+    """Raise a ``SplitError`` unless both sides have rows and every training day precedes every test day."""
+    train_days, test_days = date_span(train), date_span(test)
+    if NO_DAYS in (train_days, test_days):
+        raise SplitError(f"The split has {train_days.days} training and {test_days.days} test days.")
+    if train_days.last >= test_days.first:
+        raise SplitError(f"Training runs to {train_days.last}, but testing starts on {test_days.first}.")
 
 
 def describe_split(train: DataFrame, test: DataFrame, holdout: Span) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import sale_day
 from shelfcast.functions.history import product_timeline
-from shelfcast.operators.joins import MAX_BROADCAST_ROWS
+from shelfcast.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from shelfcast.operators.ranking import top_ranked
 from shelfcast.operators.spans import Span, date_span
 from shelfcast.runtime import materialize
@@ -37,9 +37,9 @@ def top_products(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
 def keep_top_products(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The rows of the best-selling products. ``sales`` is read twice."""
     codes = top_products(sales, count).select("stock_code")
-    if count <= MAX_BROADCAST_ROWS:
-        codes = F.broadcast(codes)
-    return sales.join(codes, "stock_code", "left_semi").select(*sales.columns)
+    if count > MAX_BROADCAST_ROWS:
+        return salted_join(sales, codes, ["stock_code"]).select(*sales.columns)
+    return sales.join(F.broadcast(codes), "stock_code", "left_semi").select(*sales.columns)
 
 
 def fill_calendar(daily: DataFrame, span: Span) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import IntegrityError
@@ -12,11 +12,11 @@ from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import audit, cleaning
 from shelfcast.operators.panel import TOP_PRODUCTS, daily_demand, fill_calendar, panel_from_sums
 from shelfcast.operators.panel_analysis import panel_shape
-from shelfcast.operators.spans import Span, date_span
+from shelfcast.operators.spans import NO_DAYS, Span, date_span
 from shelfcast.runtime import materialize, partitions_for, run_together
 from shelfcast.sources import files, sinks
 from shelfcast.sources.readers import read_invoice_lines, read_parquet
-from shelfcast.sources.schemas import DEMAND_PANEL
+from shelfcast.sources.schemas import DEMAND_PANEL, ddl
 
 _MONTH = "month"
 _ROWS_PER_WRITE_TASK = (200_000, 50_000_000)
@@ -66,16 +66,20 @@ def backfill_panel(
     ``months_per_write`` months. The job ends by checking that each product has one stored row per day.
     """
     sinks.protect_input(spark, lines_path, panel_path)
-    daily = materialize(daily_demand(cleaning.clean_lines(read_invoice_lines(spark, lines_path), rules)))
-    span = date_span(daily)
-    if span.days == 0:
-        return fill_calendar(daily, span)
-    catalogue = materialize(daily.select("stock_code").distinct())
+    demand = cleaning.demand_lines(read_invoice_lines(spark, lines_path), rules)
+    # Repeats change neither the products nor the span, so only the months to be written are deduplicated.
+    catalogue = materialize(
+        demand.groupBy("stock_code").agg(F.min(sale_day()).alias("first_day"), F.max(sale_day()).alias("last_day"))
+    )
+    span = date_span(catalogue, "first_day", "last_day")
+    if span == NO_DAYS:
+        return spark.createDataFrame([], ddl(DEMAND_PANEL))
 
     finished = set(files.finished_subfolders(spark, panel_path)) - {_month_folder(day) for day in redo_months}
-    pending = [month for month in span.months() if _month_folder(month.first) not in finished]
-    for start in range(0, len(pending), months_per_write):
-        _write_months(daily, catalogue, pending[start : start + months_per_write], panel_path)
+    if pending := [month for month in span.months() if _month_folder(month.first) not in finished]:
+        daily = materialize(daily_demand(cleaning.distinct_lines(demand.filter(_in_months(sale_day(), pending)))))
+        for start in range(0, len(pending), months_per_write):
+            _write_months(daily, catalogue, pending[start : start + months_per_write], panel_path)
 
     stored = read_parquet(spark, panel_path, DEMAND_PANEL).select(*DEMAND_PANEL)
     shape = panel_shape(stored).first()
@@ -86,19 +90,24 @@ def backfill_panel(
 
 def _write_months(daily: DataFrame, catalogue: DataFrame, months: Sequence[Span], panel_path: str) -> None:
     """Replace the folders of these months only, then mark them as finished."""
+    spark = daily.sparkSession
     covered = Span(months[0].first, months[-1].last)
-    sales = daily.filter(covered.covers()).unionByName(catalogue, allowMissingColumns=True)
+    sales = daily.filter(covered.covers()).unionByName(catalogue.select("stock_code"), allowMissingColumns=True)
     # Sized for the filled rows; left to itself, Spark would size the tasks for the far fewer sales.
-    tasks = partitions_for(daily.sparkSession, catalogue.count() * covered.days, *_ROWS_PER_WRITE_TASK)
+    tasks = partitions_for(spark, catalogue.count() * covered.days, *_ROWS_PER_WRITE_TASK)
     (
         fill_calendar(sales.repartition(tasks, "stock_code"), covered)
+        .filter(_in_months(F.col("sale_date"), months))
         .withColumn(_MONTH, month_start("sale_date"))
-        .filter(F.col(_MONTH).isin([month.first.replace(day=1) for month in months]))
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(panel_path, mode="overwrite", partitionBy=_MONTH)
     )
     for month in months:
-        files.mark_finished(daily.sparkSession, files.join(panel_path, _month_folder(month.first)))
+        files.mark_finished(spark, files.join(panel_path, _month_folder(month.first)))
+
+
+def _in_months(day: Column, months: Sequence[Span]) -> Column:
+    return month_start(day).isin([month.first.replace(day=1) for month in months])
 
 
 def _month_folder(day: date) -> str:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.boosted import DEFAULT_BOOSTING, BoostedModel, BoostingParams, forecast_window
+from shelfcast.models.boosted import DEFAULT_BOOSTING, BoostedModel, BoostingParams
 from shelfcast.models.horizon import HORIZON_DAYS, boosted_horizon_forecast
 from shelfcast.models.inputs import TrainingSet
 from shelfcast.operators import evaluation
+from shelfcast.operators.features import features_for
 from shelfcast.operators.forecast_log import current_forecasts, usable_entries
-from shelfcast.operators.holdout import HOLDOUT_DAYS, checked_holdout, describe_split, holdout_span, time_split
+from shelfcast.operators.holdout import HOLDOUT_DAYS, describe_split, holdout_span, time_split
 from shelfcast.operators.panel import TOP_PRODUCTS
 from shelfcast.operators.spans import Span
 from shelfcast.plans.dataset import build_panel
@@ -22,7 +23,7 @@ def split_panel(
 ) -> DataFrame:
     """Store a panel as ``train`` and ``test`` tables cut at one date, and describe what was stored."""
     panel = read_panel(spark, panel_path)
-    holdout = checked_holdout(panel, test_days)
+    holdout = holdout_span(panel, test_days)
     train, test = time_split(panel, holdout)
     stored = sinks.write_reports(spark, output_dir, {"train": train, "test": test}, inputs=[panel_path])
     return describe_split(stored["train"], stored["test"], holdout)
@@ -41,9 +42,10 @@ def evaluate_model(
     Writes the tables of ``write_evaluation`` and returns the summary.
     """
     panel = read_panel(spark, panel_path)
-    holdout = checked_holdout(panel, test_days)
-    scored = evaluation.scored_holdout(panel, forecast_window(panel, holdout, params), holdout)
-    return write_evaluation(scored, holdout, report_dir)
+    holdout = holdout_span(panel, test_days)
+    train, _ = time_split(panel, holdout)
+    forecasts = BoostedModel.fit(TrainingSet.from_panel(train), params).predict(features_for(panel, holdout))
+    return write_evaluation(evaluation.scored_holdout(panel, forecasts, holdout), holdout, report_dir)
 
 
 def evaluate_log(

@@ -1,7 +1,9 @@
 """Jobs that keep a stored table current.
 
 Each run applies the input that its tables do not have yet, so a run after a stop goes on where the last
-one ended, and a run without new input changes nothing.
+one ended, and a run without new input changes nothing. A batch of arrivals must be complete when it first
+appears; one that appears after a higher one is an error. The three jobs that read arrivals can be given the same
+``table_dir``, one after another, and then share its ``clean_lines``.
 """
 
 from datetime import date, timedelta
@@ -12,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import sale_day
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import cleaning, forecast_log
 from shelfcast.operators.features import FEATURE_TABLE, feature_table, features_for
@@ -41,7 +42,8 @@ MERGE_LOG: Schema = {
     "duplicates": "bigint",
     "table_rows": "bigint",
 }
-DAILY_TOTALS: Schema = {"stock_code": "string", "sale_date": "date", "quantity": "bigint", "last_batch": "int"}
+DAILY_SUMS: Schema = {"stock_code": "string", "sale_date": "date", "quantity": "bigint"}
+DAILY_TOTALS: Schema = {**DAILY_SUMS, "last_batch": "int"}
 CURRENT_FORECASTS: Schema = {
     "stock_code": "string",
     "sale_date": "date",
@@ -52,11 +54,10 @@ CURRENT_FORECASTS: Schema = {
 }
 
 
-class _MergedBatch(NamedTuple):
+class _Batch(NamedTuple):
     number: int
     received: int
     rejected: int
-    new_lines: DataFrame
 
 
 def merge_clean_lines(
@@ -68,14 +69,13 @@ def merge_clean_lines(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Merge batches of new, late and replayed lines into ``clean_lines``, and return the ``merge_log``."""
-    store = LineStore(spark, files.join(table_dir, "clean_lines"))
+    store, history = _start_store(spark, history_path, table_dir, rules)
     log = AppendTable(spark, files.join(table_dir, "merge_log"), MERGE_LOG)
-    initial = store.append(INITIAL_LOAD, cleaning.clean_lines(read_invoice_lines(spark, history_path), rules))
 
-    logged = log.finished_batches()
-    table_rows = log.read().agg(F.max("table_rows")).first()[0] if logged else initial.count()
-    for batch in _merge_batches(store, read_parquet(spark, arrivals_path, INVOICE_ARRIVALS), logged, rules):
-        inserted = batch.new_lines.count()
+    last_logged = log.last_batch()
+    table_rows = history.count() if last_logged is None else log.read([last_logged]).first().table_rows
+    for batch in _merge_batches(spark, store, arrivals_path, last_logged, rules):
+        inserted = store.read([batch.number]).count()
         table_rows += inserted
         entry = {
             "batch_no": batch.number,
@@ -97,21 +97,16 @@ def upsert_daily_demand(
     *,
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Keep ``daily_demand`` per product current as batches bring new days and late lines for old ones.
-
-    Given the same ``table_dir`` as ``merge_clean_lines``, it reuses the merges which that job has done.
-    """
-    store = LineStore(spark, files.join(table_dir, "clean_lines"))
+    """Keep ``daily_demand`` per product current as batches bring new days and late lines for old ones."""
+    store, history = _start_store(spark, history_path, table_dir, rules)
     totals = KeyedTable(spark, files.join(table_dir, "daily_demand"), DAILY_TOTALS, PANEL_KEY)
 
     def sums(lines: DataFrame, batch: int | None) -> DataFrame:
         return daily_demand(cleaning.dated(lines)).withColumn("last_batch", F.lit(batch).cast("int"))
 
-    initial = store.append(INITIAL_LOAD, cleaning.clean_lines(read_invoice_lines(spark, history_path), rules))
-    totals.replace(INITIAL_LOAD, sums(initial, None))
-    arrivals = read_parquet(spark, arrivals_path, INVOICE_ARRIVALS)
-    for batch in _merge_batches(store, arrivals, totals.finished_batches(), rules):
-        added = sums(batch.new_lines, batch.number)
+    totals.replace(INITIAL_LOAD, sums(history, None))
+    for batch in _merge_batches(spark, store, arrivals_path, totals.last_batch(), rules):
+        added = sums(store.read([batch.number]), batch.number)
         totals.merge(batch.number, added, quantity=F.sum("quantity"), last_batch=F.max("last_batch"))
     return totals.read()
 
@@ -127,31 +122,24 @@ def refresh_panel(
 ) -> DataFrame:
     """Bring the stored ``panel`` of best sellers up to date with arrivals, and return what changed.
 
-    The first run starts by storing the panel of the history alone. Each refresh that changes something
-    adds a complete new version, so a reader always finds the old panel or the new one.
+    The first run starts by storing the panel of the history alone. After that the history is not cleaned
+    again: products are chosen, and newcomers get their past, from the stored ``daily_sums``. Each refresh
+    that changes something adds a complete new version, so a reader always finds the old panel or the new.
     """
-    history = read_invoice_lines(spark, history_path).withColumn("in_history", F.lit(True))
-    arrivals = read_parquet(spark, arrivals_path, INVOICE_ARRIVALS).select(*LINE_COLUMNS)
-    # One shuffle of the lines gives the daily sums both with and without the arrivals.
-    daily = materialize(
-        cleaning.demand_lines(history.unionByName(arrivals, allowMissingColumns=True), rules)
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.bool_or("in_history").alias("in_history"))
-        .groupBy("stock_code", sale_day().alias("sale_date"))
-        .agg(
-            F.sum("quantity").alias("quantity"),
-            F.sum(F.when(F.col("in_history"), F.col("quantity"))).alias("history_qty"),
-        )
-    )
+    store, history = _start_store(spark, history_path, table_dir, rules)
+    sums = AppendTable(spark, files.join(table_dir, "daily_sums"), DAILY_SUMS)
+    sums.append(INITIAL_LOAD, daily_demand(history))
     panel = stored_panel(spark, table_dir)
     if panel.last_batch() is None:
-        before = daily.select(*PANEL_KEY, F.col("history_qty").alias("quantity")).dropna(subset="quantity")
-        panel.replace(0, panel_from_sums(before, products))
+        panel.replace(0, panel_from_sums(sums.read([INITIAL_LOAD]), products))
+
+    if merged := _merge_batches(spark, store, arrivals_path, sums.last_batch(), rules):
+        sums.append(merged[-1].number, daily_demand(store.read([batch.number for batch in merged])))
+    daily = materialize(sums.read().groupBy(*PANEL_KEY).agg(F.sum("quantity").alias("quantity")))
 
     version, current = panel.last_batch() + 1, panel.read()
-    refreshed = panel_from_sums(daily.select(*DEMAND_PANEL), products)
     changes_path = files.join(table_dir, "changes", f"version={version}")
-    changes = sinks.write_table(panel_changes(current, refreshed), changes_path)
+    changes = sinks.write_table(panel_changes(current, panel_from_sums(daily, products)), changes_path)
     if not changes.isEmpty():
         panel.replace(version, apply_changes(current, changes))
     return changes
@@ -207,27 +195,42 @@ def upsert_forecasts(spark: SparkSession, log_path: str, table_path: str, *, loa
     return table.read()
 
 
+def _start_store(
+    spark: SparkSession, history_path: str, table_dir: str, rules: CleaningRules
+) -> tuple[LineStore, DataFrame]:
+    """The table of clean lines and its initial load, which the first run writes from the history."""
+    store = LineStore(spark, files.join(table_dir, "clean_lines"))
+    store.append(INITIAL_LOAD, cleaning.clean_lines(read_invoice_lines(spark, history_path), rules))
+    return store, store.read([INITIAL_LOAD])
+
+
 def _merge_batches(
-    store: LineStore, arrivals: DataFrame, finished: list[int], rules: CleaningRules
-) -> list[_MergedBatch]:
-    """Merge the unfinished batches into the store and return them in order.
+    spark: SparkSession, store: LineStore, arrivals_path: str, after: int | None, rules: CleaningRules
+) -> list[_Batch]:
+    """Merge the batches after the given one into the store and return their numbers and sizes, in order.
 
     A line is new only in the first batch that brings it. So the large stored table is searched once,
     however many batches are waiting, and the batches, which then share no line, are written side by side.
     """
-    pending = arrivals.filter(~F.col("batch_no").isin(finished))
-    sizes = pending.groupBy("batch_no").agg(F.count("*"), F.count_if(~rules.is_demand())).collect()
-    if not sizes:
+    after = INITIAL_LOAD if after is None else after
+    done = [number for number in store.finished_batches() if INITIAL_LOAD < number <= after]
+    arrivals = read_parquet(spark, arrivals_path, INVOICE_ARRIVALS).filter(~F.col("batch_no").isin(done))
+    sizes = arrivals.groupBy("batch_no").agg(F.count("*"), F.count_if(~rules.is_demand()))
+    batches = sorted(map(_Batch._make, sizes.collect()))
+    if not batches:
         return []
-    passed = cleaning.demand_lines(pending, rules)
+    if batches[0].number <= after:
+        raise IntegrityError(f"Batch {batches[0].number} came after batch {after}; give it a higher number.")
+
+    passed = cleaning.demand_lines(arrivals, rules)
     first_seen = materialize(passed.groupBy(*LINE_COLUMNS).agg(F.min("batch_no").alias("batch_no")))
     new_lines = materialize(store.unseen(first_seen))
 
-    def merge(number: int, received: int, rejected: int) -> _MergedBatch:
-        stored = store.append(number, new_lines.filter(F.col("batch_no") == number))
-        return _MergedBatch(number, received, rejected, stored)
+    def insert(batch: _Batch) -> None:
+        store.append(batch.number, new_lines.filter(F.col("batch_no") == batch.number))
 
-    return run_together(arrivals.sparkSession, *(partial(merge, *size) for size in sorted(sizes)))
+    run_together(spark, *(partial(insert, batch) for batch in batches))
+    return batches
 
 
 def _day_batch(day: date) -> int:

@@ -1,5 +1,7 @@
 """The stored table of clean lines, which tells incremental jobs what they have already counted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +24,21 @@ class LineStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendTable(spark, path, {**INVOICE_LINES, _MONTH: "date"})
 
-    def read(self) -> DataFrame:
-        """All stored lines."""
-        return self._table.read().drop(_MONTH)
+    def finished_batches(self) -> list[int]:
+        """The numbers of the batches that are in the table."""
+        return self._table.finished_batches()
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The lines that the given finished batches added, by default all lines."""
+        return self._table.read(batches).drop(_MONTH)
 
     def unseen(self, lines: DataFrame) -> DataFrame:
-        """Those of some distinct, stored or cached lines that are not in the table. Other columns stay."""
+        """The given distinct lines that the table lacks. They are read thrice, so store or cache them first."""
         months = lines.agg(F.collect_set(month_start(sale_day()))).first()[0]
         candidates = self._table.read().filter(F.col(_MONTH).isin(months) | F.col(_MONTH).isNull())
         return joins.unseen(lines, candidates, LINE_COLUMNS)
 
-    def append(self, batch: int, new_lines: DataFrame) -> DataFrame:
-        """Store ``unseen`` lines as a batch, unless it is there already, and return the batch as stored."""
+    def append(self, batch: int, new_lines: DataFrame) -> None:
+        """Store ``unseen`` lines as a batch, unless it is there already."""
         by_month = new_lines.withColumn(_MONTH, month_start(sale_day())).sortWithinPartitions(_MONTH)
         self._table.append(batch, by_month)
-        return self._table.read([batch]).drop(_MONTH)

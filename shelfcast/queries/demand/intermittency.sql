@@ -9,12 +9,15 @@ chosen AS (
     LIMIT 50
 ),
 grains AS (
-    SELECT 'daily' AS grain, (SELECT count(*) FROM calendar) AS periods, active_days AS active FROM chosen
-    UNION ALL
-    SELECT 'weekly', (SELECT count(DISTINCT date_trunc('week', sale_date)) FROM calendar), active_weeks FROM chosen
+    SELECT unnest(['daily', 'weekly']) AS grain,
+           unnest([count(*), count(DISTINCT date_trunc('week', sale_date))]) AS periods
+    FROM calendar
+),
+activity AS (
+    SELECT unnest(['daily', 'weekly']) AS grain, unnest([active_days, active_weeks]) AS active FROM chosen
 )
 SELECT grain, periods,
        avg(1 - active / nullif(periods, 0)) AS mean_zero_share,
        median(1 - active / nullif(periods, 0)) AS median_zero_share
-FROM grains
+FROM grains LEFT JOIN activity USING (grain)
 GROUP BY ALL

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder as the last step of a successful write.
 FINISHED_MARKER = "_SUCCESS"
+_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
 
 
 def join(folder: str, *names: str) -> str:
@@ -35,6 +36,15 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [found.getPath().toString().split("/")[-2] for found in file_system.globStatus(markers) or ()]
 
 
+def is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Nothing is there, or a folder that holds only what a Spark write leaves, finished or not."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return True
+    _, own_files = _locate(spark, join(path, _SPARK_OUTPUT))
+    return len(file_system.listStatus(location)) == len(file_system.globStatus(own_files) or ())
+
+
 def encloses(spark: SparkSession, folder: str, path: str) -> bool:
     """The path is this folder or lies below it."""
     return _full_name(spark, path).startswith(_full_name(spark, folder))

@@ -18,7 +18,9 @@ _WRITE_OPTIONS = {
 
 
 def save(frame: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Overwrite a Parquet, ORC or JSON table."""
+    """Write a Parquet, ORC or JSON table over an earlier one, but over nothing else."""
+    if not files.is_replaceable(frame.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than a Spark table and is left alone.")
     frame.write.mode("overwrite").options(**_WRITE_OPTIONS).save(path, file_format)
 
 
@@ -41,4 +43,4 @@ def write_reports(
 def protect_input(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output path whose overwriting would take the job's input with it."""
     if files.encloses(spark, output_path, input_path):
-        raise ValueError(f"Writing to {output_path} would overwrite the input {input_path}.")
+        raise FileExistsError(f"Writing to {output_path} would overwrite the input {input_path}.")

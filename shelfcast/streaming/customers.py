@@ -45,7 +45,9 @@ def stream_customer_totals(
     def purchases(rows: DataFrame) -> DataFrame:
         return demand_lines(rows, rules).filter(F.col("customer_id").isNotNull())
 
-    def count_in(batch: int, new_lines: DataFrame) -> None:
+    def count_in(batch: int, unseen_lines: DataFrame) -> None:
+        lines.append(batch, unseen_lines)
+        new_lines = lines.read([batch])
         their_orders = new_lines.select(*CUSTOMER_ORDERS).dropna().distinct()
         orders.append(batch, unseen(their_orders, orders.read(), list(CUSTOMER_ORDERS)))
         customers.merge(
@@ -58,10 +60,9 @@ def stream_customer_totals(
 
     def write(batch: int, messages: DataFrame) -> None:
         with cached(distinct_lines(messages)) as distinct:
-            count_in(batch, lines.append(batch, lines.unseen(distinct)))
+            count_in(batch, lines.unseen(distinct))
 
-    history = distinct_lines(purchases(read_invoice_lines(spark, history_path)))
-    count_in(INITIAL_LOAD, lines.append(INITIAL_LOAD, history))
+    count_in(INITIAL_LOAD, distinct_lines(purchases(read_invoice_lines(spark, history_path))))
     run_stream(purchases(read_feed(spark, feed_path, INVOICE_ARRIVALS, pace)), write, job_dir, pace)
     return customers.read().withColumn("monetary", to_cents("revenue")).drop("revenue")
 

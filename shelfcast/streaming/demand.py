@@ -10,10 +10,11 @@ from shelfcast.operators import cleaning
 from shelfcast.operators.panel import TOP_PRODUCTS, product_totals, rank_products
 from shelfcast.sources import files
 from shelfcast.sources.batch_tables import AppendTable, KeyedTable
-from shelfcast.sources.schemas import INVOICE_ARRIVALS, PANEL_KEY, Schema
-from shelfcast.streaming.lines import first_deliveries
+from shelfcast.sources.schemas import INVOICE_ARRIVALS, LINE_COLUMNS, PANEL_KEY, Schema
+from shelfcast.streaming.repeats import drop_repeats, first_deliveries
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
+_SALE_COLUMNS = ("arrival_id", "stock_code", "invoice_ts", "quantity")
 LEADERBOARD: Schema = {"rnk": "int", "stock_code": "string", "total_qty": "bigint"}
 _TIMELINESS_SUMS = ("on_time_lines", "on_time_qty", "late_lines", "late_qty")
 TIMELINESS: Schema = {"sale_date": "date", **dict.fromkeys(_TIMELINESS_SUMS, "bigint"), "max_delay_days": "int"}
@@ -23,9 +24,8 @@ def stream_daily_demand(
     spark: SparkSession, feed_path: str, job_dir: str, *, pace: Pace = CATCH_UP, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """Keep clean demand per product and day in ``daily_demand``; a late line corrects its own day."""
-    feed = read_feed(spark, feed_path, INVOICE_ARRIVALS, pace)
     totals = (
-        cleaning.clean_lines(cleaning.dated(feed), rules)
+        drop_repeats(cleaning.dated(_demand_feed(spark, feed_path, pace, rules)).select(*LINE_COLUMNS), LINE_COLUMNS)
         .groupBy("stock_code", sale_day().alias("sale_date"))
         .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("line_count"))
     )
@@ -46,7 +46,7 @@ def stream_rolling_demand(
     """Keep each product's demand in the sliding window that ends on each day in ``rolling_demand``."""
     window_ends = F.sequence(sale_day(), F.date_add(sale_day(), window_days - 1))
     totals = (
-        cleaning.dated(_demand_messages(spark, feed_path, pace, rules))
+        first_deliveries(cleaning.dated(_demand_feed(spark, feed_path, pace, rules)).select(*_SALE_COLUMNS))
         .select("stock_code", "quantity", F.explode(window_ends).alias("end_date"))
         .groupBy("stock_code", "end_date")
         .agg(F.sum("quantity").alias("quantity"), (F.sum("quantity") / window_days).alias("mean_qty"))
@@ -77,7 +77,8 @@ def stream_top_products(
         latest = contenders.groupBy("stock_code").agg(F.max("total_qty").alias("total_qty"))
         board.replace(batch, rank_products(latest, products))
 
-    run_stream(product_totals(_demand_messages(spark, feed_path, pace, rules)), write, job_dir, pace, "update")
+    sales = first_deliveries(_demand_feed(spark, feed_path, pace, rules).select(*_SALE_COLUMNS))
+    run_stream(product_totals(sales), write, job_dir, pace, "update")
     return board.read()
 
 
@@ -111,10 +112,10 @@ def stream_late_demand(
         days.merge(batch, added, **sums, max_delay_days=F.max("max_delay_days"))
 
     delay = F.datediff(F.col("arrived_ts").cast("date"), sale_day())
-    messages = cleaning.dated(_demand_messages(spark, feed_path, pace, rules))
+    messages = first_deliveries(cleaning.dated(_demand_feed(spark, feed_path, pace, rules)))
     run_stream(messages.withColumn("delay_days", delay), write, job_dir, pace)
     return days.read()
 
 
-def _demand_messages(spark: SparkSession, feed_path: str, pace: Pace, rules: CleaningRules) -> DataFrame:
-    return first_deliveries(cleaning.demand_lines(read_feed(spark, feed_path, INVOICE_ARRIVALS, pace), rules))
+def _demand_feed(spark: SparkSession, feed_path: str, pace: Pace, rules: CleaningRules) -> DataFrame:
+    return cleaning.demand_lines(read_feed(spark, feed_path, INVOICE_ARRIVALS, pace), rules)

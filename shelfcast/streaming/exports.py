@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import sum_where
 from shelfcast.operators import exports
+from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import cached, materialize, run_together
 from shelfcast.sources import deliveries, files
 from shelfcast.sources.batch_tables import AppendTable, KeyedTable
@@ -34,7 +35,7 @@ class ExportTables:
 
     def current_lines(self) -> DataFrame:
         """The typed table. A resent file's rows replace the earlier ones at the moment the ledger changes."""
-        return self.typed.read().join(self.ledger.read(), "file_id", "left_semi")
+        return lookup_join(self.typed.read(), self.ledger.read().select("file_id"), ["file_id"])
 
     def load(self, batch: int, verdicts: DataFrame, checked: DataFrame) -> None:
         """Store a batch of checked deliveries. The ledger comes last, so it never names unwritten rows."""

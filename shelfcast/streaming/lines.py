@@ -8,14 +8,10 @@ from shelfcast.operators import audit, cleaning
 from shelfcast.sources import files
 from shelfcast.sources.batch_tables import AppendTable, KeyedTable
 from shelfcast.sources.schemas import INVOICE_ARRIVALS, INVOICE_LINES, LINE_COLUMNS
+from shelfcast.streaming.repeats import drop_repeats, first_deliveries
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once, however often it is delivered. The state holds nothing but the ids."""
-    return messages.dropDuplicates(["arrival_id"])
-
-
 def stream_clean_lines(
     spark: SparkSession, feed_path: str, job_dir: str, *, pace: Pace = CATCH_UP, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
@@ -30,7 +26,7 @@ def stream_clean_lines(
 
     # A clean line is known by its values alone, a rejected message also by its id.
     identified = feed.withColumn("rejected_id", F.when(~rules.is_demand(), F.col("arrival_id")))
-    run_stream(identified.dropDuplicates([*LINE_COLUMNS, "rejected_id"]), write, job_dir, pace)
+    run_stream(drop_repeats(identified, [*LINE_COLUMNS, "rejected_id"]), write, job_dir, pace)
     return clean.read()
 
 
@@ -39,7 +35,7 @@ def stream_quality(
 ) -> DataFrame:
     """Keep the cleaning funnel of the feed by day of arrival in ``daily_quality``."""
     counts = (
-        first_deliveries(read_feed(spark, feed_path, INVOICE_ARRIVALS, pace))
+        first_deliveries(read_feed(spark, feed_path, INVOICE_ARRIVALS, pace).drop("description", "country"))
         .groupBy(F.col("arrived_ts").cast("date").alias("arrival_date"))
         .agg(
             F.count("*").alias("messages"),

@@ -16,7 +16,7 @@ from shelfcast.sources.batch_tables import AppendTable
 from shelfcast.sources.readers import table_path
 from shelfcast.sources.schemas import FORECAST_LOG, INVOICE_ARRIVALS, INVOICE_LINES
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, data_files, line, stopped_at, write_parquet
+from tests.support import arrival, assert_matches_sql, assert_rows, data_files, line, stopped_at, write_parquet
 
 
 @pytest.fixture
@@ -138,6 +138,16 @@ def test_daily_demand_survives_several_runs_and_a_stop(spark, awkward_dir, lines
     assert_matches_sql(totals, sql_text("upsert_daily_demand"), awkward_dir)
 
 
+def test_a_batch_that_appears_after_a_higher_one_is_not_skipped_silently(spark, tmp_path):
+    history = write_parquet(tmp_path / "history.parquet", [line()], INVOICE_LINES)
+    write_parquet(tmp_path / "feed" / "2.parquet", [arrival(20, batch_no=2)], INVOICE_ARRIVALS)
+    incremental.merge_clean_lines(spark, history, str(tmp_path / "feed"), str(tmp_path / "tables"))
+
+    write_parquet(tmp_path / "feed" / "1.parquet", [arrival(10, batch_no=1)], INVOICE_ARRIVALS)
+    with pytest.raises(IntegrityError, match="Batch 1 came after batch 2"):
+        incremental.merge_clean_lines(spark, history, str(tmp_path / "feed"), str(tmp_path / "tables"))
+
+
 def test_a_stopped_refresh_leaves_the_old_panel(spark, awkward_dir, lines_path, arrivals_path, tmp_path):
     def run():
         return incremental.refresh_panel(spark, lines_path, arrivals_path, str(tmp_path))

@@ -7,7 +7,7 @@ from shelfcast.functions.history import HISTORY_FEATURES
 from shelfcast.models.horizon import weekly_mean_forecast
 from shelfcast.operators import baselines
 from shelfcast.operators.features import feature_table, features_for
-from shelfcast.operators.holdout import checked_holdout, holdout_span, time_split
+from shelfcast.operators.holdout import holdout_span, require_time_order, time_split
 from shelfcast.sources.schemas import SHOP_CLOSURES
 from tests.support import FRIDAY, assert_rows, column, frame, panel_frame
 
@@ -23,7 +23,7 @@ def three_weeks(spark):
 
 
 def test_the_split_holds_out_the_last_days_for_all_products(three_weeks):
-    holdout = checked_holdout(three_weeks, 7)
+    holdout = holdout_span(three_weeks, 7)
     train, test = (column(side, "sale_date") for side in time_split(three_weeks, holdout))
     assert holdout.first == date(2010, 1, 15)
     assert (len(train), len(test), len(set(test))) == (28, 14, 7)
@@ -33,7 +33,13 @@ def test_the_split_holds_out_the_last_days_for_all_products(three_weeks):
 @pytest.mark.parametrize("days", [0, 21, 56])
 def test_a_split_with_an_empty_side_is_refused(three_weeks, days):
     with pytest.raises(SplitError):
-        checked_holdout(three_weeks, days)
+        time_split(three_weeks, holdout_span(three_weeks, days))
+
+
+def test_sides_that_share_a_day_are_refused(three_weeks):
+    day = three_weeks.sale_date
+    with pytest.raises(SplitError, match="2010-01-10"):
+        require_time_order(three_weeks.filter(day <= date(2010, 1, 10)), three_weeks.filter(day >= date(2010, 1, 10)))
 
 
 def test_the_baseline_repeats_last_week_and_so_knows_saturdays(three_weeks):

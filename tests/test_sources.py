@@ -70,10 +70,19 @@ def test_an_output_path_may_not_enclose_the_input(spark, tmp_path):
     source = str(tmp_path / "data" / "lines")
     sinks.protect_input(spark, source, str(tmp_path / "data" / "line"))
     for target in (source, f"file:{tmp_path}/data/"):
-        with pytest.raises(ValueError, match="would overwrite the input"):
+        with pytest.raises(FileExistsError, match="would overwrite the input"):
             sinks.protect_input(spark, source, target)
 
 
+def test_a_sink_replaces_nothing_but_a_spark_table(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            sinks.save(stock(spark, a=1), str(target))
+    assert notes.read_text() == "keep"
+
+
 def test_a_batch_is_appended_once_and_an_unfinished_one_is_redone(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), STOCK)
     assert table.read().count() == 0
