@@ -75,23 +75,26 @@ def check_lines(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``verdicts`` is the stored result of ``verify_files``.
     """
-    header, text, fields = F.split("header_line", ","), F.col("line_text"), F.col("fields")
-    layouts = accepted_files(verdicts).select(
-        "file_id",
-        F.size(header).alias("width"),
-        *((F.array_position(header, title) - 1).cast("int").alias(name) for name, title in EXPORT_HEADERS.items()),
+    header = F.split("header_line", ",")
+    places = F.array(*((F.array_position(header, title) - 1).cast("int") for title in EXPORT_HEADERS.values()))
+    layouts = accepted_files(verdicts).select("file_id", F.size(header).alias("width"), places.alias("places"))
+
+    line, fields = F.col("line_text"), F.col("fields")
+    split = _compute_once(lookup_join(lines, layouts, ["file_id"], "left"), fields=csv_fields.split_fields(line))
+    ordered = _compute_once(
+        split,
+        is_whole=csv_fields.covers_line(fields, line) & (F.size(fields) == F.col("width")),
+        texts=F.transform("places", lambda place: csv_fields.field_text(F.get(fields, place))),
     )
-    split = _compute_once(lookup_join(lines, layouts, ["file_id"], "left"), "fields", csv_fields.split_fields(text))
-    texts = split.withColumns({name: csv_fields.field_text(F.get(fields, name)) for name in LINE_COLUMNS})
+    texts = {name: F.get("texts", index) for index, name in enumerate(EXPORT_HEADERS)}
+    typed = _compute_once(ordered, **texts | {name: parse(texts[name]) for name, parse in _PARSERS.items()})
 
-    values = {name: parse(F.col(name)) for name, parse in _PARSERS.items()}
     reason = F.coalesce(
         F.when(F.col("width").isNull(), "file"),
-        F.when(~csv_fields.covers_line(fields, text) | (F.size(fields) != F.col("width")), "shape"),
-        *(F.when(F.col(name).isNotNull() & values[name].isNull(), EXPORT_HEADERS[name]) for name in values),
+        F.when(~F.col("is_whole"), "shape"),
+        *(F.when(texts[name].isNotNull() & F.col(name).isNull(), EXPORT_HEADERS[name]) for name in _PARSERS),
     )
-    typed = texts.withColumns({**values, "reason": reason})
-    return blank_nan_prices(typed).select(*EXPORT_LINES, *LINE_COLUMNS, "reason")
+    return blank_nan_prices(typed.withColumn("reason", reason)).select(*EXPORT_LINES, *LINE_COLUMNS, "reason")
 
 
 def loadable_lines(checked: DataFrame) -> DataFrame:
@@ -104,6 +107,6 @@ def broken_lines(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select(*BROKEN_LINES)
 
 
-def _compute_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a one-row generator, which keeps later filters from inlining it."""
-    return frame.withColumn(name, F.explode(F.array(value)))
+def _compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a one-row generator, which keeps later filters from inlining them."""
+    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

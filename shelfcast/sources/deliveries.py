@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup_join
+from shelfcast.runtime import materialize
 from shelfcast.sources.schemas import EXPORT_FILES, EXPORT_LINES, Schema, ddl
 
 TEXT: Schema = {"value": "string"}
@@ -39,7 +40,8 @@ def number_rows(ordered: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
     offsets = ordered.groupBy(_SPLIT).agg((rows_before - F.min("sequence") + 1).alias("offset"))
-    return ordered.join(offsets, _SPLIT).select("path", "value", (F.col("sequence") + F.col("offset")).alias("row"))
+    placed = lookup_join(ordered, materialize(offsets), _SPLIT)
+    return placed.select("path", "value", (F.col("sequence") + F.col("offset")).alias("row"))
 
 
 def delivered_files(numbered: DataFrame) -> DataFrame:
