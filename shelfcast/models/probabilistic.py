@@ -1,10 +1,10 @@
-"""Forecasts of how demand may turn out rather than of one value. Both are random forests, whose trees
-MLlib grows in the same few passes over the training rows.
+"""Forecasts of how demand may turn out, rather than of one value.
+
+Both use random forests, whose trees MLlib grows together in a few passes over the training rows.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from shelfcast.models.inputs import TrainingSet, encode
 from shelfcast.operators.features import features_for
 from shelfcast.operators.ranking import grouped_quantile
 from shelfcast.operators.spans import Span
-from shelfcast.sources.schemas import PANEL_KEY
+from shelfcast.schemas import PANEL_KEY
 
 
 @dataclass(frozen=True)
@@ -28,16 +28,16 @@ class ForestParams:
     column_sample: float = 0.6
     seed: int = 42
 
-    def for_mllib(self) -> dict[str, object]:
-        """The settings under MLlib's names."""
-        return {
-            "numTrees": self.trees,
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "featureSubsetStrategy": str(float(self.column_sample)),
-            "bootstrap": False,
-            "seed": self.seed,
-        }
+    def learner(self) -> RandomForestRegressor:
+        """An MLlib learner with these settings."""
+        return RandomForestRegressor(
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=str(float(self.column_sample)),
+            bootstrap=False,
+            seed=self.seed,
+        )
 
 
 DEFAULT_FOREST = ForestParams()
@@ -59,7 +59,7 @@ def quantile_forecast(
     training = TrainingSet.from_panel(train)
     # Splitting on the square root separates busy days from quiet ones without chasing single bulk orders.
     labelled = training.examples.withColumn("label", F.sqrt("multiple"))
-    forest = RandomForestRegressor(weightCol="unit", leafCol="leaves", **params.for_mllib()).fit(labelled)
+    forest = params.learner().setWeightCol("unit").setLeafCol("leaves").fit(labelled)
 
     def by_leaf(rows: DataFrame, *columns: str) -> DataFrame:
         return forest.transform(rows).select(*columns, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
@@ -81,20 +81,19 @@ def quantile_forecast(
 
 
 def sale_probability(panel: DataFrame, holdout: Span, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
-    """For each holdout row, the probability of any sale, next to the product's plain training rate."""
+    """For each holdout row, the probability of any sale, next to the product's plain training rate.
+
+    The classifier is a forest fitted to the 0-or-1 label by squared error, which splits as the Gini index
+    does. MLlib's own classifier would merge neighbouring leaves of the same class and blur their odds.
+    """
     train = panel.filter(holdout.follows())
     training = TrainingSet.from_panel(train)
-    # Declaring both classes saves a pass, and keeps a panel without any sale from having just one.
-    two_classes = {"ml_attr": {"type": "binary"}}
-    label = (F.col("multiple") > 0).cast("double").alias("label", metadata=two_classes)
-    forest = RandomForestClassifier(**params.for_mllib()).fit(training.examples.select("features", label))
+    forest = params.learner().fit(training.examples.withColumn("label", (F.col("multiple") > 0).cast("double")))
 
     sold = F.col("quantity") > 0
     rates = train.groupBy("stock_code").agg(share_where(sold).alias("train_rate"))
     return (
         forest.transform(encode(features_for(panel, holdout), training.encoding))
         .join(rates, "stock_code", "left")
-        .select(
-            *PANEL_KEY, sold.cast("int").alias("sold"), "train_rate", vector_to_array("probability")[1].alias("p_sale")
-        )
+        .select(*PANEL_KEY, sold.cast("int").alias("sold"), "train_rate", F.col("prediction").alias("p_sale"))
     )

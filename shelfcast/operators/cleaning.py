@@ -13,7 +13,7 @@ from shelfcast.functions.rules import (
     in_first_period,
     known_price,
 )
-from shelfcast.sources.schemas import LINE_COLUMNS
+from shelfcast.schemas import LINE_COLUMNS
 
 
 def blank_nan_prices(lines: DataFrame) -> DataFrame:

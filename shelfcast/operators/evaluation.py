@@ -14,7 +14,7 @@ from shelfcast.operators.baselines import seasonal_naive, training_error
 from shelfcast.operators.ranking import exact_median, top_ranked
 from shelfcast.operators.spans import Span, mark_closures
 from shelfcast.operators.summaries import side_by_side
-from shelfcast.sources.schemas import PANEL_KEY, Schema
+from shelfcast.schemas import PANEL_KEY, Schema
 
 FORECASTS = ("baseline", "model")
 SCORED_HOLDOUT: Schema = {

@@ -11,7 +11,7 @@ from shelfcast.errors import IntegrityError
 from shelfcast.functions import csv_fields
 from shelfcast.operators.cleaning import blank_nan_prices
 from shelfcast.operators.joins import lookup_join
-from shelfcast.sources.schemas import EXPORT_HEADERS, EXPORT_LINES, INVOICE_LINES, LINE_COLUMNS, Schema
+from shelfcast.schemas import EXPORT_HEADERS, EXPORT_LINES, INVOICE_LINES, LINE_COLUMNS, Schema
 
 ACCEPTED = "ok"
 FILE_VERDICTS: Schema = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import CALENDAR_FEATURES, calendar_features
 from shelfcast.functions.history import HISTORY_FEATURES, LAGS, LOOKBACK_DAYS, MEAN_WINDOWS, history_features
 from shelfcast.operators.spans import Span
-from shelfcast.sources.schemas import DEMAND_PANEL, Schema
+from shelfcast.schemas import DEMAND_PANEL, Schema
 
 FEATURE_TABLE: Schema = {
     **DEMAND_PANEL,

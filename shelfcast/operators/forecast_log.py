@@ -8,7 +8,7 @@ from shelfcast.functions.numeric import non_negative
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.spans import Span, date_span
 from shelfcast.runtime import materialize
-from shelfcast.sources.schemas import PANEL_KEY
+from shelfcast.schemas import PANEL_KEY
 
 _ENTRY_COLUMNS = ("forecast_id", "issued_ts", "pred_model")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import SplitError
 from shelfcast.operators.spans import NO_DAYS, Span, date_span
 
+# The default length of the holdout: eight weeks.
 HOLDOUT_DAYS = 56
 
 

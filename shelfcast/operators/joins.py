@@ -42,7 +42,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def unseen(batch: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of a batch without repeats that a far larger table lacks. Nulls in ``columns`` are equal.
+    """The rows of a deduplicated batch that ``stored`` lacks, compared on ``columns`` with nulls equal.
 
     An anti join can broadcast only its right side, which here is the large one. So ``stored`` is first
     narrowed to the rows that the batch repeats: a small batch then filters it without shuffling it, and

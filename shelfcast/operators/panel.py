@@ -9,8 +9,9 @@ from shelfcast.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from shelfcast.operators.ranking import top_ranked
 from shelfcast.operators.spans import Span, date_span
 from shelfcast.runtime import materialize
-from shelfcast.sources.schemas import PANEL_KEY
+from shelfcast.schemas import PANEL_KEY
 
+# How many best sellers a panel has by default.
 TOP_PRODUCTS = 50
 
 

@@ -14,9 +14,9 @@ from shelfcast.operators.panel import TOP_PRODUCTS, daily_demand, fill_calendar,
 from shelfcast.operators.panel_analysis import panel_shape
 from shelfcast.operators.spans import NO_DAYS, Span, date_span
 from shelfcast.runtime import materialize, partitions_for, run_together
+from shelfcast.schemas import DEMAND_PANEL, ddl
 from shelfcast.sources import files, sinks
 from shelfcast.sources.readers import read_invoice_lines, read_parquet
-from shelfcast.sources.schemas import DEMAND_PANEL, ddl
 
 _MONTH = "month"
 _ROWS_PER_WRITE_TASK = (200_000, 50_000_000)

@@ -13,9 +13,9 @@ from shelfcast.operators.panel import TOP_PRODUCTS
 from shelfcast.operators.spans import Span
 from shelfcast.plans.dataset import build_panel
 from shelfcast.runtime import run_together
+from shelfcast.schemas import FORECAST_LOG
 from shelfcast.sources import files, sinks
 from shelfcast.sources.readers import read_panel, read_parquet
-from shelfcast.sources.schemas import FORECAST_LOG
 
 
 def split_panel(

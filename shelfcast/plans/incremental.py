@@ -20,12 +20,8 @@ from shelfcast.operators import cleaning, forecast_log
 from shelfcast.operators.features import FEATURE_TABLE, feature_table, features_for
 from shelfcast.operators.panel import TOP_PRODUCTS, apply_changes, daily_demand, panel_changes, panel_from_sums
 from shelfcast.operators.spans import Span, date_span
-from shelfcast.plans.line_store import LineStore
 from shelfcast.runtime import materialize, run_together
-from shelfcast.sources import files, sinks
-from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
-from shelfcast.sources.readers import read_invoice_lines, read_panel, read_parquet
-from shelfcast.sources.schemas import (
+from shelfcast.schemas import (
     DEMAND_PANEL,
     FORECAST_LOG,
     INVOICE_ARRIVALS,
@@ -34,6 +30,10 @@ from shelfcast.sources.schemas import (
     Schema,
     ddl,
 )
+from shelfcast.sources import files, sinks
+from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
+from shelfcast.sources.line_store import LineStore
+from shelfcast.sources.readers import read_invoice_lines, read_panel, read_parquet
 
 MERGE_LOG: Schema = {
     "batch_no": "int",
@@ -152,7 +152,7 @@ def stored_panel(spark: SparkSession, table_dir: str) -> KeyedTable:
 
 
 def append_feature_days(
-    spark: SparkSession, panel_path: str, table_path: str, *, first_run_days: int = 7
+    spark: SparkSession, panel_path: str, table_path: str, *, first_run_days: int = 1
 ) -> DataFrame:
     """Add the panel's new days to a stored feature table, one by one, and return the added rows.
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning, exports
 from shelfcast.runtime import cached, materialize
+from shelfcast.schemas import EXPORT_FILES, EXPORT_LINES
 from shelfcast.sources import sinks
 from shelfcast.sources.readers import read_invoice_lines, read_parquet
-from shelfcast.sources.schemas import EXPORT_FILES, EXPORT_LINES
 
 
 def load_transactions(

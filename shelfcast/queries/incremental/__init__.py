@@ -25,7 +25,7 @@ def refresh_top_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_feature_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a stored feature table by each of the panel's last seven days, and give the added rows."""
     source, target = table_path(data_dir, "demand_panel"), new_work_dir(spark, "features")
-    return incremental.append_feature_days(spark, source, target)
+    return incremental.append_feature_days(spark, source, target, first_run_days=7)
 
 
 def upsert_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from shelfcast.operators import panel
 from shelfcast.plans import dataset
 from shelfcast.queries.inputs import clean_lines
 from shelfcast.runtime import new_work_dir
+from shelfcast.schemas import PANEL_KEY
 from shelfcast.sources.readers import read_panel, table_path
-from shelfcast.sources.schemas import PANEL_KEY
 from shelfcast.sources.sinks import write_table
 
 

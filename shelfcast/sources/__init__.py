@@ -1 +1 @@
-"""Schemas, readers, sinks and the stored tables that incremental jobs maintain."""
+"""Readers, sinks and the stored tables that incremental jobs maintain."""

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import IntegrityError
+from shelfcast.schemas import Schema, ddl
 from shelfcast.sources import files, sinks
-from shelfcast.sources.schemas import Schema, ddl
 
 # The number of a table's initial load, below that of any real batch, and its name in a path.
 INITIAL_LOAD = -(2**63)
@@ -93,14 +93,17 @@ class KeyedTable(_BatchTable):
         self.max_batches = max_batches
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. Only the later folders are sorted out; the first is filtered by them."""
         folders = self._live_folders()
-        return self._current(self._versions(folders), len(folders))
+        first = self._scan(folders[:1], self.schema)
+        if len(folders) < 2:
+            return first
+        later = self._versions(folders[1:])
+        return self._newest(later).unionByName(first.join(later, self.key, "left_anti"))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
-        folders = self._live_folders()
-        return self._current(self._versions(folders).join(keys, self.key, "left_semi"), len(folders))
+        return self._newest(self._versions(self._live_folders()).join(keys, self.key, "left_semi"))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make these rows the whole table, unless the batch has been applied already."""
@@ -138,8 +141,6 @@ class KeyedTable(_BatchTable):
     def _versions(self, folders: Sequence[_Folder]) -> DataFrame:
         return self._scan(folders, {**self.schema, _VERSION: "bigint"})
 
-    def _current(self, versions: DataFrame, folder_count: int) -> DataFrame:
-        if folder_count > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc(_VERSION))
-            versions = versions.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1")
-        return versions.select(*self.schema)
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
+        return versions.withColumn("_age", age).filter(F.col("_age") == 1).select(*self.schema)

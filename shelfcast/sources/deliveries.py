@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import materialize
-from shelfcast.sources.schemas import EXPORT_FILES, EXPORT_LINES, Schema, ddl
+from shelfcast.schemas import EXPORT_FILES, EXPORT_LINES, Schema, ddl
 
 TEXT: Schema = {"value": "string"}
 MANIFEST_PREFIX = "#"

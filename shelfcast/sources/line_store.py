@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import month_start, sale_day
 from shelfcast.operators import joins
+from shelfcast.schemas import INVOICE_LINES, LINE_COLUMNS
 from shelfcast.sources.batch_tables import AppendTable
-from shelfcast.sources.schemas import INVOICE_LINES, LINE_COLUMNS
 
 _MONTH = "sale_month"
 

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast import schemas
 from shelfcast.errors import IntegrityError
-from shelfcast.sources import files, schemas
-from shelfcast.sources.schemas import Schema, ddl
+from shelfcast.schemas import Schema, ddl
+from shelfcast.sources import files
 
 _FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}}
 

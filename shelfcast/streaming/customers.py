@@ -7,12 +7,12 @@ from shelfcast.functions.numeric import to_cents
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules, line_revenue
 from shelfcast.operators.cleaning import demand_lines, distinct_lines
 from shelfcast.operators.joins import unseen
-from shelfcast.plans.line_store import LineStore
 from shelfcast.runtime import cached
+from shelfcast.schemas import INVOICE_ARRIVALS, Schema
 from shelfcast.sources import files
 from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
+from shelfcast.sources.line_store import LineStore
 from shelfcast.sources.readers import read_invoice_lines
-from shelfcast.sources.schemas import INVOICE_ARRIVALS, Schema
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 CUSTOMER_ORDERS: Schema = {"customer_id": "bigint", "invoice": "string"}

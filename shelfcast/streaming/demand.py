@@ -8,9 +8,9 @@ from shelfcast.functions.numeric import sum_where
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import cleaning
 from shelfcast.operators.panel import TOP_PRODUCTS, product_totals, rank_products
+from shelfcast.schemas import INVOICE_ARRIVALS, LINE_COLUMNS, PANEL_KEY, Schema
 from shelfcast.sources import files
 from shelfcast.sources.batch_tables import AppendTable, KeyedTable
-from shelfcast.sources.schemas import INVOICE_ARRIVALS, LINE_COLUMNS, PANEL_KEY, Schema
 from shelfcast.streaming.repeats import drop_repeats, first_deliveries
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 

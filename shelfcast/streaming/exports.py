@@ -7,9 +7,9 @@ from shelfcast.functions.numeric import sum_where
 from shelfcast.operators import exports
 from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import cached, materialize, run_together
+from shelfcast.schemas import EXPORT_FILES, Schema
 from shelfcast.sources import deliveries, files
 from shelfcast.sources.batch_tables import AppendTable, KeyedTable
-from shelfcast.sources.schemas import EXPORT_FILES, Schema
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 LEDGER: Schema = {

@@ -12,10 +12,10 @@ from shelfcast.operators import forecast_log
 from shelfcast.operators.features import NEXT_DAY_FEATURES, RECENT_DAYS, newest_first, recent_days, recent_rows
 from shelfcast.operators.spans import Span, date_span
 from shelfcast.runtime import cached, run_together
+from shelfcast.schemas import DEMAND_PANEL, FORECAST_LOG, Schema
 from shelfcast.sources import files
 from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
 from shelfcast.sources.readers import read_panel
-from shelfcast.sources.schemas import DEMAND_PANEL, FORECAST_LOG, Schema
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 NEXT_DAY_FORECASTS: Schema = {
@@ -122,7 +122,8 @@ def stream_forecast_errors(
         # The span reaches the Parquet scans; the broadcast, of one row per day, drops the days between.
         touched = F.broadcast(rows.select("sale_date").distinct())
         revised = entries.read().filter(span.covers()).join(touched, "sale_date", "left_semi")
-        errors.upsert(batch, forecast_log.daily_errors(actuals.read(), forecast_log.current_forecasts(revised)))
+        sold = actuals.read().filter(span.covers())
+        errors.upsert(batch, forecast_log.daily_errors(sold, forecast_log.current_forecasts(revised)))
 
     run_stream(actuals_feed.unionByName(entries_feed, allowMissingColumns=True), write, job_dir, pace)
     return errors.read()

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import audit, cleaning
+from shelfcast.schemas import INVOICE_ARRIVALS, INVOICE_LINES, LINE_COLUMNS
 from shelfcast.sources import files
 from shelfcast.sources.batch_tables import AppendTable, KeyedTable
-from shelfcast.sources.schemas import INVOICE_ARRIVALS, INVOICE_LINES, LINE_COLUMNS
 from shelfcast.streaming.repeats import drop_repeats, first_deliveries
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 

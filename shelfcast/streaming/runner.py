@@ -1,15 +1,15 @@
 """Reading a folder as a stream and running it into tables."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.runtime import cached
+from shelfcast.runtime import cached, is_local
+from shelfcast.schemas import Schema, ddl
 from shelfcast.sources import files
-from shelfcast.sources.schemas import Schema, ddl
 
 # State without a watermark grows with the feed, so by default it is kept on disk and saved as changes only.
 _STATE_DEFAULTS = {
@@ -68,7 +68,7 @@ def run_stream(
         .option("checkpointLocation", files.join(job_dir, "checkpoint"))
         .trigger(**trigger)
     )
-    with _defaults(rows.sparkSession, _STATE_DEFAULTS):
+    with _state_defaults(rows.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -77,8 +77,12 @@ def run_stream(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open while a stream starts and takes its copy of them."""
+    settings = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's 200 would be 200 stores to open on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SETTINGS_LOCK:
         unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:

@@ -4,7 +4,7 @@ import random
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
-from shelfcast.sources.schemas import EXPORT_HEADERS, TABLES
+from shelfcast.schemas import EXPORT_HEADERS, TABLES
 from tests.support import NAN, Record, line, panel_records, write_parquet
 
 HEADER = ",".join(EXPORT_HEADERS.values())

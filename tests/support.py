@@ -13,9 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.schemas import DEMAND_PANEL, INVOICE_LINES, TABLES, Schema, ddl
 from shelfcast.sources import sinks
 from shelfcast.sources.files import FINISHED_MARKER
-from shelfcast.sources.schemas import DEMAND_PANEL, INVOICE_LINES, TABLES, Schema, ddl
 
 NAN = float("nan")
 FRIDAY = date(2010, 1, 1)

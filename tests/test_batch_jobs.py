@@ -10,11 +10,11 @@ from shelfcast.errors import IntegrityError, SplitError
 from shelfcast.models.boosted import BoostingParams
 from shelfcast.operators.features import FEATURE_TABLE
 from shelfcast.plans import dataset, forecasting, incremental, ingest, reports
-from shelfcast.plans.line_store import LineStore
 from shelfcast.queries.catalog import sql_text
+from shelfcast.schemas import FORECAST_LOG, INVOICE_ARRIVALS, INVOICE_LINES
 from shelfcast.sources.batch_tables import AppendTable
+from shelfcast.sources.line_store import LineStore
 from shelfcast.sources.readers import table_path
-from shelfcast.sources.schemas import FORECAST_LOG, INVOICE_ARRIVALS, INVOICE_LINES
 from tests.awkward_tables import awkward_tables
 from tests.support import arrival, assert_matches_sql, assert_rows, data_files, line, stopped_at, write_parquet
 

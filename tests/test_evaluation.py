@@ -4,7 +4,7 @@ import pytest
 
 from shelfcast.operators import evaluation, forecast_log
 from shelfcast.operators.holdout import holdout_span
-from shelfcast.sources.schemas import FORECAST_LOG
+from shelfcast.schemas import FORECAST_LOG
 from tests.support import FRIDAY, NAN, assert_rows, frame, panel_frame
 
 

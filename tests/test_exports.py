@@ -9,8 +9,8 @@ import pytest
 from shelfcast.errors import IntegrityError
 from shelfcast.operators import exports
 from shelfcast.plans import ingest
+from shelfcast.schemas import EXPORT_FILES, EXPORT_LINES, LINE_COLUMNS
 from shelfcast.sources.readers import read_table, table_path
-from shelfcast.sources.schemas import EXPORT_FILES, EXPORT_LINES, LINE_COLUMNS
 from tests.awkward_tables import HEADER
 from tests.support import assert_rows, column, frame, line, lines_frame
 

@@ -8,7 +8,7 @@ from shelfcast.models.horizon import weekly_mean_forecast
 from shelfcast.operators import baselines
 from shelfcast.operators.features import feature_table, features_for
 from shelfcast.operators.holdout import holdout_span, require_time_order, time_split
-from shelfcast.sources.schemas import SHOP_CLOSURES
+from shelfcast.schemas import SHOP_CLOSURES
 from tests.support import FRIDAY, assert_rows, column, frame, panel_frame
 
 

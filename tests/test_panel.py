@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from shelfcast.operators import demand, panel_analysis
 from shelfcast.operators.panel import apply_changes, daily_panel, panel_changes, top_products
 from shelfcast.operators.spans import NO_DAYS, Span, date_span
-from shelfcast.sources.schemas import DEMAND_PANEL
+from shelfcast.schemas import DEMAND_PANEL
 from tests.support import assert_rows, frame, line, lines_frame, panel_frame, panel_records
 
 

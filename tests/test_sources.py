@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast import runtime
 from shelfcast.errors import IntegrityError
+from shelfcast.schemas import DEMAND_PANEL, INVOICE_LINES
 from shelfcast.sources import sinks
 from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
 from shelfcast.sources.readers import integrity_verdict, read_invoice_lines, read_panel
-from shelfcast.sources.schemas import DEMAND_PANEL, INVOICE_LINES
 from tests.support import assert_rows, frame, line, lines_frame, write_parquet
 
 STOCK = {"code": "string", "units": "bigint"}

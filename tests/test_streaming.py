@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shelfcast.models.boosted import BoostedModel, BoostingParams
 from shelfcast.operators.features import feature_table
 from shelfcast.queries.catalog import sql_text
+from shelfcast.schemas import DEMAND_PANEL, TABLES
 from shelfcast.sources.deliveries import MANIFEST
 from shelfcast.sources.readers import table_path
-from shelfcast.sources.schemas import DEMAND_PANEL, TABLES
 from shelfcast.streaming import customers, demand, forecasts, lines
 from shelfcast.streaming.exports import ExportTables, stream_exports
 from shelfcast.streaming.runner import Pace
