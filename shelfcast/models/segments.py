@@ -28,7 +28,8 @@ def rfm_clusters(measures: DataFrame, segments: int = 5, seed: int = 42) -> Data
     stages = [
         VectorAssembler(inputCols=list(logarithms), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster"),
+        # The block solver fails when there are fewer distinct points than clusters.
+        KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="cluster"),
     ]
     assigned = Pipeline(stages=stages).fit(points).transform(points).select(*RFM_COLUMNS, "cluster")
 

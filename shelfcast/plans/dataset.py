@@ -19,7 +19,7 @@ from shelfcast.sources import files, sinks
 from shelfcast.sources.readers import read_invoice_lines, read_parquet
 
 _MONTH = "month"
-_ROWS_PER_WRITE_TASK = (200_000, 50_000_000)
+_ROWS_PER_WRITE_TASK = (100_000, 50_000_000)
 
 
 def build_panel(

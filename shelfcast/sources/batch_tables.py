@@ -38,6 +38,8 @@ class _Folder(NamedTuple):
 
 
 class _BatchTable:
+    """The folders of a table, one per batch."""
+
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark = spark
         self.path = path
@@ -85,15 +87,13 @@ class KeyedTable(_BatchTable):
     at the newest snapshot, and the folders before it can be archived. Keys must not be null.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], max_batches: int = 24
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], max_batches: int = 24):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.max_batches = max_batches
 
     def read(self) -> DataFrame:
-        """The current row of every key. Only the later folders are sorted out; the first is filtered by them."""
+        """The current row of every key: the newest changes, and the rows of the first folder that have none."""
         folders = self._live_folders()
         first = self._scan(folders[:1], self.schema)
         if len(folders) < 2:

@@ -30,18 +30,17 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def in_scan_order(text: DataFrame) -> DataFrame:
-    """Add a ``sequence`` that counts up within each split. Cache the result, so that all readers agree."""
-    return text.withColumn("sequence", F.monotonically_increasing_id())
+def number_rows(text: DataFrame) -> DataFrame:
+    """Number each file's rows from 1 and store them. ``text`` is ``with_origin``, still in scan order.
 
-
-def number_rows(ordered: DataFrame) -> DataFrame:
-    """Number each file's rows from 1: the place within the split plus the sizes of the splits before it."""
+    A row's number is its place within its split plus the sizes of the file's earlier splits.
+    """
     earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
-    offsets = ordered.groupBy(_SPLIT).agg((rows_before - F.min("sequence") + 1).alias("offset"))
-    placed = lookup_join(ordered, materialize(offsets), _SPLIT)
-    return placed.select("path", "value", (F.col("sequence") + F.col("offset")).alias("row"))
+    ordered = materialize(text.withColumn("sequence", F.monotonically_increasing_id()))
+    offsets = materialize(ordered.groupBy(_SPLIT).agg((rows_before - F.min("sequence") + 1).alias("offset")))
+    row = (F.col("sequence") + F.col("offset")).alias("row")
+    return materialize(lookup_join(ordered, offsets, _SPLIT).select("path", "value", row))
 
 
 def delivered_files(numbered: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ _SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([str(folder).rstrip("/"), *names])
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -57,9 +57,9 @@ def stream_exports(spark: SparkSession, drop_dir: str, job_dir: str, *, pace: Pa
     tables = ExportTables(spark, job_dir)
 
     def write(batch: int, text: DataFrame) -> None:
-        with cached(deliveries.in_scan_order(text)) as ordered:
-            numbered = materialize(deliveries.number_rows(ordered))
-        delivered = materialize(deliveries.delivered_files(numbered))
+        numbered = deliveries.number_rows(text)
+        # A delivery that is already in the ledger has merely been copied into the folder again.
+        delivered = materialize(deliveries.delivered_files(numbered).join(tables.ledger.read(), "file_id", "left_anti"))
         lines = deliveries.delivered_lines(numbered, delivered)
         verdicts = materialize(exports.verify_files(delivered, lines))
         with cached(exports.check_lines(verdicts, lines)) as checked:

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.segments import rfm_clusters
+from shelfcast.operators.customers import customer_measures
 from shelfcast.operators.sketches import QUANTILES, heavy_products
 from shelfcast.queries import customers, sketches
 from shelfcast.queries.catalog import sql_text
-from tests.support import run_sql
+from tests.support import column, line, lines_frame, run_sql
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
@@ -106,3 +108,10 @@ def test_clusters_are_tight_and_numbered_by_spend(spark, data_dir, demand):
     assert table.groupby("segment").monetary.mean().is_monotonic_increasing
     assert (distances.argmin(axis=1) + 1 == table.segment).mean() >= 0.97
     assert distances[np.arange(len(table)), table.segment - 1].sum() <= 0.4 * (points**2).to_numpy().sum()
+
+
+@pytest.mark.parametrize("quantities", [[], [1], [1, 1, 50]])
+def test_fewer_distinct_customers_than_clusters_give_fewer_segments(spark, quantities):
+    purchases = lines_frame(spark, *(line(customer_id=n, quantity=quantity) for n, quantity in enumerate(quantities)))
+    segments = column(rfm_clusters(customer_measures(purchases)), "segment", "customer_id")
+    assert segments == [1, 1, 2][: len(quantities)]

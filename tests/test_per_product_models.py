@@ -1,6 +1,5 @@
 """The per-product models against plain loops over each series."""
 
-from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -9,18 +8,16 @@ import pytest
 from shelfcast.models import per_product
 from shelfcast.models.seasonality import launch_adjusted_index
 from shelfcast.operators.holdout import holdout_span
-from tests.awkward_tables import PANEL_START, awkward_tables
-from tests.support import assert_rows, panel_frame
+from tests.awkward_tables import PANEL_START
+from tests.support import assert_rows, panel_frame, run_sql
 
 HOLDOUT = 56
 
 
-@pytest.fixture(scope="module")
-def series():
-    by_code = defaultdict(list)
-    for record in awkward_tables()["demand_panel"]:
-        by_code[record["stock_code"]].append(record["quantity"])
-    return by_code
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def series(request):
+    in_order = "SELECT stock_code, list(quantity ORDER BY sale_date) FROM demand_panel GROUP BY stock_code"
+    return dict(run_sql(in_order, request.getfixturevalue(request.param)).fetchall())
 
 
 @pytest.fixture

@@ -133,7 +133,7 @@ def test_streamed_forecasts_equal_batch_scoring_with_the_saved_model(spark, awkw
 
 
 def drop_deliveries(folder: Path) -> None:
-    """Write the made-up exports as CSV files, which arrive in reverse, followed by one without a manifest."""
+    """Write the made-up exports as CSV files, which arrive in reverse; then come a stray file and a copy."""
     tables = awkward_tables()
     folder.mkdir()
     for delivery in tables["export_files"]:
@@ -143,7 +143,9 @@ def drop_deliveries(folder: Path) -> None:
         path.write_text("".join(f"{row}\n" for row in [f"#{manifest}", delivery["header_line"] or "", *texts]))
         os.utime(path, (1_700_000_000 - delivery["file_id"],) * 2)
     (folder / "stray.csv").write_text("not,an,export\n")
-    os.utime(folder / "stray.csv", (1_700_000_001,) * 2)
+    (folder / "copy.csv").write_text((folder / "5.csv").read_text())
+    for name in ("stray.csv", "copy.csv"):
+        os.utime(folder / name, (1_700_000_001,) * 2)
 
 
 def test_the_latest_accepted_delivery_of_each_file_is_loaded(spark, spark_settings, awkward_dir, tmp_path):
