@@ -40,7 +40,7 @@ def build_panel(
     """
     report_path = report_path or f"{panel_path.rstrip('/')}_cleaning_report"
     for path in (panel_path, report_path):
-        sinks.protect_input(spark, lines_path, path)
+        sinks.check_output(spark, path, lines_path)
     lines = read_invoice_lines(spark, lines_path, expected_rows=expected_rows, file_format=file_format)
     tally = materialize(audit.cleaning_tally(lines, ["stock_code", sale_day().alias("sale_date")], rules))
     _, panel = run_together(
@@ -65,7 +65,6 @@ def backfill_panel(
     Any day of a month in ``redo_months`` has that month written again. A stop loses at most one write of
     ``months_per_write`` months. The job ends by checking that each product has one stored row per day.
     """
-    sinks.protect_input(spark, lines_path, panel_path)
     demand = cleaning.demand_lines(read_invoice_lines(spark, lines_path), rules)
     # Repeats change neither the products nor the span, so only the months to be written are deduplicated.
     catalogue = materialize(
@@ -77,6 +76,8 @@ def backfill_panel(
 
     finished = set(files.finished_subfolders(spark, panel_path)) - {_month_folder(day) for day in redo_months}
     if pending := [month for month in span.months() if _month_folder(month.first) not in finished]:
+        for month in pending:
+            sinks.check_output(spark, files.join(panel_path, _month_folder(month.first)), lines_path)
         daily = materialize(daily_demand(cleaning.distinct_lines(demand.filter(_in_months(sale_day(), pending)))))
         for start in range(0, len(pending), months_per_write):
             _write_months(daily, catalogue, pending[start : start + months_per_write], panel_path)

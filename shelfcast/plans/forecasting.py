@@ -94,7 +94,7 @@ def forecast_ahead(
     params: BoostingParams = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Fit the global model on the whole panel and store its forecasts for the days after it."""
-    sinks.protect_input(spark, panel_path, output_path)
+    sinks.check_output(spark, output_path, panel_path)
     panel = read_panel(spark, panel_path)
     model = BoostedModel.fit(TrainingSet.from_panel(panel), params)
     return sinks.write_table(boosted_horizon_forecast(panel, model, horizon), output_path)

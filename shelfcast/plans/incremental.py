@@ -105,7 +105,8 @@ def upsert_daily_demand(
     def sums(lines: DataFrame, batch: int | None) -> DataFrame:
         return daily_demand(cleaning.dated(lines)).withColumn("last_batch", F.lit(batch).cast("int"))
 
-    totals.replace(INITIAL_LOAD, sums(history, None))
+    if totals.last_batch() is None:
+        totals.replace(INITIAL_LOAD, sums(history, None))
     for batch in _merge_batches(spark, store, arrivals_path, totals.last_batch(), rules):
         added = sums(store.read([batch.number]), batch.number)
         totals.merge(batch.number, added, quantity=F.sum("quantity"), last_batch=F.max("last_batch"))

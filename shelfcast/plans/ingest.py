@@ -21,7 +21,7 @@ def load_transactions(
 
     A missing column or an unexpected row count stops the job before anything is written.
     """
-    sinks.protect_input(spark, lines_path, output_path)
+    sinks.check_output(spark, output_path, lines_path)
     lines = read_invoice_lines(spark, lines_path, expected_rows=expected_rows, file_format=file_format)
     return sinks.write_table(cleaning.tag_source_period(cleaning.blank_nan_prices(lines)), output_path)
 
@@ -37,8 +37,7 @@ def verify_exports(spark: SparkSession, files_path: str, lines_path: str, *, str
 
 def quarantine_exports(spark: SparkSession, files_path: str, lines_path: str, output_path: str) -> DataFrame:
     """Store the export lines that cannot be loaded, each with its reason, for their senders to repair."""
-    for path in (files_path, lines_path):
-        sinks.protect_input(spark, path, output_path)
+    sinks.check_output(spark, output_path, files_path, lines_path)
     files, lines = _read_exports(spark, files_path, lines_path)
     checked = exports.check_lines(materialize(exports.verify_files(files, lines)), lines)
     return sinks.write_table(exports.broken_lines(checked), output_path)

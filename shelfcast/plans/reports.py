@@ -97,7 +97,7 @@ def estimate_reach(
 
     The reach over any other range of months can later be read off the sketches, without the lines.
     """
-    sinks.protect_input(spark, lines_path, sketch_path)
+    sinks.check_output(spark, sketch_path, lines_path)
     purchases = cleaning.demand_lines(read_invoice_lines(spark, lines_path), rules)
     return sketches.product_reach(sinks.write_table(sketches.monthly_reach_sketches(purchases), sketch_path))
 

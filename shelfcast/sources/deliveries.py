@@ -5,7 +5,8 @@
     ...
 
 The first line is the sender's manifest and the second the header. Senders should move a file into the
-folder only when it is complete. Files are read line by line, so Spark can split a large one over tasks.
+folder only when it is complete, and under a new path; it is the manifest's ``file_name`` that marks a resent
+file. Files are read line by line, so Spark can split a large one over tasks.
 """
 
 from pyspark.sql import DataFrame, Window

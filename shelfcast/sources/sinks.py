@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +18,7 @@ _WRITE_OPTIONS = {
 
 def save(frame: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write a Parquet, ORC or JSON table over an earlier one, but over nothing else."""
-    if not files.is_replaceable(frame.sparkSession, path):
-        raise FileExistsError(f"{path} holds something other than a Spark table and is left alone.")
+    check_output(frame.sparkSession, path)
     frame.write.mode("overwrite").options(**_WRITE_OPTIONS).save(path, file_format)
 
 
@@ -34,13 +32,16 @@ def write_reports(
     spark: SparkSession, folder: str, reports: Mapping[str, DataFrame], inputs: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """Write several tables at once, each to the subfolder of its name, but never over one of ``inputs``."""
-    for input_path, name in product(inputs, reports):
-        protect_input(spark, input_path, files.join(folder, name))
+    for name in reports:
+        check_output(spark, files.join(folder, name), *inputs)
     writes = (partial(write_table, frame, files.join(folder, name)) for name, frame in reports.items())
     return dict(zip(reports, run_together(spark, *writes), strict=True))
 
 
-def protect_input(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse an output path whose overwriting would take the job's input with it."""
-    if files.encloses(spark, output_path, input_path):
-        raise FileExistsError(f"Writing to {output_path} would overwrite the input {input_path}.")
+def check_output(spark: SparkSession, path: str, *inputs: str) -> None:
+    """Refuse to overwrite a job's input, or anything but an earlier Spark table. Jobs ask before they start."""
+    for input_path in inputs:
+        if files.encloses(spark, path, input_path):
+            raise FileExistsError(f"Writing to {path} would overwrite the input {input_path}.")
+    if not files.is_replaceable(spark, path):
+        raise FileExistsError(f"{path} holds something other than a Spark table and is left alone.")

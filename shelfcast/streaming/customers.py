@@ -62,7 +62,8 @@ def stream_customer_totals(
         with cached(distinct_lines(messages)) as distinct:
             count_in(batch, lines.unseen(distinct))
 
-    count_in(INITIAL_LOAD, distinct_lines(purchases(read_invoice_lines(spark, history_path))))
+    if customers.last_batch() is None:
+        count_in(INITIAL_LOAD, distinct_lines(purchases(read_invoice_lines(spark, history_path))))
     run_stream(purchases(read_feed(spark, feed_path, INVOICE_ARRIVALS, pace)), write, job_dir, pace)
     return customers.read().withColumn("monetary", to_cents("revenue")).drop("revenue")
 

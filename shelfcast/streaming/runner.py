@@ -11,6 +11,8 @@ from shelfcast.runtime import cached, is_local
 from shelfcast.schemas import Schema, ddl
 from shelfcast.sources import files
 
+# Spark would otherwise skip, without a word, a file that arrives with a timestamp over a week old.
+_FEED_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 # State without a watermark grows with the feed, so by default it is kept on disk and saved as changes only.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,7 +39,7 @@ def read_feed(
     spark: SparkSession, path: str, schema: Schema, pace: Pace, file_format: str = "parquet"
 ) -> DataFrame:
     """Read the files below a folder, or a single file, as a stream with a declared schema."""
-    reader = spark.readStream.format(file_format).schema(ddl(schema)).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format(file_format).schema(ddl(schema)).options(**_FEED_OPTIONS)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if files.is_file(spark, path):

@@ -68,10 +68,10 @@ def test_json_spells_out_undefined_figures(spark, tmp_path):
 
 def test_an_output_path_may_not_enclose_the_input(spark, tmp_path):
     source = str(tmp_path / "data" / "lines")
-    sinks.protect_input(spark, source, str(tmp_path / "data" / "line"))
+    sinks.check_output(spark, str(tmp_path / "data" / "line"), source)
     for target in (source, f"file:{tmp_path}/data/"):
         with pytest.raises(FileExistsError, match="would overwrite the input"):
-            sinks.protect_input(spark, source, target)
+            sinks.check_output(spark, target, source)
 
 
 def test_a_sink_replaces_nothing_but_a_spark_table(spark, tmp_path):

@@ -20,7 +20,16 @@ from shelfcast.streaming import customers, demand, forecasts, lines
 from shelfcast.streaming.exports import ExportTables, stream_exports
 from shelfcast.streaming.runner import Pace
 from tests.awkward_tables import PANEL_DAYS, PANEL_START, awkward_tables
-from tests.support import assert_matches_sql, assert_rows, data_files, frame, run_sql, stopped_at, write_parquet
+from tests.support import (
+    arrival,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    frame,
+    run_sql,
+    stopped_at,
+    write_parquet,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -87,6 +96,14 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(spark
     assert_rows(late_lines.agg(F.count("*"), F.sum("quantity")), days.agg(F.sum("late_lines"), F.sum("late_qty")))
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(spark, tmp_path):
+    feed = feed_of(tmp_path, "invoice_arrivals", [[arrival(1)] * 3])
+    demand.stream_top_products(spark, feed, str(tmp_path / "job"))
+    overdue = write_parquet(Path(feed, "overdue.parquet"), [arrival(1), arrival(2)], TABLES["invoice_arrivals"])
+    os.utime(overdue, (1_000_000_000,) * 2)
+    assert_rows(demand.stream_top_products(spark, feed, str(tmp_path / "job")), [(1, "20001", 4)])
+
+
 def test_customer_totals_continue_from_history(spark, awkward_dir, tmp_path):
     history, feed = table_path(awkward_dir, "invoice_lines"), shuffled_feed(tmp_path, "invoice_arrivals")
     job = partial(customers.stream_customer_totals, spark, history, feed, str(tmp_path / "job"), pace=FILE_BY_FILE)
