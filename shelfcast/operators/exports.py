@@ -75,26 +75,15 @@ def check_lines(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``verdicts`` is the stored result of ``verify_files``.
     """
-    header = F.split("header_line", ",")
-    places = F.array(*((F.array_position(header, title) - 1).cast("int") for title in EXPORT_HEADERS.values()))
-    layouts = accepted_files(verdicts).select("file_id", F.size(header).alias("width"), places.alias("places"))
-
-    line, fields = F.col("line_text"), F.col("fields")
-    split = _compute_once(lookup_join(lines, layouts, ["file_id"], "left"), fields=csv_fields.split_fields(line))
-    ordered = _compute_once(
-        split,
-        is_whole=csv_fields.covers_line(fields, line) & (F.size(fields) == F.col("width")),
-        texts=F.transform("places", lambda place: csv_fields.field_text(F.get(fields, place))),
-    )
     texts = {name: F.get("texts", index) for index, name in enumerate(EXPORT_HEADERS)}
-    typed = _compute_once(ordered, **texts | {name: parse(texts[name]) for name, parse in _PARSERS.items()})
-
+    values = texts | {name: parse(texts[name]) for name, parse in _PARSERS.items()}
     reason = F.coalesce(
         F.when(F.col("width").isNull(), "file"),
         F.when(~F.col("is_whole"), "shape"),
         *(F.when(texts[name].isNotNull() & F.col(name).isNull(), EXPORT_HEADERS[name]) for name in _PARSERS),
     )
-    return blank_nan_prices(typed.withColumn("reason", reason)).select(*EXPORT_LINES, *LINE_COLUMNS, "reason")
+    typed = _compute_once(_split_lines(accepted_files(verdicts), lines), **values).withColumn("reason", reason)
+    return blank_nan_prices(typed).select(*EXPORT_LINES, *LINE_COLUMNS, "reason")
 
 
 def loadable_lines(checked: DataFrame) -> DataFrame:
@@ -107,6 +96,21 @@ def broken_lines(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select(*BROKEN_LINES)
 
 
+def _split_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the ``texts`` of the eight line columns, the header's ``width``, and whether the line ``is_whole``."""
+    header = F.split("header_line", ",")
+    places = F.array(*((F.array_position(header, title) - 1).cast("int") for title in EXPORT_HEADERS.values()))
+    layouts = files.select("file_id", F.size(header).alias("width"), places.alias("places"))
+
+    line, fields = F.col("line_text"), F.col("fields")
+    split = _compute_once(lookup_join(lines, layouts, ["file_id"], "left"), fields=csv_fields.split_fields(line))
+    return _compute_once(
+        split,
+        is_whole=csv_fields.covers_line(fields, line) & (F.size(fields) == F.col("width")),
+        texts=F.transform("places", lambda place: csv_fields.field_text(F.get(fields, place))),
+    )
+
+
 def _compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a one-row generator, which keeps later filters from inlining them."""
     return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

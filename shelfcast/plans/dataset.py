@@ -82,7 +82,7 @@ def backfill_panel(
         for start in range(0, len(pending), months_per_write):
             _write_months(daily, catalogue, pending[start : start + months_per_write], panel_path)
 
-    stored = read_parquet(spark, panel_path, DEMAND_PANEL).select(*DEMAND_PANEL)
+    stored = read_parquet(spark, panel_path, DEMAND_PANEL)
     shape = panel_shape(stored).first()
     if not shape.is_complete or shape.panel_rows != catalogue.count() * span.days:
         raise IntegrityError(f"{panel_path} lacks one row per product and day; redo months from older input.")

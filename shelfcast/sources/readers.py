@@ -20,7 +20,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a Parquet file or folder with a declared schema."""
-    return spark.read.schema(ddl(schema)).parquet(path)
+    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -24,8 +24,9 @@ def stream_daily_demand(
     spark: SparkSession, feed_path: str, job_dir: str, *, pace: Pace = CATCH_UP, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """Keep clean demand per product and day in ``daily_demand``; a late line corrects its own day."""
+    lines = cleaning.dated(_demand_feed(spark, feed_path, pace, rules)).select(*LINE_COLUMNS)
     totals = (
-        drop_repeats(cleaning.dated(_demand_feed(spark, feed_path, pace, rules)).select(*LINE_COLUMNS), LINE_COLUMNS)
+        drop_repeats(lines, LINE_COLUMNS)
         .groupBy("stock_code", sale_day().alias("sale_date"))
         .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("line_count"))
     )
@@ -44,9 +45,10 @@ def stream_rolling_demand(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep each product's demand in the sliding window that ends on each day in ``rolling_demand``."""
+    sales = cleaning.dated(_demand_feed(spark, feed_path, pace, rules)).select(*_SALE_COLUMNS)
     window_ends = F.sequence(sale_day(), F.date_add(sale_day(), window_days - 1))
     totals = (
-        first_deliveries(cleaning.dated(_demand_feed(spark, feed_path, pace, rules)).select(*_SALE_COLUMNS))
+        first_deliveries(sales)
         .select("stock_code", "quantity", F.explode(window_ends).alias("end_date"))
         .groupBy("stock_code", "end_date")
         .agg(F.sum("quantity").alias("quantity"), (F.sum("quantity") / window_days).alias("mean_qty"))

@@ -65,7 +65,8 @@ def stream_exports(spark: SparkSession, drop_dir: str, job_dir: str, *, pace: Pa
         with cached(exports.check_lines(verdicts, lines)) as checked:
             tables.load(batch, verdicts, checked)
 
-    run_stream(deliveries.with_origin(read_feed(spark, drop_dir, deliveries.TEXT, pace, "text")), write, job_dir, pace)
+    feed = read_feed(spark, drop_dir, deliveries.TEXT, pace, "text", recursiveFileLookup="true")
+    run_stream(deliveries.with_origin(feed), write, job_dir, pace)
     return tables.ledger.read().drop("delivered_ts")
 
 

@@ -12,7 +12,7 @@ from shelfcast.schemas import Schema, ddl
 from shelfcast.sources import files
 
 # Spark would otherwise skip, without a word, a file that arrives with a timestamp over a week old.
-_FEED_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+_ANY_AGE = "36500d"
 # State without a watermark grows with the feed, so by default it is kept on disk and saved as changes only.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,17 +36,17 @@ CATCH_UP = Pace()
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: Schema, pace: Pace, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: Schema, pace: Pace, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read the files below a folder, or a single file, as a stream with a declared schema."""
-    reader = spark.readStream.format(file_format).schema(ddl(schema)).options(**_FEED_OPTIONS)
+    """Read a folder, which may be partitioned, or a single file as a stream with a declared schema."""
+    reader = spark.readStream.format(file_format).schema(ddl(schema)).options(maxFileAge=_ANY_AGE, **options)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a file is given as a pattern of one name.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return reader.load(path)
+    return reader.load(path).select(*schema)
 
 
 def run_stream(

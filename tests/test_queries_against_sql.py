@@ -1,19 +1,30 @@
 """Every query that has a SQL statement returns the same columns, types and rows as DuckDB does."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfcast.queries.catalog import all_queries, has_sql, sql_text
-from shelfcast.runtime import run_together
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql_on_ordinary_and_awkward_tables(spark, small_dir, awkward_dir, name):
-    def compare(data_dir):
-        assert_matches_sql(QUERIES[name](spark, data_dir), sql_text(name), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir):
+    """Starts the comparison of every selected test. One at a time, these tiny jobs leave most cores idle."""
+    data_dirs = {"ordinary": small_dir, "awkward": awkward_dir}
+
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, data_dirs[tables]), sql_text(name), data_dirs[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-    run_together(spark, partial(compare, small_dir), partial(compare, awkward_dir))
+
+@pytest.mark.parametrize("tables", ["ordinary", "awkward"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

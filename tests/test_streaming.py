@@ -21,11 +21,13 @@ from shelfcast.streaming.exports import ExportTables, stream_exports
 from shelfcast.streaming.runner import Pace
 from tests.awkward_tables import PANEL_DAYS, PANEL_START, awkward_tables
 from tests.support import (
+    FRIDAY,
     arrival,
     assert_matches_sql,
     assert_rows,
     data_files,
     frame,
+    panel_frame,
     run_sql,
     stopped_at,
     write_parquet,
@@ -116,6 +118,12 @@ def test_lag_features_take_days_in_any_order(spark, awkward_dir, tmp_path):
     assert_matches_sql(run_with_a_stop(job, "features/batch"), sql_text("stream_lag_features"), awkward_dir)
 
 
+def test_a_feed_may_keep_its_dates_in_folder_names(spark, tmp_path):
+    panel_frame(spark, {"a": [4, 5]}).write.partitionBy("sale_date").parquet(str(tmp_path / "feed"))
+    features = forecasts.stream_lag_features(spark, str(tmp_path / "feed"), str(tmp_path / "job"))
+    assert_rows(features.select("next_date", "lag_1", "lag_7"), [(FRIDAY + timedelta(2), 5.0, None)])
+
+
 def test_errors_follow_revisions_whichever_side_comes_first(spark, awkward_dir, tmp_path):
     actuals, log = shuffled_feed(tmp_path, "demand_panel"), shuffled_feed(tmp_path, "forecast_log", files=3)
     job = partial(forecasts.stream_forecast_errors, spark, actuals, log, str(tmp_path / "job"), pace=FILE_BY_FILE)
