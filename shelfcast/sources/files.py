@@ -1,8 +1,13 @@
 """Questions about folders, asked through Hadoop so that they work on any file system Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from shelfcast.runtime import new_work_dir
+
 # Spark leaves this file in a folder as the last step of a successful write.
 FINISHED_MARKER = "_SUCCESS"
 _SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
@@ -50,6 +55,18 @@ def encloses(spark: SparkSession, folder: str, path: str) -> bool:
     return _full_name(spark, path).startswith(_full_name(spark, folder))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared space for the length of a block. It is made here, and removed here."""
+    folder = new_work_dir(spark, label)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def _full_name(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     return join(file_system.makeQualified(location).toString(), "")
