@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Source = TypeVar("Source")
+Built = TypeVar("Built")
+
 
 def map_batches(frame: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
     """Turn each batch into new columns, which ``compute`` returns in the order of the schema."""
@@ -42,12 +46,39 @@ def map_partitions(
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
-            typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
-            yield pa.record_batch(typed, schema=fields)
+            yield _as_batch(columns, fields)
 
     return frame.mapInArrow(convert, schema)
 
 
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Sequence], schema: str
+) -> DataFrame:
+    """Turn each group into columns in the order of the schema. The caller must bound the size of the groups."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def convert(group: pa.Table) -> pa.Table:
+        return pa.table(_as_batch(compute(group), fields))
+
+    return frame.groupBy(*keys).applyInArrow(convert, schema)
+
+
+def map_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table, pa.Table], Sequence],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_groups``, for the groups that have rows in both DataFrames."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def convert(one: pa.Table, other: pa.Table) -> pa.Table:
+        return pa.table(_as_batch(compute(one, other), fields)) if len(one) and len(other) else fields.empty_table()
+
+    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys)).applyInArrow(convert, schema)
+
+
 def map_column(spark: SparkSession, column: Column, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column computed from another, batch by batch. The rest of the row stays in the JVM."""
     _limit_batches(spark)
@@ -58,6 +89,18 @@ def map_column(spark: SparkSession, column: Column, compute: Callable[[pa.Array]
     return F.arrow_udf(convert, kind)(column)
 
 
+def per_worker(spark: SparkSession, source: Source, build: Callable[[Source], Built]) -> Callable[[], Built]:
+    """Broadcast a model's data. The function returned builds the model once in each worker that asks for it."""
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["source"])
+        return shared.value["built"]
+
+    return built
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -91,6 +134,11 @@ def cut_buffer(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def _as_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
+    typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
+    return pa.record_batch(typed, schema=fields)
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Spark reads the limit when a job runs, so it has to stay set. A session's own choice is respected."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

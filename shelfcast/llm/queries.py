@@ -3,22 +3,95 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.decontamination import flag_contaminated
+from shelfcast.llm.embedding_dedup import embedding_components
 from shelfcast.llm.line_dedup import dedup_lines
+from shelfcast.llm.sentence_pieces import decode_pieces, encode_pieces
+from shelfcast.llm.sharding import read_shards, write_shards
 from shelfcast.llm.simhash import simhash_components
 from shelfcast.llm.substring_dedup import remove_repeated_passages
+from shelfcast.llm.token_store import read_tokens, write_tokens
+from shelfcast.llm.toxicity import is_held_out, score_toxicity, train_toxicity
+from shelfcast.operators.joins import lookup_join
+from shelfcast.runtime import new_work_dir
 from shelfcast.sources.readers import table_path
 
+# What ``repeated_passages`` computes, for DuckDB.
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words, row_number() OVER () AS row_no
+    FROM documents
+), places AS (
+    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM texts
+), windows AS (
+    SELECT *, md5(string_agg(word, ' ') OVER (PARTITION BY row_no ORDER BY place
+                                              ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)) AS content
+    FROM places
+), repeats AS (
+    SELECT *, place + 49 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY content) AS is_repeat FROM windows
+), marked AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING) AS is_removed FROM repeats
+)
+SELECT texts.doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM texts LEFT JOIN marked USING (row_no)
+GROUP BY row_no, texts.doc_id
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from. The held-out fifth is left for measuring it."""
+    return read_corpus_table(spark, data_dir, "labels").filter(~is_held_out(F.col("doc_id")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the toxicity classifier and score every document, marking those whose labels it has not seen."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, train_toxicity(documents, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds half or more of a benchmark item, in any order."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return flag_contaminated(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds, and digest the words that are left."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "spans")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the token ids of all documents as directly addressable codes, and digest what the files hold."""
+    path = new_work_dir(spark, "tokens")
+    write_tokens(read_corpus_table(spark, data_dir, "documents"), path)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shards of bounded size, and list where each one is found."""
+    path = new_work_dir(spark, "shards")
+    write_shards(read_corpus_table(spark, data_dir, "documents"), path)
+    sharded, manifest = read_shards(spark, path)
+    places = sharded.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
+    shards = manifest.withColumnsRenamed({"n_docs": "shard_docs", "n_bytes": "shard_bytes"})
+    return lookup_join(places, shards, ["shard"]).select(*places.columns, "depth", "shard_docs", "shard_bytes")
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with SentencePiece, decode it again and say whether the same text came back."""
+    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"))
+    is_same = F.xxhash64(decode_pieces(spark, F.col("ids"))) == F.col("text_hash")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", is_same.alias("round_trip"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +102,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and its group of documents linked by at most two differing bits."""
     return simhash_components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links, and its group of vectors with the same label linked by a cosine of 0.93 or more."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
