@@ -40,15 +40,26 @@ def spark_settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]]
         spark.conf.set(name, value)
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """The smallest tables with enough products to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return tables_at("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")
