@@ -8,19 +8,25 @@ meet there, and the rest are compared word by word.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import DOC_KEY, Store, bit, cell_array, keyed, scratch_tables, sieve, store_result
+from shelfcast.llm.tables import DOC_KEY, Store, bit, cell_array, keyed, scratch_tables, sieved_join, store_result
 
 JACCARD_THRESHOLD = 0.8
 # Words are counted in 2**21 hashed counters, of which every task gets one byte each.
 COUNTER_BITS = 21
 _PLACE = [*DOC_KEY, "line_no"]
-_OTHER_SPACE = r"[\t\x0B\f\r]"
+_OTHER_SPACE = "\t\v\f\r"
+# The words of a long line would fill a bitmap of 64 bits, so it also gets one of 256.
+_LONG_LINE_WORDS = 80
+_WIDE_BITMAP = ["quarter_1", "quarter_2", "quarter_3"]
+_OUTLINE = ["size", "bitmap", *_WIDE_BITMAP]
 # Long lines often share one rare word by chance, so they must share one more for every so many words.
-_WORDS_PER_EXTRA_MATCH, _MAX_EXTRA_MATCHES = 48, 4
+_WORDS_PER_EXTRA_MATCH, _MAX_EXTRA_MATCHES = 96, 6
 
 
 def dedup_lines(
@@ -71,13 +77,20 @@ class _Jaccard:
         """The postings ``a`` and ``b`` of one word may be among the first matches of two similar lines."""
         size_a, size_b = F.col("a.size"), F.col("b.size")
         sizes, smaller = size_a + size_b, F.least(size_a, size_b)
-        # Each differing bit of the bitmaps stands for a word that only one of the lines has.
-        differing = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
-        bitmap_filter = differing * (self.shared + self.total) <= sizes * (self.total - self.shared)
+        narrow, *quarters = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("bitmap", *_WIDE_BITMAP))
+        # The narrow bitmap is the wide one folded, so the fourth quarter need not be shuffled.
+        quarters.append(reduce(lambda one, other: one.bitwiseXOR(other), quarters, narrow))
+
+        def bitmap_filter(*differences: Column) -> Column:
+            """Each differing bit stands for a word that only one of the lines has."""
+            differing = sum(map(F.bit_count, differences)).cast("long")
+            return differing * (self.shared + self.total) <= sizes * (self.total - self.shared)
+
+        bitmap_filters = bitmap_filter(narrow) & ((smaller < _LONG_LINE_WORDS) | bitmap_filter(*quarters))
         length_filter = self.is_reached(smaller, sizes)
         words_left = F.least(size_a - F.col("a.position"), size_b - F.col("b.position"))
         positional_filter = self.is_reached(words_left + self.extra_matches(smaller), sizes)
-        return (F.col("a.token") == F.col("b.token")) & bitmap_filter & length_filter & positional_filter
+        return (F.col("a.token") == F.col("b.token")) & bitmap_filters & length_filter & positional_filter
 
     @staticmethod
     def extra_matches(size: Column) -> Column:
@@ -91,7 +104,8 @@ def _lines(rows: DataFrame) -> DataFrame:
 
 def _pieces(line: str) -> Column:
     """The words of a line and some empty strings. Splitting at one plain character needs no regex engine."""
-    return F.split(F.regexp_replace(line, _OTHER_SPACE, " "), " ")
+    has_other_space = reduce(or_, (F.col(line).contains(space) for space in _OTHER_SPACE))
+    return F.split(F.when(has_other_space, F.regexp_replace(line, f"[{_OTHER_SPACE}]", " ")).otherwise(F.col(line)), " ")
 
 
 def _frequency_levels(rows: DataFrame, counter_bits: int) -> Column:
@@ -119,29 +133,42 @@ def _signatures(rows: DataFrame, similarity: _Jaccard, counter_bits: int) -> Dat
     codes = F.array_remove(F.transform(_pieces("content"), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
     tokens = F.sort_array(F.transform(F.array_distinct(codes), rank))
     size = F.size("tokens").cast("long")
-    prefix = F.slice("tokens", 1, similarity.prefix_length(size))
-    bitmap = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit(token)))
+    rarest = F.slice("tokens", 1, similarity.prefix_length(size))
+    wide = (F.when(size >= _LONG_LINE_WORDS, _bitmap(quarter)).alias(name) for quarter, name in enumerate(_WIDE_BITMAP))
     return (
         _lines(rows)
+        # A lambda may not hold a subquery. This column is used once, so Spark inlines it and copies it nowhere.
         .withColumn("levels", _frequency_levels(rows, counter_bits))
         .select(*_PLACE, tokens.alias("tokens"))
         .select(
             *_PLACE,
             size.alias("size"),
             F.xxhash64("tokens").alias("digest"),
-            bitmap.alias("bitmap"),
-            prefix.alias("prefix"),
+            _bitmap().alias("bitmap"),
+            *wide,
+            # Shorter hashes make a smaller shuffle. A collision only brings more lines together.
+            F.transform(rarest, lambda token: token.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
         )
     )
 
 
+def _bitmap(quarter: int | None = None) -> Column:
+    """64 bits, of which each token flips one: every token, or only those that hash to a quarter."""
+
+    def flip(bits: Column, token: Column) -> Column:
+        flipped = bits.bitwiseXOR(bit(token))
+        return flipped if quarter is None else F.when(token.bitwiseAND(3 << 6) == quarter << 6, flipped).otherwise(bits)
+
+    return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+
+
 def _first_of_each_set(lines: DataFrame) -> DataFrame:
     """The first line with each set of words, numbered in ``line``. Copies are merged before the shuffle."""
     return (
         lines.filter("size > 0")
-        .groupBy("digest", "bitmap", "size")
+        .groupBy("digest", *_OUTLINE)
         .agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("prefix").alias("prefix"))
-        .select(F.monotonically_increasing_id().alias("line"), "place.*", "size", "bitmap", "prefix")
+        .select(F.monotonically_increasing_id().alias("line"), "place.*", *_OUTLINE, "prefix")
     )
 
 
@@ -152,23 +179,23 @@ def _near_repeats(rows: DataFrame, firsts: DataFrame, similarity: _Jaccard, stor
     the postings that have any possible partner. Each is tried against the earliest posting of its word, which
     settles most of a family. Only the lines that are still open then meet all their possible partners.
     """
-    postings = firsts.select("line", "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
+    postings = firsts.select("line", *_OUTLINE, F.posexplode("prefix").alias("position", "token"))
     has_partner = similarity.is_possible() & (F.col("a.line") != F.col("b.line"))
     partnered = postings.alias("a").join(postings.alias("b").hint("merge"), has_partner, "left_semi")
     suspects = store(partnered.join(firsts.select("line", *_PLACE), "line"))
 
     places = store(suspects.select("line", *_PLACE).distinct())
-    contents = _lines(rows).filter(sieve(places, _PLACE)).join(places, _PLACE)
-    words = store(contents.select("line", F.array_distinct(F.array_remove(_pieces("content"), "")).alias("words")))
+    contents = sieved_join(_lines(rows).dropDuplicates(_PLACE), places, _PLACE)
+    contents = store(contents.select("line", "content"))
 
-    posting = F.struct(*_PLACE, "line", "size", "bitmap", "position")
+    posting = F.struct(*_PLACE, "line", *_OUTLINE, "position")
     earliest = suspects.groupBy("token").agg(F.min(posting).alias("posting")).select("token", "posting.*")
-    settled = store(_with_earlier_match(suspects, earliest, words, similarity))
+    settled = store(_with_earlier_match(suspects, earliest, contents, similarity))
     still_open = suspects.join(settled, "line", "left_anti")
-    return settled.union(_with_earlier_match(still_open, suspects, words, similarity))
+    return settled.union(_with_earlier_match(still_open, suspects, contents, similarity))
 
 
-def _with_earlier_match(probes: DataFrame, partners: DataFrame, words: DataFrame, similarity: _Jaccard) -> DataFrame:
+def _with_earlier_match(probes: DataFrame, partners: DataFrame, contents: DataFrame, similarity: _Jaccard) -> DataFrame:
     """The lines of ``probes`` that an earlier line of ``partners`` resembles, checked on the words themselves."""
     place_a, place_b = (F.struct(*(f"{side}.{name}" for name in _PLACE)) for side in "ab")
     extra = similarity.extra_matches(F.least("a.size", "b.size"))
@@ -179,13 +206,17 @@ def _with_earlier_match(probes: DataFrame, partners: DataFrame, words: DataFrame
         .count()
         .filter(F.col("count") > F.col("extra"))
     )
+    words, earlier_words = (F.array_distinct(F.array_remove(_pieces(name), "")) for name in ("content", "original"))
     overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
+    sizes = F.size("words").cast("long") + F.size("earlier_words")
     return (
-        candidates.join(words.toDF("earlier", "earlier_words"), "earlier")
-        .join(words, "line")
-        .filter(similarity.is_reached(overlap, F.size("words").cast("long") + F.size("earlier_words")))
+        candidates.join(contents.toDF("earlier", "original"), "earlier")
+        .join(contents, "line")
+        .select("line", words.alias("words"), earlier_words.alias("earlier_words"))
+        .groupBy("line")
+        .agg(F.bool_or(similarity.is_reached(overlap, sizes)).alias("is_repeat"))
+        .filter("is_repeat")
         .select("line")
-        .distinct()
     )
 
 
