@@ -12,8 +12,7 @@ from shelfcast.functions.calendar import calendar_features
 from shelfcast.functions.history import LOOKBACK_DAYS, next_day_features
 from shelfcast.models.boosted import BoostedModel
 from shelfcast.models.inputs import attach_encoding, encoded_columns
-from shelfcast.operators.features import recent_days
-from shelfcast.operators.spans import date_span
+from shelfcast.operators.spans import Span, date_span
 from shelfcast.runtime import materialize
 
 HORIZON_DAYS = 56
@@ -27,24 +26,19 @@ def weekly_mean_forecast(
 ) -> DataFrame:
     """Forecast each day as the mean of the values those many days before it. A day without a row is 0."""
     known = date_span(panel).tail(max(lags))
-    by_day = F.map_from_entries(F.collect_list(F.struct("sale_date", "quantity")))
-    actuals = F.transform(
-        F.sequence(F.lit(known.first), F.lit(known.last)), lambda day: F.coalesce(F.col("by_day")[day], F.lit(0.0))
-    )
 
     def extend(values: Column, _day: Column) -> Column:
         return F.array_append(values, sum(F.element_at(values, -lag) for lag in lags) / len(lags))
 
-    forecasts = F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), actuals, extend), -horizon, horizon)
-    history = panel.filter(known.covers()).groupBy("stock_code").agg(by_day.alias("by_day"))
-    return _one_row_per_day(history, forecasts, F.lit(known.last), "pred_qty")
+    forecasts = F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), "values", extend), -horizon, horizon)
+    return _one_row_per_day(_quantities_in(panel, known), forecasts, F.lit(known.last), "pred_qty")
 
 
 def boosted_horizon_forecast(panel: DataFrame, model: BoostedModel, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast each day with the global model, taking lags past the panel's end from its own forecasts."""
     known = date_span(panel).tail(LOOKBACK_DAYS)
-    history = recent_days(panel.filter(known.covers())).select(
-        "stock_code", F.lit(known.last).alias("sale_date"), F.col("recent.quantity").alias("values")
+    history = _quantities_in(panel, known).select(
+        "stock_code", F.lit(known.last).alias("sale_date"), F.reverse("values").alias("values")
     )
     state = attach_encoding(history, model.encoding)
     kept = state.columns
@@ -61,6 +55,14 @@ def boosted_horizon_forecast(panel: DataFrame, model: BoostedModel, horizon: int
     return _one_row_per_day(state, F.reverse(F.slice("values", 1, horizon)), F.lit(known.last), "pred_model")
 
 
+def _quantities_in(panel: DataFrame, span: Span) -> DataFrame:
+    """Every product of the panel with its ``values`` on the days of the span, oldest first, 0 without a row."""
+    by_day = F.map_from_entries(F.collect_list(F.when(span.covers(), F.struct("sale_date", "quantity"))))
+    days = F.sequence(F.lit(span.first), F.lit(span.last))
+    values = F.transform(days, lambda day: F.coalesce(F.col("by_day")[day], F.lit(0.0)))
+    return panel.groupBy("stock_code").agg(by_day.alias("by_day")).select("stock_code", values.alias("values"))
+
+
 def _one_row_per_day(products: DataFrame, forecasts: Column, origin: Column, name: str) -> DataFrame:
     horizon = F.col("index") + 1
     return products.select("stock_code", F.posexplode(forecasts).alias("index", name)).select(

@@ -33,13 +33,17 @@ def scored_holdout(panel: DataFrame, forecasts: DataFrame, holdout: Span, season
     ``forecasts`` has one ``pred_model`` per product and day. Rows that lack a forecast are left out, and so
     are products without a positive scale, so that every figure is taken over the same rows.
     """
-    scorable = (
-        seasonal_naive(panel, season)
-        .withColumn("scale", training_error(holdout).over(Window.partitionBy("stock_code")))
+    scorable = scorable_rows(seasonal_naive(panel, season), holdout)
+    return scorable.join(forecasts.select(*PANEL_KEY, "pred_model"), list(PANEL_KEY)).select(*SCORED_HOLDOUT)
+
+
+def scorable_rows(panel: DataFrame, holdout: Span) -> DataFrame:
+    """From a panel with ``pred_baseline``, the holdout rows that can be scored, with ``y_true`` and ``scale``."""
+    return (
+        panel.withColumn("scale", training_error(holdout).over(Window.partitionBy("stock_code")))
         .filter(holdout.covers() & F.col("pred_baseline").isNotNull() & (F.col("scale") > 0))
         .withColumnRenamed("quantity", "y_true")
     )
-    return scorable.join(forecasts.select(*PANEL_KEY, "pred_model"), list(PANEL_KEY)).select(*SCORED_HOLDOUT)
 
 
 def forecast_errors(prefix: str = "", where: Column | None = None) -> list[Column]:

@@ -20,6 +20,14 @@ def holdout_span(panel: DataFrame, days: int = HOLDOUT_DAYS) -> Span:
     return date_span(panel).tail(days)
 
 
+def training_span(days: Span, holdout: Span) -> Span:
+    """The days of a panel before its holdout; a ``SplitError`` if either side has none."""
+    training = Span(days.first, holdout.preceding(1).last)
+    if not training.days or not holdout.overlap(days).days:
+        raise SplitError(f"The split has {training.days} training and {holdout.overlap(days).days} test days.")
+    return training
+
+
 def time_split(panel: DataFrame, holdout: Span) -> tuple[DataFrame, DataFrame]:
     """The training rows and the holdout rows, after ``require_time_order`` has passed them."""
     train, test = panel.filter(holdout.follows()), panel.filter(holdout.covers())

@@ -75,6 +75,12 @@ def date_span(frame: DataFrame, first: str = "sale_date", last: str = "sale_date
     return NO_DAYS if bounds[0] is None else Span(*bounds)
 
 
+def span_and_rows(panel: DataFrame) -> tuple[Span, int]:
+    """The ``date_span`` of a panel and its number of rows, from one pass."""
+    first, last, rows = panel.agg(F.min("sale_date"), F.max("sale_date"), F.count("*")).first()
+    return NO_DAYS if first is None else Span(first, last), rows
+
+
 def fill_days(per_day: DataFrame) -> DataFrame:
     """Give a table with one row per ``sale_date`` a row of zeros for every day missing inside its span."""
     per_day = materialize(per_day)

@@ -1,18 +1,19 @@
 """Training, forecasting and evaluation runs on a stored panel."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.history import SEASON
 from shelfcast.models.boosted import DEFAULT_BOOSTING, BoostedModel, BoostingParams
 from shelfcast.models.horizon import HORIZON_DAYS, boosted_horizon_forecast
-from shelfcast.models.inputs import TrainingSet
+from shelfcast.models.inputs import TrainingSet, product_encoding, training_features
 from shelfcast.operators import evaluation
-from shelfcast.operators.features import features_for
 from shelfcast.operators.forecast_log import current_forecasts, usable_entries
-from shelfcast.operators.holdout import HOLDOUT_DAYS, describe_split, holdout_span, time_split
+from shelfcast.operators.holdout import HOLDOUT_DAYS, describe_split, holdout_span, time_split, training_span
 from shelfcast.operators.panel import TOP_PRODUCTS
-from shelfcast.operators.spans import Span
+from shelfcast.operators.spans import Span, span_and_rows
 from shelfcast.plans.dataset import build_panel
-from shelfcast.runtime import run_together
+from shelfcast.runtime import cached, run_together
 from shelfcast.schemas import FORECAST_LOG
 from shelfcast.sources import files, sinks
 from shelfcast.sources.readers import read_panel, read_parquet
@@ -39,13 +40,18 @@ def evaluate_model(
 ) -> DataFrame:
     """Train the global model before the holdout and score it there against the seasonal-naive baseline.
 
-    Writes the tables of ``write_evaluation`` and returns the summary.
+    Writes the tables of ``write_evaluation`` and returns the summary. One feature table, and so one shuffle of
+    the panel, serves training, forecasts, baseline and scale.
     """
     panel = read_panel(spark, panel_path)
-    holdout = holdout_span(panel, test_days)
-    train, _ = time_split(panel, holdout)
-    forecasts = BoostedModel.fit(TrainingSet.from_panel(train), params).predict(features_for(panel, holdout))
-    return write_evaluation(evaluation.scored_holdout(panel, forecasts, holdout), holdout, report_dir)
+    days, rows = span_and_rows(panel)
+    holdout = days.tail(test_days)
+    training_days = training_span(days, holdout)
+    with cached(training_features(panel, rows)) as features:
+        train = features.filter(training_days.covers())
+        model = BoostedModel.fit(TrainingSet.from_features(train, product_encoding(train), training_days), params)
+        scorable = evaluation.scorable_rows(features.withColumn("pred_baseline", F.col(f"lag_{SEASON}")), holdout)
+        return write_evaluation(model.predict(scorable).select(*evaluation.SCORED_HOLDOUT), holdout, report_dir)
 
 
 def evaluate_log(

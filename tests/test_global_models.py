@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import SplitError
 from shelfcast.models import boosted, probabilistic
-from shelfcast.models.horizon import boosted_horizon_forecast
+from shelfcast.models.horizon import boosted_horizon_forecast, weekly_mean_forecast
 from shelfcast.models.inputs import MODEL_INPUTS, TrainingSet
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.holdout import holdout_span
-from shelfcast.plans.forecasting import forecast_ahead
 from shelfcast.queries import features, models
 from shelfcast.queries.catalog import sql_text
 from shelfcast.queries.inputs import stored_panel
@@ -121,16 +120,37 @@ def test_forecasts_are_fed_back_exactly_as_if_they_had_been_sold(spark):
     assert_rows(boosted_horizon_forecast(panel, model, 9), expected)
 
 
-def test_two_weeks_ahead_the_model_beats_repeating_the_last_week(spark, medium_dir, tmp_path):
+def test_on_eight_hidden_weeks_the_model_beats_repeating_the_last_week(spark, medium_dir, tmp_path):
     panel = stored_panel(spark, medium_dir)
-    hidden = holdout_span(panel, 14)
-    panel.filter(hidden.follows()).write.parquet(table_path(str(tmp_path), "demand_panel"))
-    forecasts = forecast_ahead(spark, table_path(str(tmp_path), "demand_panel"), str(tmp_path / "out"), horizon=14)
+    panel.filter(holdout_span(panel).follows()).write.parquet(table_path(str(tmp_path), "demand_panel"))
+    forecasts = models.boosted_future_forecast(spark, str(tmp_path))
 
     actual = panel.toPandas().pivot(index="stock_code", columns="sale_date", values="quantity").to_numpy()
     model = forecasts.toPandas().pivot(index="stock_code", columns="horizon", values="pred_model").to_numpy()
-    last_week = np.tile(actual[:, -21:-14], 2)
-    assert abs(actual[:, -14:] - model).mean() < 0.9 * abs(actual[:, -14:] - last_week).mean()
+    hidden, last_week = actual[:, -56:], np.tile(actual[:, -63:-56], 8)
+    for days in (14, 56):
+        assert abs(hidden - model)[:, :days].mean() < 0.9 * abs(hidden - last_week)[:, :days].mean()
+
+
+def test_a_regular_bulk_order_is_forecast_in_full_and_saturdays_stay_empty(spark):
+    chance, days = np.random.default_rng(3), np.arange(420)
+    series = {f"steady {level}": chance.poisson(level, len(days)) * (days % 7 != 1) for level in (5, 10, 20, 40)}
+    panel = panel_frame(spark, {**series, "bulk": 200 * (days % 14 == 4)})
+    table = boosted.forecast_window(panel, holdout_span(panel)).toPandas()
+    assert table.pred_model[(table.stock_code == "bulk") & (table.y_true == 200)].min() > 170
+    assert table.pred_model[on_saturdays(table)].max() < 0.5
+
+
+def test_boosting_runs_until_it_converges_whatever_the_rate(spark, small_dir):
+    training = TrainingSet.from_panel(stored_panel(spark, small_dir))
+    settings = (boosted.BoostingParams(learning_rate=rate) for rate in (0.3, 0.05))
+    fast, slow = (boosted.BoostedModel.fit(training, params) for params in settings)
+    assert 1 < fast.trees.getNumTrees < slow.trees.getNumTrees < 400
+
+
+def test_a_product_whose_rows_end_early_is_forecast_as_zero(spark):
+    forecasts = weekly_mean_forecast(panel_frame(spark, {"current": [3] * 40, "ended": [9] * 5}))
+    assert_rows(forecasts.groupBy("stock_code", "pred_qty").count(), [("current", 3.0, 56), ("ended", 0.0, 56)])
 
 
 def test_a_panel_without_any_sale_forecasts_none(spark):

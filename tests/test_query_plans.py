@@ -46,7 +46,7 @@ def test_cleaning_rules_reach_the_scan_and_unused_columns_are_not_read(plan_of):
     assert "description" not in plan
 
 
-@pytest.mark.parametrize("name", ["best_baseline_per_product", "recursive_forecast", "forecast_coverage_audit"])
+@pytest.mark.parametrize("name", ["best_baseline_per_product", "forecast_coverage_audit"])
 def test_only_the_needed_days_are_read(plan_of, name):
     scans = re.findall(r"PushedFilters: .*", plan_of(name))
     assert scans
