@@ -1,8 +1,9 @@
 """A daily seasonal index that launches and retirements of products do not distort."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.spans import fill_days
 from shelfcast.runtime import materialize
 
 _LIFETIME = ("first_day", "last_day")
@@ -14,6 +15,7 @@ def launch_adjusted_index(panel: DataFrame, iterations: int = 10) -> DataFrame:
     Levels and factors are updated in turn (iterative proportional fitting). On a complete panel, products
     with the same lifetime see the same factors and can be summed into one cohort. The panel is thus read
     only to get the totals, and the iterations work on a table that the calendar bounds, not the catalogue.
+    A cohort enters each update only with its first and last day; running sums over the calendar do the rest.
     """
     sales = panel.filter(F.col("quantity") > 0)
     lifetimes = sales.groupBy("stock_code").agg(
@@ -27,34 +29,46 @@ def launch_adjusted_index(panel: DataFrame, iterations: int = 10) -> DataFrame:
     for _ in range(iterations - 1):
         levels = _cohort_levels(cohorts, _day_factors(levels, day_totals))
 
-    live = _live_days(cohorts).groupBy("sale_date").agg(F.sum("products").alias("live_products"))
-    mean_factor = F.avg("factor").over(Window.partitionBy())  # One row per day.
+    mean_factor = F.avg("factor").over(Window.partitionBy())
     return (
-        live.join(_day_factors(levels, day_totals), "sale_date", "left")
+        _sum_over_live(cohorts, "products", fill_days(day_totals))
+        .filter(F.col("live") > 0)
+        .join(_day_factors(levels, day_totals), "sale_date", "left")
         .fillna(0.0)
-        .select("sale_date", "live_products", "total_qty", (F.col("factor") / mean_factor).alias("seasonal_index"))
+        .withColumns({"live_products": F.col("live"), "seasonal_index": F.col("factor") / mean_factor})
+        .select("sale_date", "live_products", "total_qty", "seasonal_index")
     )
 
 
-def _live_days(cohorts: DataFrame) -> DataFrame:
-    return cohorts.withColumn("sale_date", F.explode(F.sequence(*_LIFETIME)))
-
-
-def _day_factors(levels: DataFrame, day_totals: DataFrame) -> DataFrame:
-    # Both broadcasts of this module have one row per day.
+def _sum_over_live(cohorts: DataFrame, amount: str, days: DataFrame) -> DataFrame:
+    """Add to each day the sum over its ``live`` cohorts: an amount comes on the first day and goes after the last."""
+    changes = cohorts.select(F.stack(F.lit(2), "first_day", amount, F.date_add("last_day", 1), -F.col(amount)))
     return (
-        _live_days(levels)
+        changes.toDF("sale_date", "change")
+        .unionByName(days, allowMissingColumns=True)
         .groupBy("sale_date")
-        .agg(F.sum("level").alias("expected"))
-        .join(F.broadcast(day_totals), "sale_date")
-        .select("sale_date", "total_qty", (F.col("total_qty") / F.col("expected")).alias("factor"))
+        .agg(F.max("total_qty").alias("total_qty"), _running_sum(F.sum("change")).alias("live"))
+        .dropna(subset="total_qty")
     )
 
 
+def _day_factors(levels: DataFrame, day_totals: DataFrame) -> DataFrame:
+    days = _sum_over_live(levels, "level", day_totals)
+    return days.select("sale_date", (F.col("total_qty") / F.col("live")).alias("factor"))
+
+
 def _cohort_levels(cohorts: DataFrame, factors: DataFrame) -> DataFrame:
+    """The factors of a lifetime add up to the running sum through its last day less that before its first."""
+    sums = F.broadcast(factors.withColumn("through", _running_sum(F.col("factor"))))
+    is_last, through = F.col("end") == 1, F.col("through")
     return (
-        _live_days(cohorts)
-        .join(F.broadcast(factors), "sale_date")
+        cohorts.select("*", F.posexplode(F.array(*_LIFETIME)).alias("end", "sale_date"))
+        .join(sums, "sale_date")
         .groupBy(*_LIFETIME)
-        .agg((F.first("qty") / F.sum("factor")).alias("level"))
+        .agg((F.first("qty") / F.sum(F.when(is_last, through).otherwise(F.col("factor") - through))).alias("level"))
     )
+
+
+def _running_sum(value: Column) -> Column:
+    """The windows and the broadcast of this module hold one row per day."""
+    return F.sum(value).over(Window.orderBy("sale_date"))
