@@ -117,6 +117,6 @@ def _seeded_pairs(rows: DataFrame, items: DataFrame, min_match: int, threshold:
     by_spread = F.row_number().over(Window.partitionBy("item_no").orderBy(F.desc("count"), "seed"))
     ranked = item_seeds.join(hits.groupBy("seed").count(), "seed").withColumn("rank", by_spread)
     trusted = F.floor(F.col("needed") / 2)
-    telling = ranked.filter(F.col("rank") > trusted).select("item_no", "seed", (F.col("needed") - trusted).alias("rest"))
+    telling = ranked.filter(F.col("rank") > trusted).withColumn("rest", F.col("needed") - trusted).drop("count")
     shared = hits.join(telling, "seed").groupBy(*DOC_KEY, "item_no", "rest").count()
     return shared.filter("count >= rest").select(*DOC_KEY, "item_no")

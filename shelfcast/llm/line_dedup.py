@@ -105,7 +105,8 @@ def _lines(rows: DataFrame) -> DataFrame:
 def _pieces(line: str) -> Column:
     """The words of a line and some empty strings. Splitting at one plain character needs no regex engine."""
     has_other_space = reduce(or_, (F.col(line).contains(space) for space in _OTHER_SPACE))
-    return F.split(F.when(has_other_space, F.regexp_replace(line, f"[{_OTHER_SPACE}]", " ")).otherwise(F.col(line)), " ")
+    spaced = F.when(has_other_space, F.regexp_replace(line, f"[{_OTHER_SPACE}]", " ")).otherwise(F.col(line))
+    return F.split(spaced, " ")
 
 
 def _frequency_levels(rows: DataFrame, counter_bits: int) -> Column:

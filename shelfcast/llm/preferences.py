@@ -65,7 +65,8 @@ def format_preferences(
     """
     spark = turns.sparkSession
     with scratch_tables(spark, "preferences") as store:
-        pairs = store(pairs.select(F.monotonically_increasing_id().alias("pair"), "pair_id", "chosen_id", "rejected_id"))
+        pairs = pairs.select("pair_id", "chosen_id", "rejected_id")
+        pairs = store(pairs.withColumn("pair", F.monotonically_increasing_id()))
         aligned = store(_side_by_side(store(_numbered(turns, store)), pairs))
         parts = store_result(_cut_at_divergence(aligned, pairs, turns_per_row, store), "preference-pairs")
 

@@ -70,7 +70,8 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark, library):
 
 
 def test_the_standard_table_makes_the_round_trip(spark, library, medium_dir):
-    encoded = [(doc_id, library.encode(text)) for doc_id, text in stored_rows(medium_dir, "documents", "doc_id", "text")]
+    rows = stored_rows(medium_dir, "documents", "doc_id", "text")
+    encoded = [(doc_id, library.encode(text)) for doc_id, text in rows]
     assert bag(sentence_piece_ids(spark, medium_dir)) == bag((doc_id, len(ids), ids, True) for doc_id, ids in encoded)
 
 
