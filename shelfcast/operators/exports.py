@@ -73,7 +73,7 @@ def require_all_accepted(verdicts: DataFrame) -> None:
 def check_lines(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
     """Add to every line its typed values and the ``reason`` why it cannot be loaded, null if it can.
 
-    ``verdicts`` is the stored result of ``verify_files``.
+    ``verdicts`` is the stored result of ``verify_files``. Only the lines that cannot be loaded keep their text.
     """
     texts = {name: F.get("texts", index) for index, name in enumerate(EXPORT_HEADERS)}
     values = texts | {name: parse(texts[name]) for name, parse in _PARSERS.items()}
@@ -83,6 +83,7 @@ def check_lines(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
         *(F.when(texts[name].isNotNull() & F.col(name).isNull(), EXPORT_HEADERS[name]) for name in _PARSERS),
     )
     typed = _compute_once(_split_lines(accepted_files(verdicts), lines), **values).withColumn("reason", reason)
+    typed = typed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
     return blank_nan_prices(typed).select(*EXPORT_LINES, *LINE_COLUMNS, "reason")
 
 
@@ -103,7 +104,8 @@ def _split_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     layouts = files.select("file_id", F.size(header).alias("width"), places.alias("places"))
 
     line, fields = F.col("line_text"), F.col("fields")
-    split = _compute_once(lookup_join(lines, layouts, ["file_id"], "left"), fields=csv_fields.split_fields(line))
+    if_accepted = F.when(F.col("width").isNotNull(), csv_fields.split_fields(line))
+    split = _compute_once(lookup_join(lines, layouts, ["file_id"], "left"), fields=if_accepted)
     return _compute_once(
         split,
         is_whole=csv_fields.covers_line(fields, line) & (F.size(fields) == F.col("width")),

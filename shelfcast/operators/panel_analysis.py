@@ -78,7 +78,7 @@ def panel_shape(panel: DataFrame) -> DataFrame:
 
 
 def weekday_demand(days: DataFrame) -> DataFrame:
-    """From ``day_stats``: mean and total demand per weekday, and how often a product sells nothing on it."""
+    """From ``day_stats``: mean and total demand per weekday, Monday first, and how often nothing sells."""
     return (
         days.groupBy(F.weekday("sale_date").alias("dayofweek"))
         .agg(
@@ -87,15 +87,18 @@ def weekday_demand(days: DataFrame) -> DataFrame:
             round_half_up(percent(F.sum("zero_rows"), F.sum("panel_rows")), 1).alias("pct_zero_days"),
         )
         .select(weekday_name(F.col("dayofweek")).alias("weekday"), "*")
+        .coalesce(1)
+        .sortWithinPartitions("dayofweek")
     )
 
 
 def monthly_trend(days: DataFrame) -> DataFrame:
-    """From ``day_stats``: each month's total and its mean per product and day."""
-    return days.groupBy(month_start("sale_date").alias("month_start")).agg(
+    """From ``day_stats``: each month's total and its mean per product and day, earliest first."""
+    months = days.groupBy(month_start("sale_date").alias("month_start")).agg(
         round_half_up(F.sum("total_qty")).alias("total_qty"),
         round_half_up(_mean_per_row(), 2).alias("avg_daily_qty"),
     )
+    return months.coalesce(1).sortWithinPartitions("month_start")
 
 
 def zero_day_rates(products: DataFrame) -> DataFrame:

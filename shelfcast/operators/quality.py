@@ -1,4 +1,4 @@
-"""How dirty the raw invoice lines are. Every function takes raw lines, repeats included."""
+"""How dirty the raw invoice lines are. Functions take raw lines, repeats included, or a tally of them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +50,19 @@ def top_non_product_codes(
     lines: DataFrame, count: int = 15, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """The most frequent codes that are no product, with their signed revenue."""
-    revenue = to_cents(F.coalesce(F.sum(line_revenue()), F.lit(0.0)))
+    each_line = lines.select("stock_code", F.lit(1).alias("raw_rows"), line_revenue().alias("revenue"))
+    return top_non_product_codes_of_tally(each_line, count, rules)
+
+
+def top_non_product_codes_of_tally(
+    tally: DataFrame, count: int = 15, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
+    """The ``top_non_product_codes`` from a ``quality_tally``."""
+    revenue = to_cents(F.coalesce(F.sum("revenue"), F.lit(0.0)))
     return (
-        lines.filter(~rules.is_product())
+        tally.filter(~rules.is_product())
         .groupBy("stock_code")
-        .agg(F.count("*").alias("line_count"), revenue.alias("revenue"))
+        .agg(F.sum("raw_rows").alias("line_count"), revenue.alias("revenue"))
         .orderBy(F.desc("line_count"), "stock_code")
         .limit(count)
     )
@@ -79,45 +87,40 @@ def demand_retention(lines: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
 
 
 def quality_profile(lines: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """All quality figures for each month, for undated lines and overall, from one shuffle of the lines.
-
-    The lines are reduced to one row per month and code first. Only those rows are counted a second time
-    for the overall figures, and counting them gives the distinct codes.
-    """
-    copies, is_product = F.col("copies"), F.col("is_product")
-    defects = _defects(rules)
-    line_counts = {
-        "missing_customer": sum_where(defects["missing_customer"], copies),
-        "cancelled": sum_where(defects["cancellation"], copies),
-        "negative_qty": sum_where(defects["negative_qty"], copies),
-        "cancelled_negative": sum_where(defects["cancellation"] & defects["negative_qty"], copies),
-        "zero_price": sum_where(defects["zero_price"], copies),
-        "negative_price": sum_where(defects["negative_price"], copies),
-        "non_product": sum_where(~rules.is_product(), copies),
-        "duplicate_rows": F.sum(copies - 1),
-        "demand_rows": sum_where(rules.is_demand(), copies),
-    }
-    per_month_and_code = (
+    """All quality figures for each month, for undated lines and overall, from one shuffle of the lines."""
+    return profile_of_tally(quality_tally(lines, rules), rules)
+
+
+def quality_tally(lines: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """For each code and day: its lines by defect, their ``takings`` and ``revenue``, and the demand ``quantity``."""
+    copies = F.col("copies")
+    return (
         count_copies(lines)
-        .groupBy(month_start(sale_day()).alias("month"), "stock_code")
+        .groupBy("stock_code", sale_day().alias("sale_date"))
         .agg(
             F.sum(copies).alias("raw_rows"),
             F.min("invoice_ts").alias("first_ts"),
             F.max("invoice_ts").alias("last_ts"),
-            *(count.alias(name) for name, count in line_counts.items()),
+            *(count.alias(name) for name, count in _line_counts(rules).items()),
             sum_where(line_revenue() > 0, line_revenue() * copies).alias("takings"),
+            F.sum(line_revenue() * copies).alias("revenue"),
+            sum_where(rules.is_demand(), F.col("quantity") * copies).alias("quantity"),
         )
     )
 
+
+def profile_of_tally(tally: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """The ``quality_profile`` from a ``quality_tally``. Counting a period's rows per code gives its distinct codes."""
+    is_product = F.col("is_product")
     rolled_up = [
         F.sum("raw_rows").alias("raw_rows"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        *(F.sum(name).alias(name) for name in line_counts),
+        *(F.sum(name).alias(name) for name in _line_counts(rules)),
     ]
-    own_period = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit(UNDATED_PERIOD))
+    own_period = F.coalesce(F.date_format(month_start("sale_date"), "yyyy-MM"), F.lit(UNDATED_PERIOD))
     return (
-        per_month_and_code.withColumn("period", F.explode(F.array(own_period, F.lit(ALL_PERIODS))))
+        tally.withColumn("period", F.explode(F.array(own_period, F.lit(ALL_PERIODS))))
         .groupBy("period", "stock_code")
         .agg(*rolled_up, F.sum("takings").alias("takings"))
         .withColumn("is_product", rules.is_product())
@@ -134,6 +137,22 @@ def quality_profile(lines: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
     )
 
 
+def _line_counts(rules: CleaningRules) -> dict[str, Column]:
+    """Aggregates over ``count_copies``."""
+    copies, defects = F.col("copies"), _defects(rules)
+    return {
+        "missing_customer": sum_where(defects["missing_customer"], copies),
+        "cancelled": sum_where(defects["cancellation"], copies),
+        "negative_qty": sum_where(defects["negative_qty"], copies),
+        "cancelled_negative": sum_where(defects["cancellation"] & defects["negative_qty"], copies),
+        "zero_price": sum_where(defects["zero_price"], copies),
+        "negative_price": sum_where(defects["negative_price"], copies),
+        "non_product": sum_where(~rules.is_product(), copies),
+        "duplicate_rows": F.sum(copies - 1),
+        "demand_rows": sum_where(rules.is_demand(), copies),
+    }
+
+
 def _defects(rules: CleaningRules) -> dict[str, Column]:
     return {
         "missing_customer": F.col("customer_id").isNull(),

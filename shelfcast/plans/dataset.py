@@ -1,7 +1,7 @@
 """Building stored daily panels from raw invoice lines."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from shelfcast.operators.spans import NO_DAYS, Span, date_span
 from shelfcast.runtime import materialize, partitions_for, run_together
 from shelfcast.schemas import DEMAND_PANEL, ddl
 from shelfcast.sources import files, sinks
-from shelfcast.sources.readers import read_invoice_lines, read_parquet
+from shelfcast.sources.readers import read_invoice_lines, read_parquet, read_stored_lines
 
 _MONTH = "month"
 _ROWS_PER_WRITE_TASK = (100_000, 50_000_000)
@@ -65,7 +65,7 @@ def backfill_panel(
     Any day of a month in ``redo_months`` has that month written again. A stop loses at most one write of
     ``months_per_write`` months. The job ends by checking that each product has one stored row per day.
     """
-    demand = cleaning.demand_lines(read_invoice_lines(spark, lines_path), rules)
+    demand = cleaning.demand_lines(read_stored_lines(spark, lines_path), rules)
     # Repeats change neither the products nor the span, so only the months to be written are deduplicated.
     catalogue = materialize(
         demand.groupBy("stock_code").agg(F.min(sale_day()).alias("first_day"), F.max(sale_day()).alias("last_day"))
@@ -78,7 +78,8 @@ def backfill_panel(
     if pending := [month for month in span.months() if _month_folder(month.first) not in finished]:
         for month in pending:
             sinks.check_output(spark, files.join(panel_path, _month_folder(month.first)), lines_path)
-        daily = materialize(daily_demand(cleaning.distinct_lines(demand.filter(_in_months(sale_day(), pending)))))
+        due = demand.filter(_sold_between(pending[0].first, pending[-1].last) & _in_months(sale_day(), pending))
+        daily = materialize(daily_demand(cleaning.distinct_lines(due)))
         for start in range(0, len(pending), months_per_write):
             _write_months(daily, catalogue, pending[start : start + months_per_write], panel_path)
 
@@ -107,6 +108,12 @@ def _write_months(daily: DataFrame, catalogue: DataFrame, months: Sequence[Span]
         files.mark_finished(spark, files.join(panel_path, _month_folder(month.first)))
 
 
+def _sold_between(first: date, last: date) -> Column:
+    """Unlike a function of the timestamp, a range of timestamps reaches the Parquet scan."""
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last + timedelta(1)))
+    return (F.col("invoice_ts") >= start) & (F.col("invoice_ts") < end)
+
+
 def _in_months(day: Column, months: Sequence[Span]) -> Column:
     return month_start(day).isin([month.first.replace(day=1) for month in months])
 

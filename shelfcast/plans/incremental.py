@@ -2,38 +2,29 @@
 
 Each run applies the input that its tables do not have yet, so a run after a stop goes on where the last
 one ended, and a run without new input changes nothing. A batch of arrivals must be complete when it first
-appears; one that appears after a higher one is an error. The three jobs that read arrivals can be given the same
-``table_dir``, one after another, and then share its ``clean_lines``.
+appears. One that changes later, appears after a higher one or has a file without all columns stops the job before
+it writes. The jobs that read arrivals can be given the same ``table_dir``, one after another, and then share its
+``clean_lines``.
 """
 
 from datetime import date, timedelta
-from functools import partial
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.errors import IntegrityError
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import cleaning, forecast_log
 from shelfcast.operators.features import FEATURE_TABLE, feature_table, features_for
+from shelfcast.operators.joins import unseen
 from shelfcast.operators.panel import TOP_PRODUCTS, apply_changes, daily_demand, panel_changes, panel_from_sums
 from shelfcast.operators.spans import Span, date_span
-from shelfcast.runtime import materialize, run_together
-from shelfcast.schemas import (
-    DEMAND_PANEL,
-    FORECAST_LOG,
-    INVOICE_ARRIVALS,
-    LINE_COLUMNS,
-    PANEL_KEY,
-    Schema,
-    ddl,
-)
+from shelfcast.plans.intake import Intake
+from shelfcast.runtime import materialize
+from shelfcast.schemas import DEMAND_PANEL, FORECAST_LOG, PANEL_KEY, Schema, ddl
 from shelfcast.sources import files, sinks
-from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
-from shelfcast.sources.line_store import LineStore
-from shelfcast.sources.readers import read_invoice_lines, read_panel, read_parquet
+from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable, month_zone
+from shelfcast.sources.readers import read_arrived_files, read_panel
 
 MERGE_LOG: Schema = {
     "batch_no": "int",
@@ -55,12 +46,6 @@ CURRENT_FORECASTS: Schema = {
 }
 
 
-class _Batch(NamedTuple):
-    number: int
-    received: int
-    rejected: int
-
-
 def merge_clean_lines(
     spark: SparkSession,
     history_path: str,
@@ -70,13 +55,13 @@ def merge_clean_lines(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Merge batches of new, late and replayed lines into ``clean_lines``, and return the ``merge_log``."""
-    store, history = _start_store(spark, history_path, table_dir, rules)
+    intake = Intake(spark, history_path, arrivals_path, table_dir, rules)
     log = AppendTable(spark, files.join(table_dir, "merge_log"), MERGE_LOG)
 
     last_logged = log.last_batch()
-    table_rows = history.count() if last_logged is None else log.read([last_logged]).first().table_rows
-    for batch in _merge_batches(spark, store, arrivals_path, last_logged, rules):
-        inserted = store.read([batch.number]).count()
+    table_rows = intake.history().count() if last_logged is None else log.read([last_logged]).first().table_rows
+    for batch in intake.merge_after(last_logged):
+        inserted = intake.lines.read([batch.number]).count()
         table_rows += inserted
         entry = {
             "batch_no": batch.number,
@@ -86,7 +71,7 @@ def merge_clean_lines(
             "duplicates": batch.received - batch.rejected - inserted,
             "table_rows": table_rows,
         }
-        log.append(batch.number, spark.createDataFrame(pa.Table.from_pylist([entry]), ddl(MERGE_LOG)))
+        log.append_next(batch.number, spark.createDataFrame(pa.Table.from_pylist([entry]), ddl(MERGE_LOG)))
     return log.read()
 
 
@@ -99,16 +84,17 @@ def upsert_daily_demand(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep ``daily_demand`` per product current as batches bring new days and late lines for old ones."""
-    store, history = _start_store(spark, history_path, table_dir, rules)
-    totals = KeyedTable(spark, files.join(table_dir, "daily_demand"), DAILY_TOTALS, PANEL_KEY)
+    intake = Intake(spark, history_path, arrivals_path, table_dir, rules)
+    path = files.join(table_dir, "daily_demand")
+    totals = KeyedTable(spark, path, DAILY_TOTALS, PANEL_KEY, zone=month_zone("sale_date"))
 
     def sums(lines: DataFrame, batch: int | None) -> DataFrame:
         return daily_demand(cleaning.dated(lines)).withColumn("last_batch", F.lit(batch).cast("int"))
 
     if totals.last_batch() is None:
-        totals.replace(INITIAL_LOAD, sums(history, None))
-    for batch in _merge_batches(spark, store, arrivals_path, totals.last_batch(), rules):
-        added = sums(store.read([batch.number]), batch.number)
+        totals.replace(INITIAL_LOAD, sums(intake.history(), None))
+    for batch in intake.merge_after(totals.last_batch()):
+        added = sums(intake.lines.read([batch.number]), batch.number)
         totals.merge(batch.number, added, quantity=F.sum("quantity"), last_batch=F.max("last_batch"))
     return totals.read()
 
@@ -128,15 +114,15 @@ def refresh_panel(
     again: products are chosen, and newcomers get their past, from the stored ``daily_sums``. Each refresh
     that changes something adds a complete new version, so a reader always finds the old panel or the new.
     """
-    store, history = _start_store(spark, history_path, table_dir, rules)
+    intake = Intake(spark, history_path, arrivals_path, table_dir, rules)
     sums = AppendTable(spark, files.join(table_dir, "daily_sums"), DAILY_SUMS)
-    sums.append(INITIAL_LOAD, daily_demand(history))
+    sums.append(INITIAL_LOAD, daily_demand(intake.history()))
     panel = stored_panel(spark, table_dir)
     if panel.last_batch() is None:
         panel.replace(0, panel_from_sums(sums.read([INITIAL_LOAD]), products))
 
-    if merged := _merge_batches(spark, store, arrivals_path, sums.last_batch(), rules):
-        sums.append(merged[-1].number, daily_demand(store.read([batch.number for batch in merged])))
+    if merged := intake.merge_after(sums.last_batch()):
+        sums.append_next(merged[-1].number, daily_demand(intake.lines.read([batch.number for batch in merged])))
     daily = materialize(sums.read().groupBy(*PANEL_KEY).agg(F.sum("quantity").alias("quantity")))
 
     version, current = panel.last_batch() + 1, panel.read()
@@ -170,71 +156,36 @@ def append_feature_days(
     new_days = Span(_batch_day(table.last_batch()) + timedelta(1), span.last)
     features = materialize(features_for(panel, new_days))
     for day in new_days.dates():
-        table.append(_day_batch(day), features.filter(F.col("sale_date") == day))
+        table.append_next(_day_batch(day), features.filter(F.col("sale_date") == day))
     return table.read([_day_batch(day) for day in new_days.dates()])
 
 
 def upsert_forecasts(spark: SparkSession, log_path: str, table_path: str, *, loads: int = 3) -> DataFrame:
     """Keep the current forecast of each product and day, from a log of revisions in any order of issue.
 
-    The entries above the last merged ``forecast_id`` are cut into ``loads`` of similar size. A load is
-    numbered by its highest id, so all copies of an entry are in the same one and count as one version.
+    Entries that the table has not had, whatever their ids, are cut by id into ``loads`` of similar size. A load
+    is kept in ``entries`` before it is merged, so that after a stop it is merged with exactly the same rows.
     """
-    table = KeyedTable(spark, table_path, CURRENT_FORECASTS, PANEL_KEY)
-    entries = forecast_log.usable_entries(read_parquet(spark, log_path, FORECAST_LOG))
-    entry_id = F.col("forecast_id")
-
-    def unmerged() -> DataFrame:
-        merged_through = table.last_batch()
-        return entries if merged_through is None else entries.filter(entry_id > merged_through)
+    entries = forecast_log.usable_entries(read_arrived_files(spark, log_path, FORECAST_LOG))
+    by_month = month_zone("sale_date")
+    table = KeyedTable(spark, table_path, CURRENT_FORECASTS, PANEL_KEY, zone=by_month)
+    taken = AppendTable(spark, files.join(table_path, "entries"), dict(entries.dtypes), zone=by_month)
 
+    entry_id = F.col("forecast_id")
+    new = materialize(unseen(entries.distinct(), taken.read_near(entries), ["forecast_id"]))
     shares = [load / loads for load in range(1, loads + 1)]
-    cuts, last_id = unmerged().agg(F.percentile_approx(entry_id, shares), F.max(entry_id)).first()
-    if last_id is not None:
-        for cut in sorted({last_id, *(min(cut, last_id) for cut in cuts[:-1])}):
-            load = forecast_log.current_forecasts(unmerged().filter(entry_id <= cut))
-            table.merge(cut, load, **forecast_log.newest_entry(), versions=F.sum("versions"))
+    if cuts := new.agg(F.percentile_approx(entry_id, shares)).first()[0]:
+        load_no = sum(((entry_id > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+        first_batch = (taken.last_batch() or 0) + 1
+        for load in range(loads):
+            taken.append_next(first_batch + load, new.filter(load_no == load))
+
+    for batch in range((table.last_batch() or 0) + 1, (taken.last_batch() or 0) + 1):
+        newest = forecast_log.current_forecasts(taken.read([batch]))
+        table.merge(batch, newest, **forecast_log.newest_entry(), versions=F.sum("versions"))
     return table.read()
 
 
-def _start_store(
-    spark: SparkSession, history_path: str, table_dir: str, rules: CleaningRules
-) -> tuple[LineStore, DataFrame]:
-    """The table of clean lines and its initial load, which the first run writes from the history."""
-    store = LineStore(spark, files.join(table_dir, "clean_lines"))
-    store.append(INITIAL_LOAD, cleaning.clean_lines(read_invoice_lines(spark, history_path), rules))
-    return store, store.read([INITIAL_LOAD])
-
-
-def _merge_batches(
-    spark: SparkSession, store: LineStore, arrivals_path: str, after: int | None, rules: CleaningRules
-) -> list[_Batch]:
-    """Merge the batches after the given one into the store and return their numbers and sizes, in order.
-
-    A line is new only in the first batch that brings it. So the large stored table is searched once,
-    however many batches are waiting, and the batches, which then share no line, are written side by side.
-    """
-    after = INITIAL_LOAD if after is None else after
-    done = [number for number in store.finished_batches() if INITIAL_LOAD < number <= after]
-    arrivals = read_parquet(spark, arrivals_path, INVOICE_ARRIVALS).filter(~F.col("batch_no").isin(done))
-    sizes = arrivals.groupBy("batch_no").agg(F.count("*"), F.count_if(~rules.is_demand()))
-    batches = sorted(map(_Batch._make, sizes.collect()))
-    if not batches:
-        return []
-    if batches[0].number <= after:
-        raise IntegrityError(f"Batch {batches[0].number} came after batch {after}; give it a higher number.")
-
-    passed = cleaning.demand_lines(arrivals, rules)
-    first_seen = materialize(passed.groupBy(*LINE_COLUMNS).agg(F.min("batch_no").alias("batch_no")))
-    new_lines = materialize(store.unseen(first_seen))
-
-    def insert(batch: _Batch) -> None:
-        store.append(batch.number, new_lines.filter(F.col("batch_no") == batch.number))
-
-    run_together(spark, *(partial(insert, batch) for batch in batches))
-    return batches
-
-
 def _day_batch(day: date) -> int:
     return int(day.strftime("%Y%m%d"))
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import cleaning, customers, demand, quality, sketches
 from shelfcast.operators import panel_analysis as analysis
-from shelfcast.operators.panel import TOP_PRODUCTS, daily_demand
+from shelfcast.operators.panel import TOP_PRODUCTS
 from shelfcast.operators.summaries import side_by_side
 from shelfcast.runtime import materialize, run_together
+from shelfcast.schemas import DEMAND_PANEL
 from shelfcast.sources import files, sinks
-from shelfcast.sources.readers import read_invoice_lines, read_panel
+from shelfcast.sources.readers import read_invoice_lines, read_panel, read_stored_lines
 
 # The headline shares of a profile, each with the count in the quality profile that it is taken from.
 _HEADLINE_SHARES = {
@@ -38,13 +39,14 @@ def profile_lines(
     """Explore raw lines: their quality, how intermittent demand is, and its weekly pattern.
 
     Writes ``raw_quality_profile``, ``top_non_product_codes``, ``intermittency`` and ``weekday_profile``,
-    and returns one row of headline figures.
+    and returns one row of headline figures. All of them come from one scan of the lines.
     """
     lines = read_invoice_lines(spark, lines_path, expected_rows=expected_rows, file_format=file_format)
+    tally = materialize(quality.quality_tally(lines, rules))
     quality_figures, demand_figures = run_together(
         spark,
-        lambda: _report_quality(lines, report_dir, rules),
-        lambda: _report_demand_shape(cleaning.demand_lines(lines, rules), report_dir, products),
+        lambda: _report_quality(tally, report_dir, rules),
+        lambda: _report_demand_shape(tally, report_dir, products),
     )
     return side_by_side(quality_figures, demand_figures)
 
@@ -83,7 +85,7 @@ def score_customers(
 
     Writes ``customer_scores``, which it returns, and the ``top_customers`` by spend.
     """
-    purchases = cleaning.demand_lines(read_invoice_lines(spark, lines_path), rules)
+    purchases = cleaning.demand_lines(read_stored_lines(spark, lines_path), rules)
     scores = customers.quintile_scores(customers.customer_measures(purchases, as_of))
     stored = sinks.write_table(scores, files.join(report_dir, "customer_scores"))
     sinks.save(customers.top_customers(stored, top), files.join(report_dir, "top_customers"))
@@ -98,30 +100,30 @@ def estimate_reach(
     The reach over any other range of months can later be read off the sketches, without the lines.
     """
     sinks.check_output(spark, sketch_path, lines_path)
-    purchases = cleaning.demand_lines(read_invoice_lines(spark, lines_path), rules)
+    purchases = cleaning.demand_lines(read_stored_lines(spark, lines_path), rules)
     return sketches.product_reach(sinks.write_table(sketches.monthly_reach_sketches(purchases), sketch_path))
 
 
-def _report_quality(lines: DataFrame, report_dir: str, rules: CleaningRules) -> DataFrame:
+def _report_quality(tally: DataFrame, report_dir: str, rules: CleaningRules) -> DataFrame:
     reports = {
-        "raw_quality_profile": quality.quality_profile(lines, rules),
-        "top_non_product_codes": quality.top_non_product_codes(lines, rules=rules),
+        "raw_quality_profile": quality.profile_of_tally(tally, rules),
+        "top_non_product_codes": quality.top_non_product_codes_of_tally(tally, rules=rules),
     }
-    profile = sinks.write_reports(lines.sparkSession, report_dir, reports)["raw_quality_profile"]
+    profile = sinks.write_reports(tally.sparkSession, report_dir, reports)["raw_quality_profile"]
     return profile.filter(F.col("period") == quality.ALL_PERIODS).agg(
         F.coalesce(F.sum("raw_rows"), F.lit(0)).alias("raw_rows"),
         *((F.sum(count) / F.sum("raw_rows")).alias(share) for share, count in _HEADLINE_SHARES.items()),
     )
 
 
-def _report_demand_shape(purchases: DataFrame, report_dir: str, products: int) -> DataFrame:
-    daily = materialize(daily_demand(purchases))
+def _report_demand_shape(tally: DataFrame, report_dir: str, products: int) -> DataFrame:
+    daily = tally.filter(F.col("demand_rows") > 0).select(*DEMAND_PANEL)
     totals = demand.daily_totals(daily)
     reports = {
         "intermittency": demand.intermittency(daily, products),
         "weekday_profile": demand.weekday_profile(totals),
     }
-    stored = sinks.write_reports(purchases.sparkSession, report_dir, reports)
+    stored = sinks.write_reports(tally.sparkSession, report_dir, reports)
     zero_days = stored["intermittency"].filter(F.col("grain") == "daily")
     return side_by_side(
         zero_days.agg(F.max("median_zero_share").alias("median_zero_day_share")),

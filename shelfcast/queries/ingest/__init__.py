@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning
 from shelfcast.plans import ingest
-from shelfcast.queries.inputs import raw_lines
+from shelfcast.queries.inputs import expected_line_count, raw_lines
 from shelfcast.runtime import new_work_dir
-from shelfcast.sources.readers import integrity_verdict, read_invoice_lines, table_path
+from shelfcast.sources.readers import integrity_verdict, read_as_stored, read_stored_lines, table_path
 
 
 def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the eight typed line columns, failing if one is missing; a NaN price becomes null."""
-    return cleaning.blank_nan_prices(read_invoice_lines(spark, table_path(data_dir, "invoice_lines")))
+    return cleaning.blank_nan_prices(read_stored_lines(spark, table_path(data_dir, "invoice_lines")))
 
 
 def integrity_check(spark: SparkSession, data_dir: str, expected_rows: int | None = None) -> DataFrame:
-    """Say whether the raw table has the required columns and, if one is given, the expected row count."""
-    return integrity_verdict(spark.read.parquet(table_path(data_dir, "invoice_lines")), expected_rows)
+    """Say whether the raw table has the required columns and the expected row count; null if none is given."""
+    return integrity_verdict(read_as_stored(spark, table_path(data_dir, "invoice_lines")), expected_rows)
 
 
 def tag_source_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +25,10 @@ def tag_source_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_transactions(spark: SparkSession, data_dir: str, expected_rows: int | None = None) -> DataFrame:
-    """Verify the raw lines, tag their source period and store them as a typed table.
-
-    A data folder has no manifest, so unless a row count is given, the table's own is expected.
-    """
-    if expected_rows is None:
-        expected_rows = raw_lines(spark, data_dir).count()
+    """Verify the raw lines, tag their source period and store them as a typed table."""
     source, target = table_path(data_dir, "invoice_lines"), new_work_dir(spark, "typed_lines")
-    return ingest.load_transactions(spark, source, target, expected_rows=expected_rows)
+    rows = expected_line_count(spark, data_dir, expected_rows)
+    return ingest.load_transactions(spark, source, target, expected_rows=rows)
 
 
 def verify_export_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

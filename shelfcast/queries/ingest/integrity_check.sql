@@ -1,2 +1,2 @@
-SELECT NULL::BIGINT AS expected_rows, count(*) AS actual_rows, '' AS missing_columns, true AS is_intact
+SELECT NULL::BIGINT AS expected_rows, count(*) AS actual_rows, '' AS missing_columns, NULL::BOOLEAN AS is_intact
 FROM $scan_transactions

@@ -13,6 +13,11 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
+def expected_line_count(spark: SparkSession, data_dir: str, given: int | None) -> int:
+    """The row count that a job is to verify. A data folder has no manifest, so by default it is the table's own."""
+    return raw_lines(spark, data_dir).count() if given is None else given
+
+
 def demand_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid product sales, repeats included."""
     return cleaning.demand_lines(raw_lines(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.models import boosted, per_product, probabilistic, seasonality, validation
 from shelfcast.operators.features import features_for
 from shelfcast.plans import forecasting
-from shelfcast.queries.inputs import panel_and_holdout, stored_panel
+from shelfcast.queries.inputs import expected_line_count, panel_and_holdout, stored_panel
 from shelfcast.runtime import new_work_dir
 from shelfcast.sources.readers import table_path
 
@@ -23,7 +23,8 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_to_forecast(spark: SparkSession, data_dir: str, expected_rows: int | None = None) -> DataFrame:
     """Go from raw lines to the global model's scored holdout for the 50 best sellers."""
     source, target = table_path(data_dir, "invoice_lines"), new_work_dir(spark, "forecast")
-    return forecasting.build_and_evaluate(spark, source, target, expected_rows=expected_rows)
+    rows = expected_line_count(spark, data_dir, expected_rows)
+    return forecasting.build_and_evaluate(spark, source, target, expected_rows=rows)
 
 
 def boosted_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

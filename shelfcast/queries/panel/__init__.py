@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import panel
 from shelfcast.plans import dataset
-from shelfcast.queries.inputs import clean_lines
+from shelfcast.queries.inputs import clean_lines, expected_line_count
 from shelfcast.runtime import new_work_dir
 from shelfcast.schemas import PANEL_KEY
 from shelfcast.sources.readers import read_panel, table_path
@@ -39,7 +39,8 @@ def product_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_daily_panel(spark: SparkSession, data_dir: str, expected_rows: int | None = None) -> DataFrame:
     """Verify and clean the raw lines, report the cleaning, and store the panel of the 50 best sellers."""
     source, target = table_path(data_dir, "invoice_lines"), new_work_dir(spark, "panel")
-    return dataset.build_panel(spark, source, target, expected_rows=expected_rows)
+    rows = expected_line_count(spark, data_dir, expected_rows)
+    return dataset.build_panel(spark, source, target, expected_rows=rows)
 
 
 def backfill_catalogue_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import quality
 from shelfcast.plans import reports
-from shelfcast.queries.inputs import raw_lines
+from shelfcast.queries.inputs import expected_line_count, raw_lines
 from shelfcast.runtime import new_work_dir
 from shelfcast.sources.readers import table_path
 
@@ -52,4 +52,5 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_transactions(spark: SparkSession, data_dir: str, expected_rows: int | None = None) -> DataFrame:
     """Write the exploratory reports on quality, intermittency and seasonality, and give their headlines."""
     source, target = table_path(data_dir, "invoice_lines"), new_work_dir(spark, "profile")
-    return reports.profile_lines(spark, source, target, expected_rows=expected_rows)
+    rows = expected_line_count(spark, data_dir, expected_rows)
+    return reports.profile_lines(spark, source, target, expected_rows=rows)

@@ -3,6 +3,10 @@
 Each batch goes to a subfolder of its own and counts only once Spark has marked that folder as finished.
 A stopped write is therefore invisible and is redone on the next run, while a finished batch is never
 written again. Earlier folders are not touched, so a write costs as much as the change, not the table.
+
+A table may have a ``zone``: an expression with a bounded number of values, such as a month or a hash bucket, by
+which its files are sorted. A search names the zones that it needs, and Parquet's statistics skip the other pages.
+Unlike a folder per zone, that takes no further shuffle and does not scatter a small batch over many files.
 """
 
 from collections.abc import Sequence
@@ -12,15 +16,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import IntegrityError
+from shelfcast.runtime import cached
 from shelfcast.schemas import Schema, ddl
 from shelfcast.sources import files, sinks
 
 # The number of a table's initial load, below that of any real batch, and its name in a path.
 INITIAL_LOAD = -(2**63)
 _INITIAL_LABEL = "initial"
+MAX_BATCHES = 24
+KEY_BUCKETS = 16_384
+
+_BATCH, _SNAPSHOT, _MERGED = "batch", "snapshot", "_merged"
+_VERSION, _ZONE = "_version", "_zone"
+
+
+def month_zone(day: Column | str) -> Column:
+    """A zone for each calendar month, and one for rows without a date."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
 
-_BATCH, _SNAPSHOT = "batch", "snapshot"
-_VERSION = "_version"
+def bucket_zone(*key: str) -> Column:
+    """One of ``KEY_BUCKETS`` zones, by the hash of some columns."""
+    return F.pmod(F.hash(*key), KEY_BUCKETS)
 
 
 class _Folder(NamedTuple):
@@ -37,16 +54,30 @@ class _Folder(NamedTuple):
         return f"{self.kind}={_INITIAL_LABEL if self.batch == INITIAL_LOAD else self.batch}"
 
 
+class _MergedFolder(NamedTuple):
+    first: int
+    last: int
+    batches: int
+
+    @property
+    def name(self) -> str:
+        return files.join(_MERGED, "_".join(map(str, self)))
+
+
 class _BatchTable:
     """The folders of a table, one per batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, max_batches: int = MAX_BATCHES, zone: Column | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.max_batches = max_batches
+        self.zone = zone
 
     def finished_batches(self) -> list[int]:
-        """The numbers of the batches that are in the table, ascending."""
+        """The numbers of the batches that have a finished folder, ascending."""
         return [folder.batch for folder in self._finished_folders()]
 
     def last_batch(self) -> int | None:
@@ -56,54 +87,116 @@ class _BatchTable:
     def _finished_folders(self) -> list[_Folder]:
         return sorted(map(_Folder.parse, files.finished_subfolders(self.spark, self.path)))
 
-    def _location(self, folder: _Folder) -> str:
+    def _location(self, folder: _Folder | _MergedFolder) -> str:
         return files.join(self.path, folder.name)
 
-    def _scan(self, folders: Sequence[_Folder], schema: Schema) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder | _MergedFolder], near: DataFrame | None = None) -> DataFrame:
+        """All stored columns; only of the zones that ``near`` has rows in, if it is given."""
+        schema = ddl({**self.schema, _VERSION: "bigint", _ZONE: "int"})
         if not folders:
-            return self.spark.createDataFrame([], ddl(schema)).limit(0)
-        return self.spark.read.schema(ddl(schema)).parquet(*map(self._location, folders))
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).parquet(*map(self._location, folders))
+        if near is None or self.zone is None:
+            return rows
+        # Folders that were written without a zone are always searched.
+        return rows.filter(F.col(_ZONE).isin(near.agg(F.collect_set(self.zone)).first()[0]) | F.col(_ZONE).isNull())
+
+    def _save(self, folder: _Folder | _MergedFolder, rows: DataFrame) -> None:
+        if self.zone is not None:
+            rows = rows.withColumn(_ZONE, self.zone).sortWithinPartitions(_ZONE)
+        sinks.save(rows, self._location(folder))
 
 
 class AppendTable(_BatchTable):
-    """A table that takes each batch of rows exactly once."""
+    """A table that takes each batch of rows exactly once.
+
+    ``compact`` merges small folders into larger ones of doubling size. A full read thus opens at most
+    ``max_batches`` folders and a logarithmic number of merged ones, and merged batches can be archived.
+    """
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Add a batch, unless it is there already."""
-        location = self._location(_Folder(batch, _BATCH))
-        if not files.is_finished(self.spark, location):
-            sinks.save(rows.select(*self.schema), location)
+        """Add a batch, unless it is there already. Several batches may be added side by side."""
+        folder = _Folder(batch, _BATCH)
+        if not files.is_finished(self.spark, self._location(folder)):
+            if any(INITIAL_LOAD < batch <= merged.last for merged in self._merged_folders()):
+                raise IntegrityError(f"Batch {batch} comes too late: {self.path} is compacted beyond it.")
+            self._save(folder, rows.select(*self.schema))
+
+    def append_next(self, batch: int, rows: DataFrame) -> None:
+        """Append and ``compact``, for a writer whose batches come in order."""
+        self.append(batch, rows)
+        self.compact()
+
+    def compact(self) -> None:
+        """Merge the loose batches but the newest, if there are too many. No earlier batch may be outstanding."""
+        merged = self._merged_folders()
+        loose = [folder for folder in self._unmerged_folders(merged) if folder.batch != INITIAL_LOAD][:-1]
+        if len(loose) >= self.max_batches:
+            target, sources = _MergedFolder(loose[0].batch, loose[-1].batch, len(loose)), [*loose]
+            while merged and merged[-1].batches <= target.batches:
+                sources.append(earlier := merged.pop())
+                target = _MergedFolder(earlier.first, target.last, earlier.batches + target.batches)
+            self._save(target, self._scan(sources).select(*self.schema))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given finished batches, by default of all."""
-        chosen = self.finished_batches() if batches is None else batches
-        return self._scan([_Folder(batch, _BATCH) for batch in chosen], self.schema)
+        folders = self._live_folders() if batches is None else [_Folder(batch, _BATCH) for batch in batches]
+        return self._scan(folders).select(*self.schema)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the zones of the given ones."""
+        return self._scan(self._live_folders(), near=rows).select(*self.schema)
+
+    def _live_folders(self) -> list[_Folder | _MergedFolder]:
+        merged = self._merged_folders()
+        return [*merged, *self._unmerged_folders(merged)]
+
+    def _merged_folders(self) -> list[_MergedFolder]:
+        """Those that no larger one has taken in, in the order of their batches."""
+        names = files.finished_subfolders(self.spark, files.join(self.path, _MERGED))
+        found, live = [_MergedFolder(*map(int, name.split("_"))) for name in names], []
+        for folder in sorted(found, key=lambda folder: (folder.first, -folder.last)):
+            if not live or folder.first > live[-1].last:
+                live.append(folder)
+        return live
+
+    def _unmerged_folders(self, merged: Sequence[_MergedFolder]) -> list[_Folder]:
+        merged_through = merged[-1].last if merged else INITIAL_LOAD
+        return [folder for folder in self._finished_folders() if not INITIAL_LOAD < folder.batch <= merged_through]
 
 
 class KeyedTable(_BatchTable):
     """A table with one current row per key. A batch stores only the rows it changes; the latest wins.
 
     Once ``max_batches`` have piled up, the next is stored as a snapshot of the whole table. Readers start
-    at the newest snapshot, and the folders before it can be archived. Keys must not be null.
+    at the newest snapshot, and the folders before it can be archived. Keys must not be null, and the zone
+    must follow from the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], max_batches: int = 24):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        max_batches: int = MAX_BATCHES,
+        zone: Column | None = None,
+    ):
+        super().__init__(spark, path, schema, max_batches, zone)
         self.key = list(key)
-        self.max_batches = max_batches
 
     def read(self) -> DataFrame:
         """The current row of every key: the newest changes, and the rows of the first folder that have none."""
         folders = self._live_folders()
-        first = self._scan(folders[:1], self.schema)
+        first = self._scan(folders[:1]).select(*self.schema)
         if len(folders) < 2:
             return first
-        later = self._versions(folders[1:])
+        later = self._scan(folders[1:])
         return self._newest(later).unionByName(first.join(later, self.key, "left_anti"))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        return self._newest(self._versions(self._live_folders()).join(keys, self.key, "left_semi"))
+        """The current rows of the keys that occur in ``keys``. Only their zones are read."""
+        return self._newest(self._scan(self._live_folders(), near=keys).join(keys, self.key, "left_semi"))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make these rows the whole table, unless the batch has been applied already."""
@@ -120,8 +213,9 @@ class KeyedTable(_BatchTable):
 
     def merge(self, batch: int, rows: DataFrame, **combine: Column) -> None:
         """Upsert rows after combining them with the stored ones, by one aggregate per value column."""
-        both = self.lookup(rows).unionByName(rows.select(*self.schema))
-        self.upsert(batch, both.groupBy(self.key).agg(*(how.alias(name) for name, how in combine.items())))
+        with cached(rows.select(*self.schema)) as changes:
+            both = self.lookup(changes).unionByName(changes)
+            self.upsert(batch, both.groupBy(self.key).agg(*(how.alias(name) for name, how in combine.items())))
 
     def _is_due(self, batch: int) -> bool:
         finished = self.finished_batches()
@@ -130,17 +224,13 @@ class KeyedTable(_BatchTable):
         return batch not in finished
 
     def _write(self, folder: _Folder, rows: DataFrame) -> None:
-        version = F.lit(folder.batch).cast("bigint").alias(_VERSION)
-        sinks.save(rows.select(*self.schema, version), self._location(folder))
+        self._save(folder, rows.select(*self.schema, F.lit(folder.batch).cast("bigint").alias(_VERSION)))
 
     def _live_folders(self) -> list[_Folder]:
         folders = self._finished_folders()
         snapshots = [index for index, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
         return folders[max(snapshots, default=0) :]
 
-    def _versions(self, folders: Sequence[_Folder]) -> DataFrame:
-        return self._scan(folders, {**self.schema, _VERSION: "bigint"})
-
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
         return versions.withColumn("_age", age).filter(F.col("_age") == 1).select(*self.schema)

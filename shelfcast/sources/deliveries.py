@@ -7,6 +7,9 @@
 The first line is the sender's manifest and the second the header. Senders should move a file into the
 folder only when it is complete, and under a new path; it is the manifest's ``file_name`` that marks a resent
 file. Files are read line by line, so Spark can split a large one over tasks.
+
+A large delivery may also be sent as several such files. Each repeats the header and the manifest, which then
+has two more fields: the number of ``parts``, and the ``part`` number that gives their order.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +22,8 @@ from shelfcast.schemas import EXPORT_FILES, EXPORT_LINES, Schema, ddl
 TEXT: Schema = {"value": "string"}
 MANIFEST_PREFIX = "#"
 MANIFEST: Schema = {name: kind for name, kind in EXPORT_FILES.items() if name != "header_line"}
+PART_FIELDS: Schema = {"part": "bigint", "parts": "bigint"}
+NUMBERED_ROWS: Schema = {"path": "string", "value": "string", "row": "bigint"}
 
 _MANIFEST_ROW, _HEADER_ROW = 1, 2
 _SPLIT = ["path", "split_start"]
@@ -44,32 +49,50 @@ def number_rows(text: DataFrame) -> DataFrame:
     return materialize(lookup_join(ordered, offsets, _SPLIT).select("path", "value", row))
 
 
-def delivered_files(numbered: DataFrame) -> DataFrame:
-    """One row of ``EXPORT_FILES`` per delivery, with its ``path``. Of two copies, the first path is taken.
+def delivered_parts(numbered: DataFrame) -> DataFrame:
+    """For each ``path``: its ``EXPORT_FILES`` columns, its ``place`` among the parts and whether all are there.
 
-    A file without a readable manifest is named after its path and has no expected count, so it is refused.
+    Of two copies of a part, the first path is taken. A file without a readable manifest is named after its path
+    and has no expected count, so it is refused.
     """
     row, value = F.col("row"), F.col("value")
     manifest_text = F.substr(value, F.lit(len(MANIFEST_PREFIX) + 1))
+    fields = ddl({**MANIFEST, **PART_FIELDS})
     heads = (
-        numbered.filter(row <= _HEADER_ROW)
-        .groupBy("path")
+        numbered.groupBy("path")
         .agg(
-            F.from_json(F.max(F.when(row == _MANIFEST_ROW, manifest_text)), ddl(MANIFEST)).alias("manifest"),
+            F.from_json(F.max(F.when(row == _MANIFEST_ROW, manifest_text)), fields).alias("manifest"),
             F.max(F.when(row == _HEADER_ROW, value)).alias("header_line"),
+            F.count_if(row > _HEADER_ROW).alias("lines"),
         )
-        .select("path", "manifest.*", "header_line")
+        .select("path", "manifest.*", "header_line", "lines")
+        .fillna(1, list(PART_FIELDS))
         .withColumn("file_id", F.coalesce("file_id", F.xxhash64("path")))
         .withColumn("file_name", F.coalesce("file_name", "path"))
     )
-    first_copy = heads.groupBy("file_id").agg(F.min(F.struct("path", *EXPORT_FILES)).alias("delivery"))
-    return first_copy.select("delivery.*")
+    first_copy = heads.groupBy("file_id", "part").agg(F.min(F.struct(*heads.columns)).alias("head")).select("head.*")
+    delivery = Window.partitionBy("file_id")
+    return first_copy.withColumns(
+        {
+            "place": F.row_number().over(delivery.orderBy("part")),
+            "lines_before": F.sum("lines").over(delivery.orderBy("part")) - F.col("lines"),
+            "is_complete": F.count("*").over(delivery) >= F.max("parts").over(delivery),
+            # Parts that disagree on their columns have no header in common, so their delivery is refused.
+            "header_line": F.when(F.size(F.collect_set("header_line").over(delivery)) == 1, F.col("header_line")),
+        }
+    )
+
+
+def delivered_files(parts: DataFrame) -> DataFrame:
+    """One row of ``EXPORT_FILES`` for each complete delivery, with the ``path`` of its first part."""
+    return parts.filter(F.col("is_complete") & (F.col("place") == 1)).select("path", *EXPORT_FILES)
 
 
-def delivered_lines(numbered: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows of ``EXPORT_LINES`` of the ``delivered_files``."""
+def delivered_lines(numbered: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows of ``EXPORT_LINES`` of the complete deliveries among stored ``delivered_parts``."""
+    places = parts.filter("is_complete").select("path", "file_id", "lines_before")
     return (
-        lookup_join(numbered.filter(F.col("row") > _HEADER_ROW), files.select("path", "file_id"), ["path"])
-        .withColumns({"line_no": F.col("row") - _HEADER_ROW, "line_text": F.col("value")})
+        lookup_join(numbered.filter(F.col("row") > _HEADER_ROW), places, ["path"])
+        .withColumns({"line_no": F.col("lines_before") + F.col("row") - _HEADER_ROW, "line_text": F.col("value")})
         .select(*EXPORT_LINES)
     )

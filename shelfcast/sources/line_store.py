@@ -1,44 +1,19 @@
 """The stored table of clean lines, which tells incremental jobs what they have already counted."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import month_start, sale_day
+from shelfcast.functions.calendar import sale_day
 from shelfcast.operators import joins
 from shelfcast.schemas import INVOICE_LINES, LINE_COLUMNS
-from shelfcast.sources.batch_tables import AppendTable
-
-_MONTH = "sale_month"
-
+from shelfcast.sources.batch_tables import AppendTable, month_zone
 
-class LineStore:
-    """Holds each line once, in files sorted by month.
 
-    A copy has the month of its original, so Parquet's statistics let a search for copies skip every page
-    outside the months it asks for. Unlike a folder per month, that needs no second shuffle of the history
-    and does not scatter a small batch over many files.
-    """
+class LineStore(AppendTable):
+    """Holds each line once. A copy has the month of its original, so a search for copies reads only its months."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, {**INVOICE_LINES, _MONTH: "date"})
-
-    def finished_batches(self) -> list[int]:
-        """The numbers of the batches that are in the table."""
-        return self._table.finished_batches()
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The lines that the given finished batches added, by default all lines."""
-        return self._table.read(batches).drop(_MONTH)
+        super().__init__(spark, path, INVOICE_LINES, zone=month_zone(sale_day()))
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The given distinct lines that the table lacks. They are read thrice, so store or cache them first."""
-        months = lines.agg(F.collect_set(month_start(sale_day()))).first()[0]
-        candidates = self._table.read().filter(F.col(_MONTH).isin(months) | F.col(_MONTH).isNull())
-        return joins.unseen(lines, candidates, LINE_COLUMNS)
-
-    def append(self, batch: int, new_lines: DataFrame) -> None:
-        """Store ``unseen`` lines as a batch, unless it is there already."""
-        by_month = new_lines.withColumn(_MONTH, month_start(sale_day())).sortWithinPartitions(_MONTH)
-        self._table.append(batch, by_month)
+        return joins.unseen(lines, self.read_near(lines), LINE_COLUMNS)

@@ -2,15 +2,30 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shelfcast import schemas
 from shelfcast.errors import IntegrityError
 from shelfcast.schemas import Schema, ddl
 from shelfcast.sources import files
 
+# As ``expected_rows``, this turns the check of the row count off.
+ANY_ROW_COUNT = -1
+
 _FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}}
+_FLOATING = ("float", "double")
+# For each type, a value that no real row holds. It is read from a file that lacks the column.
+_ABSENT = {
+    "string": "'\\u0001absent\\u0001'",
+    "int": "-2147480001",
+    "bigint": "-9223372036854770001L",
+    "double": "-1.2345678901E308D",
+    "date": "DATE'9876-05-04'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'9876-05-04 03:02:01'",
+}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -19,8 +34,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a Parquet file or folder with a declared schema."""
-    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+    """Read a Parquet file or folder with a declared schema, failing if the table lacks one of its columns."""
+    return _read_checked(spark, path, "parquet", schema, {})
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,49 +43,93 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table), schemas.TABLES[table])
 
 
+def read_arrived_files(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read Parquet files that were delivered one by one, failing if any of them lacks a column."""
+    faults = spark.read.schema(marking_absent(schema)).parquet(path).select(absence_message(schema).alias("fault"))
+    if fault := faults.dropna().first():
+        raise IntegrityError(fault[0])
+    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+
+
+def marking_absent(schema: Schema) -> StructType:
+    """The schema with column defaults, by which a file without a column differs from one with nulls in it."""
+    fields = zip(StructType.fromDDL(ddl(schema)), schema.values(), strict=True)
+    return StructType([StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _ABSENT[kind]}) for f, kind in fields])
+
+
+def absence_message(schema: Schema) -> Column:
+    """For a row that was read ``marking_absent``, the first column that its file lacks; null if there is none."""
+    lacking = F.coalesce(*(F.when(F.col(name) == F.expr(_ABSENT[kind]), name) for name, kind in schema.items()))
+    return F.when(lacking.isNotNull(), F.format_string("%s lacks the column %s.", "_metadata.file_path", lacking))
+
+
 def read_invoice_lines(
     spark: SparkSession, path: str, *, expected_rows: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read raw invoice lines under their own or their export column names, dropping other columns.
 
-    A missing column is always an error. So is a row count other than ``expected_rows``, which catches
-    truncated and doubled deliveries; leave it unset to turn that check off.
+    A missing column or a fractional quantity or customer id is an error. So is a row count other than
+    ``expected_rows``, which catches truncated and doubled deliveries. That count must be given, or be waived with
+    ``ANY_ROW_COUNT``.
     """
     lines = _read_checked(spark, path, file_format, schemas.INVOICE_LINES, schemas.EXPORT_HEADERS)
-    if expected_rows is not None and (actual_rows := lines.count()) != expected_rows:
+    if expected_rows is None:
+        raise IntegrityError(f"Give the expected row count of {path}, or {ANY_ROW_COUNT} to accept any.")
+    if expected_rows != ANY_ROW_COUNT and (actual_rows := lines.count()) != expected_rows:
         raise IntegrityError(f"{path} holds {actual_rows} rows instead of {expected_rows}.")
     return lines
 
 
+def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read invoice lines that are no new delivery and have no row count to meet."""
+    return read_invoice_lines(spark, path, expected_rows=ANY_ROW_COUNT)
+
+
 def read_panel(spark: SparkSession, path: str, *, file_format: str = "parquet") -> DataFrame:
     """Read a stored daily panel as ``stock_code`` string, ``sale_date`` date and ``quantity`` double."""
     return _read_checked(spark, path, file_format, schemas.DEMAND_PANEL, schemas.PANEL_HEADERS)
 
 
 def integrity_verdict(stored: DataFrame, expected_rows: int | None = None) -> DataFrame:
-    """The checks of ``read_invoice_lines`` as one row, for monitors that report instead of failing."""
+    """The checks of columns and row count as one row, for monitors that report instead of failing.
+
+    Without a count to compare with, a table that has its columns is not known to be intact: the verdict is null.
+    """
     missing = _missing_columns(stored, schemas.INVOICE_LINES, schemas.EXPORT_HEADERS)
     expected = F.lit(expected_rows).cast("bigint")
     return stored.agg(
         expected.alias("expected_rows"),
         F.count("*").alias("actual_rows"),
         F.lit(",".join(missing)).alias("missing_columns"),
-        (F.lit(not missing) & (expected.isNull() | (F.count("*") == expected))).alias("is_intact"),
+        (F.lit(not missing) & ((expected == ANY_ROW_COUNT) | (F.count("*") == expected))).alias("is_intact"),
     )
 
 
+def read_as_stored(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """A table under its stored names and types. Spark has no type for nanosecond times, so they come as integers."""
+    reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS.get(file_format, {}))
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
+            raise
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return reader.schema(lenient.read.parquet(path).schema).load(path)
+
+
 def _read_checked(
     spark: SparkSession, path: str, file_format: str, schema: Schema, aliases: Mapping[str, str]
 ) -> DataFrame:
-    reader = spark.read.format(file_format).options(**_FORMAT_OPTIONS.get(file_format, {}))
     # A declared schema alone would fill a missing column with nulls, so look at the stored names first.
-    stored = reader.load(path)
+    stored = read_as_stored(spark, path, file_format)
     if missing := _missing_columns(stored, schema, aliases):
         raise IntegrityError(f"{path} lacks the columns {', '.join(missing)}.")
     stored_types = dict(stored.dtypes)
     if schema.items() <= stored_types.items():
-        return reader.schema(ddl(schema)).load(path).select(*schema)
+        return spark.read.load(path, file_format, ddl(schema)).select(*schema)
     sources = {name: name if name in stored_types else aliases[name] for name in schema}
+    _require_whole_numbers(stored, [source for name, source in sources.items() if schema[name] == "bigint"], path)
     return stored.select(
         *(_convert(source, stored_types[source], schema[name]).alias(name) for name, source in sources.items())
     )
@@ -81,8 +140,29 @@ def _missing_columns(stored: DataFrame, schema: Schema, aliases: Mapping[str, st
     return [name for name in schema if name not in present and aliases.get(name) not in present]
 
 
+def _require_whole_numbers(stored: DataFrame, columns: list[str], path: str) -> None:
+    """A cast would cut 0.5 down to 0 without a word."""
+    for name, kind in stored.select(columns).dtypes:
+        if kind.startswith((*_FLOATING, "decimal")):
+            value = F.col(name)
+            is_whole = F.isnan(value) | value.eqNullSafe(value.try_cast("bigint"))
+            if odd := stored.select(value).filter(~is_whole).first():
+                raise IntegrityError(f"{name} in {path} holds {odd[0]}, which is not a whole number of 64 bits.")
+
+
 def _convert(column: str, stored_type: str, wanted_type: str) -> Column:
+    value = F.col(column)
     if (stored_type, wanted_type) == ("string", "bigint"):
         # Tools without nullable integers write whole numbers as "12346.0".
-        return F.regexp_replace(column, r"\.0\z", "").cast(wanted_type)
-    return F.col(column).cast(wanted_type)
+        value = F.regexp_replace(value, r"\.0\z", "")
+    elif stored_type in _FLOATING and wanted_type not in _FLOATING:
+        value = F.nanvl(value, F.lit(None))
+    elif stored_type == "bigint" and wanted_type in ("timestamp_ntz", "date"):
+        value = _from_nanoseconds(value)
+    return value.cast(wanted_type)
+
+
+def _from_nanoseconds(nanos: Column) -> Column:
+    """The wall-clock time, rounded down to microseconds, without passing through the session's zone."""
+    micros = F.call_function("div", nanos, F.lit(1_000)) - (nanos % 1_000 < 0).cast("int")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros

@@ -10,9 +10,9 @@ from shelfcast.operators.joins import unseen
 from shelfcast.runtime import cached
 from shelfcast.schemas import INVOICE_ARRIVALS, Schema
 from shelfcast.sources import files
-from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
+from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable, bucket_zone
 from shelfcast.sources.line_store import LineStore
-from shelfcast.sources.readers import read_invoice_lines
+from shelfcast.sources.readers import read_stored_lines
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 CUSTOMER_ORDERS: Schema = {"customer_id": "bigint", "invoice": "string"}
@@ -36,20 +36,22 @@ def stream_customer_totals(
     """Keep every known customer's last purchase, number of orders and spend in ``customers``.
 
     The lines and orders counted so far are stored tables, not stream state: the history is far larger than
-    the feed, and no customer's orders are ever gathered in one place. Revenue is stored unrounded.
+    the feed, and no customer's orders are ever gathered in one place. A micro-batch reads only the months of its
+    lines and the hash buckets of its orders and customers. Revenue is stored unrounded.
     """
     lines = LineStore(spark, files.join(job_dir, "lines"))
-    orders = AppendTable(spark, files.join(job_dir, "orders"), CUSTOMER_ORDERS)
-    customers = KeyedTable(spark, files.join(job_dir, "customers"), CUSTOMER_TOTALS, ["customer_id"])
+    by_order, by_customer = bucket_zone(*CUSTOMER_ORDERS), bucket_zone("customer_id")
+    orders = AppendTable(spark, files.join(job_dir, "orders"), CUSTOMER_ORDERS, zone=by_order)
+    customers = KeyedTable(spark, files.join(job_dir, "customers"), CUSTOMER_TOTALS, ["customer_id"], zone=by_customer)
 
     def purchases(rows: DataFrame) -> DataFrame:
         return demand_lines(rows, rules).filter(F.col("customer_id").isNotNull())
 
     def count_in(batch: int, unseen_lines: DataFrame) -> None:
-        lines.append(batch, unseen_lines)
+        lines.append_next(batch, unseen_lines)
         new_lines = lines.read([batch])
         their_orders = new_lines.select(*CUSTOMER_ORDERS).dropna().distinct()
-        orders.append(batch, unseen(their_orders, orders.read(), list(CUSTOMER_ORDERS)))
+        orders.append_next(batch, unseen(their_orders, orders.read_near(their_orders), list(CUSTOMER_ORDERS)))
         customers.merge(
             batch,
             _totals(new_lines, orders.read([batch])),
@@ -63,7 +65,7 @@ def stream_customer_totals(
             count_in(batch, lines.unseen(distinct))
 
     if customers.last_batch() is None:
-        count_in(INITIAL_LOAD, distinct_lines(purchases(read_invoice_lines(spark, history_path))))
+        count_in(INITIAL_LOAD, distinct_lines(purchases(read_stored_lines(spark, history_path))))
     run_stream(purchases(read_feed(spark, feed_path, INVOICE_ARRIVALS, pace)), write, job_dir, pace)
     return customers.read().withColumn("monetary", to_cents("revenue")).drop("revenue")
 

@@ -8,10 +8,10 @@ from shelfcast.functions.numeric import sum_where
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import cleaning
 from shelfcast.operators.panel import TOP_PRODUCTS, product_totals, rank_products
-from shelfcast.schemas import INVOICE_ARRIVALS, LINE_COLUMNS, PANEL_KEY, Schema
+from shelfcast.schemas import INVOICE_ARRIVALS, PANEL_KEY, Schema
 from shelfcast.sources import files
 from shelfcast.sources.batch_tables import AppendTable, KeyedTable
-from shelfcast.streaming.repeats import drop_repeats, first_deliveries
+from shelfcast.streaming.repeats import drop_repeats, first_deliveries, line_digest
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 _SALE_COLUMNS = ("arrival_id", "stock_code", "invoice_ts", "quantity")
@@ -24,10 +24,11 @@ def stream_daily_demand(
     spark: SparkSession, feed_path: str, job_dir: str, *, pace: Pace = CATCH_UP, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """Keep clean demand per product and day in ``daily_demand``; a late line corrects its own day."""
-    lines = cleaning.dated(_demand_feed(spark, feed_path, pace, rules)).select(*LINE_COLUMNS)
+    lines = cleaning.dated(_demand_feed(spark, feed_path, pace, rules))
+    sales = lines.select(line_digest().alias("digest"), "stock_code", sale_day().alias("sale_date"), "quantity")
     totals = (
-        drop_repeats(lines, LINE_COLUMNS)
-        .groupBy("stock_code", sale_day().alias("sale_date"))
+        drop_repeats(sales, ["digest"])
+        .groupBy(*PANEL_KEY)
         .agg(F.sum("quantity").alias("quantity"), F.count("*").alias("line_count"))
     )
     table = KeyedTable(spark, files.join(job_dir, "daily_demand"), dict(totals.dtypes), PANEL_KEY)
@@ -102,7 +103,7 @@ def stream_late_demand(
     late, quantity = F.col("delay_days") > allowance_days, F.col("quantity")
 
     def write(batch: int, lines: DataFrame) -> None:
-        late_lines.append(batch, lines.filter(late))
+        late_lines.append_next(batch, lines.filter(late))
         added = lines.groupBy(sale_day().alias("sale_date")).agg(
             F.count_if(~late).alias("on_time_lines"),
             sum_where(~late, quantity).alias("on_time_qty"),

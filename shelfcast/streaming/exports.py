@@ -9,7 +9,7 @@ from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import cached, materialize, run_together
 from shelfcast.schemas import EXPORT_FILES, Schema
 from shelfcast.sources import deliveries, files
-from shelfcast.sources.batch_tables import AppendTable, KeyedTable
+from shelfcast.sources.batch_tables import AppendTable, KeyedTable, bucket_zone
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 LEDGER: Schema = {
@@ -20,13 +20,20 @@ LEDGER: Schema = {
     "broken_rows": "bigint",
     "net_qty": "bigint",
 }
+VERDICT_LOG: Schema = {"batch_no": "bigint", "file_id": "bigint", "status": "string"}
 
 
 class ExportTables:
-    """What ``stream_exports`` keeps. The ``ledger`` names the delivery that counts for each file name."""
+    """What ``stream_exports`` keeps.
+
+    The ``ledger`` names the delivery that counts for each file name, ``verdicts`` lists every delivery that was
+    checked, and ``waiting`` holds the text of those that still lack a part.
+    """
 
     def __init__(self, spark: SparkSession, job_dir: str):
         self.ledger = KeyedTable(spark, files.join(job_dir, "ledger"), LEDGER, ["file_name"])
+        self.verdicts = AppendTable(spark, files.join(job_dir, "verdicts"), VERDICT_LOG, zone=bucket_zone("file_id"))
+        self.waiting = KeyedTable(spark, files.join(job_dir, "waiting"), deliveries.NUMBERED_ROWS, ["path", "row"])
         self.typed = AppendTable(spark, files.join(job_dir, "lines"), exports.TYPED_LINES)
         self.broken = AppendTable(spark, files.join(job_dir, "broken_lines"), exports.BROKEN_LINES)
         self.refused = AppendTable(
@@ -37,13 +44,20 @@ class ExportTables:
         """The typed table. A resent file's rows replace the earlier ones at the moment the ledger changes."""
         return lookup_join(self.typed.read(), self.ledger.read().select("file_id"), ["file_id"])
 
+    def without_copies(self, batch: int, verdicts: DataFrame) -> DataFrame:
+        """Leave out the deliveries that an earlier batch accepted, or refused for the same reason."""
+        earlier = self.verdicts.read_near(verdicts).filter(F.col("batch_no") < batch)
+        is_copy = (verdicts.file_id == earlier.file_id) & earlier.status.isin(exports.ACCEPTED, verdicts.status)
+        return verdicts.join(earlier, is_copy, "left_anti")
+
     def load(self, batch: int, verdicts: DataFrame, checked: DataFrame) -> None:
         """Store a batch of checked deliveries. The ledger comes last, so it never names unwritten rows."""
         run_together(
             checked.sparkSession,
-            lambda: self.typed.append(batch, exports.loadable_lines(checked)),
-            lambda: self.broken.append(batch, exports.broken_lines(checked)),
-            lambda: self.refused.append(batch, exports.refused_files(verdicts)),
+            lambda: self.typed.append_next(batch, exports.loadable_lines(checked)),
+            lambda: self.broken.append_next(batch, exports.broken_lines(checked)),
+            lambda: self.refused.append_next(batch, exports.refused_files(verdicts)),
+            lambda: self.verdicts.append_next(batch, verdicts.withColumn("batch_no", F.lit(batch).cast("bigint"))),
         )
         self.ledger.merge(batch, _ledger_entries(verdicts, checked), **_latest_delivery())
 
@@ -57,13 +71,16 @@ def stream_exports(spark: SparkSession, drop_dir: str, job_dir: str, *, pace: Pa
     tables = ExportTables(spark, job_dir)
 
     def write(batch: int, text: DataFrame) -> None:
-        numbered = deliveries.number_rows(text)
-        # A delivery that is already in the ledger has merely been copied into the folder again.
-        delivered = materialize(deliveries.delivered_files(numbered).join(tables.ledger.read(), "file_id", "left_anti"))
-        lines = deliveries.delivered_lines(numbered, delivered)
-        verdicts = materialize(exports.verify_files(delivered, lines))
+        numbered = deliveries.number_rows(text).unionByName(tables.waiting.read())
+        parts = materialize(deliveries.delivered_parts(numbered))
+        verdicts = exports.verify_files(deliveries.delivered_files(parts), deliveries.delivered_lines(numbered, parts))
+        verdicts = materialize(tables.without_copies(batch, materialize(verdicts)))
+        lines = deliveries.delivered_lines(numbered, materialize(parts.join(verdicts, "file_id", "left_semi")))
         with cached(exports.check_lines(verdicts, lines)) as checked:
             tables.load(batch, verdicts, checked)
+        # This comes last, so that a batch that is run again still finds the parts that it completed.
+        partial = tables.without_copies(batch, parts.filter("NOT is_complete").withColumn("status", F.lit("partial")))
+        tables.waiting.replace(batch, lookup_join(numbered, partial.select("path"), ["path"]))
 
     feed = read_feed(spark, drop_dir, deliveries.TEXT, pace, "text", recursiveFileLookup="true")
     run_stream(deliveries.with_origin(feed), write, job_dir, pace)

@@ -86,8 +86,8 @@ def stream_model_scoring(
             stale = F.slice("arrived", F.col("new_days") + 1, F.size("arrived"))
             run_together(
                 spark,
-                lambda: forecasts.append(batch, _forecast_after_new_days(products, model)),
-                lambda: out_of_order.append(batch, products.select("stock_code", F.inline(stale))),
+                lambda: forecasts.append_next(batch, _forecast_after_new_days(products, model)),
+                lambda: out_of_order.append_next(batch, products.select("stock_code", F.inline(stale))),
             )
             # The history moves on last, so a repeated batch still finds the days it was scored from.
             history.upsert(batch, products.withColumn("recent", F.slice("timeline", 1, LOOKBACK_DAYS)))
@@ -115,8 +115,8 @@ def stream_forecast_errors(
     def write(batch: int, rows: DataFrame) -> None:
         _, _, span = run_together(
             spark,
-            lambda: actuals.append(batch, rows.filter(~is_entry)),
-            lambda: entries.append(batch, rows.filter(is_entry)),
+            lambda: actuals.append_next(batch, rows.filter(~is_entry)),
+            lambda: entries.append_next(batch, rows.filter(is_entry)),
             lambda: date_span(rows),
         )
         # The span reaches the Parquet scans; the broadcast, of one row per day, drops the days between.

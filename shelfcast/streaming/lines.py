@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import audit, cleaning
-from shelfcast.schemas import INVOICE_ARRIVALS, INVOICE_LINES, LINE_COLUMNS
+from shelfcast.schemas import INVOICE_ARRIVALS, INVOICE_LINES
 from shelfcast.sources import files
 from shelfcast.sources.batch_tables import AppendTable, KeyedTable
-from shelfcast.streaming.repeats import drop_repeats, first_deliveries
+from shelfcast.streaming.repeats import drop_repeats, first_deliveries, line_digest
 from shelfcast.streaming.runner import CATCH_UP, Pace, read_feed, run_stream
 
 
@@ -21,12 +21,12 @@ def stream_clean_lines(
     rejected = AppendTable(spark, files.join(job_dir, "rejected"), dict(cleaning.rejected_lines(feed).dtypes))
 
     def write(batch: int, messages: DataFrame) -> None:
-        clean.append(batch, cleaning.demand_lines(messages, rules))
-        rejected.append(batch, cleaning.rejected_lines(messages, rules))
+        clean.append_next(batch, cleaning.demand_lines(messages, rules))
+        rejected.append_next(batch, cleaning.rejected_lines(messages, rules))
 
-    # A clean line is known by its values alone, a rejected message also by its id.
-    identified = feed.withColumn("rejected_id", F.when(~rules.is_demand(), F.col("arrival_id")))
-    run_stream(drop_repeats(identified, [*LINE_COLUMNS, "rejected_id"]), write, job_dir, pace)
+    # A clean line is known by its values, a rejected message by its id.
+    identity = F.when(rules.is_demand(), line_digest()).otherwise(F.col("arrival_id").cast("string").cast("binary"))
+    run_stream(drop_repeats(feed.withColumn("identity", identity), ["identity"]), write, job_dir, pace)
     return clean.read()
 
 

@@ -4,7 +4,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.schemas import LINE_COLUMNS
+
+
+def line_digest() -> Column:
+    """32 bytes that stand for all eight line columns in a stream's state. JSON keeps null apart from empty."""
+    encoded = F.to_json(F.struct(*LINE_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(encoded, 256))
 
 
 def drop_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.runtime import cached, is_local
 from shelfcast.schemas import Schema, ddl
 from shelfcast.sources import files
+from shelfcast.sources.readers import absence_message, marking_absent
 
 # Spark would otherwise skip, without a word, a file that arrives with a timestamp over a week old.
 _ANY_AGE = "36500d"
@@ -38,15 +40,22 @@ CATCH_UP = Pace()
 def read_feed(
     spark: SparkSession, path: str, schema: Schema, pace: Pace, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Read a folder, which may be partitioned, or a single file as a stream with a declared schema."""
-    reader = spark.readStream.format(file_format).schema(ddl(schema)).options(maxFileAge=_ANY_AGE, **options)
+    """Read a folder, which may be partitioned, or a single file as a stream with a declared schema.
+
+    A Parquet file that lacks a column fails its micro-batch, which is run again once the file is repaired.
+    """
+    reader = spark.readStream.format(file_format).options(maxFileAge=_ANY_AGE, **options)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a file is given as a pattern of one name.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return reader.load(path).select(*schema)
+    if file_format != "parquet":
+        return reader.schema(ddl(schema)).load(path).select(*schema)
+    fault = absence_message(schema)
+    rows = reader.schema(marking_absent(schema)).load(path).filter(F.assert_true(fault.isNull(), fault).isNull())
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in schema.items()))
 
 
 def run_stream(

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from shelfcast.queries.catalog import sql_text
 from shelfcast.schemas import FORECAST_LOG, INVOICE_ARRIVALS, INVOICE_LINES
 from shelfcast.sources.batch_tables import AppendTable
 from shelfcast.sources.line_store import LineStore
-from shelfcast.sources.readers import table_path
+from shelfcast.sources.readers import ANY_ROW_COUNT, table_path
 from tests.awkward_tables import awkward_tables
 from tests.support import arrival, assert_matches_sql, assert_rows, data_files, line, stopped_at, write_parquet
 
@@ -57,7 +58,10 @@ def test_a_holdout_as_long_as_the_panel_stops_a_job_before_it_writes(spark, pane
 
 @pytest.mark.parametrize(
     ("job", "table", "report_count"),
-    [(reports.profile_lines, "invoice_lines", 4), (reports.analyse_panel, "demand_panel", 8)],
+    [
+        (partial(reports.profile_lines, expected_rows=ANY_ROW_COUNT), "invoice_lines", 4),
+        (reports.analyse_panel, "demand_panel", 8),
+    ],
 )
 def test_each_stored_report_equals_the_query_of_its_name(spark, awkward_dir, tmp_path, job, table, report_count):
     job(spark, table_path(awkward_dir, table), str(tmp_path))
@@ -73,8 +77,8 @@ def test_customer_scoring_reports_the_top_spenders(spark, small_dir, tmp_path):
 
 def test_the_chained_run_rebuilds_an_unfinished_panel_and_reuses_a_finished_one(spark, small_dir, tmp_path):
     def run():
-        lines = table_path(small_dir, "invoice_lines")
-        return forecasting.build_and_evaluate(spark, lines, str(tmp_path), params=BoostingParams(trees=1))
+        lines, quick = table_path(small_dir, "invoice_lines"), BoostingParams(trees=1)
+        return forecasting.build_and_evaluate(spark, lines, str(tmp_path), expected_rows=ANY_ROW_COUNT, params=quick)
 
     with stopped_at("/panel"):
         run()
@@ -148,6 +152,47 @@ def test_a_batch_that_appears_after_a_higher_one_is_not_skipped_silently(spark,
         incremental.merge_clean_lines(spark, history, str(tmp_path / "feed"), str(tmp_path / "tables"))
 
 
+@pytest.mark.parametrize(
+    "job", [incremental.merge_clean_lines, incremental.upsert_daily_demand, incremental.refresh_panel]
+)
+def test_a_further_file_of_a_merged_batch_stops_the_job_before_it_writes(spark, tmp_path, job):
+    history = write_parquet(tmp_path / "history.parquet", [line()], INVOICE_LINES)
+    write_parquet(tmp_path / "feed" / "first.parquet", [arrival(1)], INVOICE_ARRIVALS)
+    job(spark, history, str(tmp_path / "feed"), str(tmp_path / "tables"))
+    written = data_files(tmp_path / "tables")
+
+    write_parquet(tmp_path / "feed" / "second.parquet", [arrival(2, quantity=9)], INVOICE_ARRIVALS)
+    with pytest.raises(IntegrityError, match="Batch 1 has changed"):
+        job(spark, history, str(tmp_path / "feed"), str(tmp_path / "tables"))
+    assert data_files(tmp_path / "tables") == written
+
+
+def test_a_file_without_a_column_stops_the_job_and_its_repair_is_merged(spark, tmp_path):
+    history = write_parquet(tmp_path / "history.parquet", [line()], INVOICE_LINES)
+    unpriced = {name: kind for name, kind in INVOICE_ARRIVALS.items() if name != "price"}
+    write_parquet(tmp_path / "feed" / "a.parquet", [arrival(1, price=None)], INVOICE_ARRIVALS)
+    write_parquet(tmp_path / "feed" / "b.parquet", [arrival(2, quantity=9)], unpriced)
+    with pytest.raises(IntegrityError, match="b.parquet lacks the column price"):
+        incremental.merge_clean_lines(spark, history, str(tmp_path / "feed"), str(tmp_path / "tables"))
+    assert not (tmp_path / "tables").exists()
+
+    write_parquet(tmp_path / "feed" / "b.parquet", [arrival(2, quantity=9)], INVOICE_ARRIVALS)
+    log = incremental.merge_clean_lines(spark, history, str(tmp_path / "feed"), str(tmp_path / "tables"))
+    assert_rows(log, [(1, 2, 1, 1, 0, 2)])
+
+
+def test_a_late_forecast_with_a_lower_id_is_merged(spark, tmp_path):
+    def merge(*entries):
+        shared = {"sale_date": date(2011, 3, 7), "issued_ts": datetime(2011, 3, 1), "pred_qty": 1.0}
+        records = [{"forecast_id": number, "stock_code": code, **shared} for number, code in entries]
+        write_parquet(tmp_path / "log" / f"{len(entries)}.parquet", records, FORECAST_LOG)
+        return incremental.upsert_forecasts(spark, str(tmp_path / "log"), str(tmp_path / "table"), loads=1)
+
+    merge((10, "a"))
+    current = merge((5, "b"), (6, "a"), (10, "a"))
+    assert_rows(current.select("stock_code", "forecast_id", "versions"), [("a", 10, 2), ("b", 5, 1)])
+
+
 def test_a_stopped_refresh_leaves_the_old_panel(spark, awkward_dir, lines_path, arrivals_path, tmp_path):
     def run():
         return incremental.refresh_panel(spark, lines_path, arrivals_path, str(tmp_path))

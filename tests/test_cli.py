@@ -16,7 +16,7 @@ def test_options_are_parsed_by_the_types_of_the_job():
 
 def test_a_job_takes_its_options_and_rules_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     lines, panel = table_path(awkward_dir, "invoice_lines"), str(tmp_path / "panel")
-    cli.main(["build-panel", lines, panel, "--products", "1", "--product-pattern", "POST"])
+    cli.main(["build-panel", lines, panel, "--products", "1", "--product-pattern", "POST", "--expected-rows", "-1"])
     assert {row.stock_code for row in spark.read.parquet(panel).collect()} == {"POST"}
     assert "POST" in capsys.readouterr().out
 

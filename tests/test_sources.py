@@ -1,17 +1,19 @@
 import json
+import re
 from datetime import date, datetime
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import runtime
 from shelfcast.errors import IntegrityError
-from shelfcast.schemas import DEMAND_PANEL, INVOICE_LINES
+from shelfcast.schemas import DEMAND_PANEL, INVOICE_LINES, PANEL_KEY
 from shelfcast.sources import sinks
-from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable
-from shelfcast.sources.readers import integrity_verdict, read_invoice_lines, read_panel
-from tests.support import assert_rows, frame, line, lines_frame, write_parquet
+from shelfcast.sources.batch_tables import INITIAL_LOAD, AppendTable, KeyedTable, bucket_zone, month_zone
+from shelfcast.sources.readers import ANY_ROW_COUNT, integrity_verdict, read_invoice_lines, read_panel, read_parquet
+from tests.support import assert_rows, frame, line, lines_frame, panel_frame, stopped_at, write_parquet
 
 STOCK = {"code": "string", "units": "bigint"}
 
@@ -27,11 +29,45 @@ def test_extra_columns_are_dropped_and_the_row_count_is_checked(spark, tmp_path)
         read_invoice_lines(spark, path, expected_rows=3)
 
 
+def test_the_row_count_is_skipped_only_on_request(spark, tmp_path):
+    path = write_parquet(tmp_path / "lines.parquet", [line()], INVOICE_LINES)
+    with pytest.raises(IntegrityError, match="expected row count"):
+        read_invoice_lines(spark, path)
+    assert read_invoice_lines(spark, path, expected_rows=ANY_ROW_COUNT).count() == 1
+    verdicts = [integrity_verdict(spark.read.parquet(path), rows).first().is_intact for rows in (None, ANY_ROW_COUNT)]
+    assert verdicts == [None, True]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_tables_that_pandas_wrote_keep_their_wall_clock_times(spark, spark_settings, tmp_path, zone):
+    spark_settings({"spark.sql.session.timeZone": zone})
+    # The first time does not exist in New York; the second lies before 1970.
+    times = datetime(2011, 3, 13, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)
+    records = [line(invoice_ts=times[0]), line(invoice_ts=times[1], customer_id=None), line(invoice_ts=None)]
+    lines = pd.DataFrame(records)
+    lines.assign(invoice_ts=lines.invoice_ts + pd.Timedelta(999, "ns")).to_parquet(tmp_path / "lines.parquet")
+    panel = pd.DataFrame({"StockCode": ["20001"], "date": pd.to_datetime(["2011-03-13"]), "quantity": [4]})
+    panel.to_parquet(tmp_path / "panel.parquet")
+
+    stored = read_invoice_lines(spark, str(tmp_path / "lines.parquet"), expected_rows=3)
+    assert_rows(stored, lines_frame(spark, *records))
+    assert_rows(read_panel(spark, str(tmp_path / "panel.parquet")), [("20001", date(2011, 3, 13), 4.0)])
+
+
+@pytest.mark.parametrize("quantity", [0.5, 2.9, 1e30])
+def test_a_quantity_that_is_not_a_whole_number_is_refused(spark, tmp_path, quantity):
+    path = write_parquet(tmp_path / "lines.parquet", [line(quantity=quantity)], {**INVOICE_LINES, "quantity": "double"})
+    with pytest.raises(IntegrityError, match="not a whole number"):
+        read_invoice_lines(spark, path, expected_rows=1)
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     partial = {name: kind for name, kind in INVOICE_LINES.items() if name != "price"}
     path = write_parquet(tmp_path / "lines.parquet", [line()], partial)
     with pytest.raises(IntegrityError, match="price"):
-        read_invoice_lines(spark, path)
+        read_invoice_lines(spark, path, expected_rows=1)
+    with pytest.raises(IntegrityError, match="price"):
+        read_parquet(spark, path, INVOICE_LINES)
     assert_rows(integrity_verdict(spark.read.parquet(path), 1), [(1, 1, "price", False)])
 
 
@@ -42,7 +78,8 @@ def test_csv_with_export_headers_is_read_as_typed_lines(spark, tmp_path):
         "Averland,700100,00123,,2,2011-03-07 10:30:00,1.5,\n"
     )
     expected = [line(description='POT 9", BOXED'), line(stock_code="00123", description=None, customer_id=None)]
-    assert_rows(read_invoice_lines(spark, str(tmp_path), file_format="csv"), lines_frame(spark, *expected))
+    lines = read_invoice_lines(spark, str(tmp_path), expected_rows=2, file_format="csv")
+    assert_rows(lines, lines_frame(spark, *expected))
 
 
 def test_a_panel_from_another_tool_is_read_as_a_typed_view(spark, tmp_path):
@@ -58,7 +95,7 @@ def test_a_second_write_replaces_the_first_and_reads_back_exactly(spark, tmp_pat
     lines = lines_frame(spark, line(price=0.1 + 0.2), line(customer_id=None, description='"\n'))
     sinks.save(lines_frame(spark, line(invoice="old")), str(tmp_path / "out"), file_format)
     assert_rows(sinks.write_table(lines, str(tmp_path / "out"), file_format), lines)
-    assert_rows(read_invoice_lines(spark, str(tmp_path / "out"), file_format=file_format), lines)
+    assert_rows(read_invoice_lines(spark, str(tmp_path / "out"), expected_rows=2, file_format=file_format), lines)
 
 
 def test_json_spells_out_undefined_figures(spark, tmp_path):
@@ -110,6 +147,39 @@ def test_merges_apply_once_and_survive_being_folded_into_snapshots(spark, tmp_pa
         table.upsert(4, stock(spark, counted=0))
 
 
+def test_a_hundred_batches_leave_few_folders_to_read(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), {"id": "bigint"}, max_batches=6)
+    table.append(INITIAL_LOAD, spark.range(-1, 0, 1, 1))
+    for batch in range(100):
+        rows = spark.range(batch, batch + 1, 1, 1)
+        if batch == 12:
+            with stopped_at("_merged/0_11_12"):
+                table.append_next(batch, rows)
+        table.append_next(batch, rows)
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 11
+    assert_rows(table.read(), spark.range(-1, 100))
+    with pytest.raises(IntegrityError, match="too late"):
+        table.append(-5, rows)
+
+
+def test_a_search_pushes_its_months_or_buckets_into_the_scan(spark, tmp_path, capsys):
+    def pushed_filters(rows):
+        rows.explain("formatted")
+        return " ".join(re.findall(r"PushedFilters: .*", capsys.readouterr().out))
+
+    days = KeyedTable(spark, str(tmp_path / "days"), DEMAND_PANEL, PANEL_KEY, zone=month_zone("sale_date"))
+    days.replace(INITIAL_LOAD, panel_frame(spark, {"a": range(100)}))
+    found = days.lookup(panel_frame(spark, {"a": [0]}, date(2010, 2, 1)))
+    assert "EqualTo(_zone,201002)" in pushed_filters(found)
+    assert_rows(found, [("a", date(2010, 2, 1), 31.0)])
+
+    codes = AppendTable(spark, str(tmp_path / "codes"), STOCK, zone=bucket_zone("code"))
+    codes.append(INITIAL_LOAD, stock(spark, a=1, b=2, c=3))
+    near = codes.read_near(stock(spark, b=0, z=0))
+    assert "In(_zone" in pushed_filters(near)
+    assert_rows(near, [("b", 2)])
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING, None) or runtime.shared_folder(spark)
     first, second = runtime.new_work_dir(spark, "job"), runtime.new_work_dir(spark, "job")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.boosted import BoostedModel, BoostingParams
 from shelfcast.operators.features import feature_table
 from shelfcast.queries.catalog import sql_text
-from shelfcast.schemas import DEMAND_PANEL, TABLES
+from shelfcast.schemas import DEMAND_PANEL, EXPORT_HEADERS, TABLES
 from shelfcast.sources.deliveries import MANIFEST
 from shelfcast.sources.readers import table_path
 from shelfcast.streaming import customers, demand, forecasts, lines
@@ -106,6 +106,16 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(spark, tmp_path
     assert_rows(demand.stream_top_products(spark, feed, str(tmp_path / "job")), [(1, "20001", 4)])
 
 
+def test_a_file_without_a_column_stops_the_stream_until_it_is_repaired(spark, tmp_path):
+    feed = feed_of(tmp_path, "invoice_arrivals", [[arrival(1), arrival(2, price=None)]])
+    unpriced = {name: kind for name, kind in TABLES["invoice_arrivals"].items() if name != "price"}
+    write_parquet(Path(feed, "late.parquet"), [arrival(3, quantity=5)], unpriced)
+    with pytest.raises(Exception, match="late.parquet lacks the column price"):
+        demand.stream_top_products(spark, feed, str(tmp_path / "job"))
+    write_parquet(Path(feed, "late.parquet"), [arrival(3, quantity=5)], TABLES["invoice_arrivals"])
+    assert_rows(demand.stream_top_products(spark, feed, str(tmp_path / "job")), [(1, "20001", 7)])
+
+
 def test_customer_totals_continue_from_history(spark, awkward_dir, tmp_path):
     history, feed = table_path(awkward_dir, "invoice_lines"), shuffled_feed(tmp_path, "invoice_arrivals")
     job = partial(customers.stream_customer_totals, spark, history, feed, str(tmp_path / "job"), pace=FILE_BY_FILE)
@@ -197,3 +207,32 @@ def test_the_latest_accepted_delivery_of_each_file_is_loaded(spark, spark_settin
     assert_matches_sql(tables.broken.read(), delivered, awkward_dir)
     refused = {Path(row.path).name for row in tables.refused.read().collect()}
     assert refused == {"3.csv", "7.csv", "8.csv", "9.csv", "stray.csv"}
+
+
+def deliver(spark, folder: Path, name: str, quantities: list[object], **manifest: object) -> ExportTables:
+    """Drop a made-up export with a line for each quantity, and let the stream catch up."""
+    rows = [f"700100,20001,TEAPOT,{quantity},2011-03-07 10:30:00,1.5,1,Averland" for quantity in quantities]
+    manifest = {"file_name": "desk.csv", "delivered_ts": "2011-03-07T18:00:00", "expected_rows": 2, **manifest}
+    (folder / "drop").mkdir(exist_ok=True)
+    opening = [f"#{json.dumps(manifest)}", ",".join(EXPORT_HEADERS.values())]
+    (folder / "drop" / name).write_text("\n".join(opening + rows))
+    stream_exports(spark, str(folder / "drop"), str(folder / "job"))
+    return ExportTables(spark, str(folder / "job"))
+
+
+def test_a_superseded_delivery_that_is_dropped_again_is_stored_once(spark, tmp_path):
+    deliver(spark, tmp_path, "first.csv", [1, "many"], file_id=1)
+    deliver(spark, tmp_path, "resent.csv", [2, "many"], file_id=2)
+    tables = deliver(spark, tmp_path, "first again.csv", [1, "many"], file_id=1)
+    assert (tables.typed.read().count(), tables.broken.read().count()) == (2, 2)
+    assert_rows(tables.current_lines().select("file_id", "quantity"), [(2, 2)])
+
+
+def test_a_delivery_in_parts_waits_for_its_last_part(spark, tmp_path):
+    manifest = {"file_id": 1, "expected_rows": 3, "parts": 2}
+    tables = deliver(spark, tmp_path, "end.csv", [30], part=2, **manifest)
+    assert (tables.ledger.read().count(), tables.refused.read().count(), tables.waiting.read().count()) == (0, 0, 3)
+    deliver(spark, tmp_path, "start.csv", [10, 20], part=1, **manifest)
+    deliver(spark, tmp_path, "copy.csv", [30], part=2, **manifest)
+    assert_rows(tables.current_lines().select("line_no", "quantity"), [(1, 10), (2, 20), (3, 30)])
+    assert tables.waiting.read().count() == 0
