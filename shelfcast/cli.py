@@ -10,8 +10,8 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.errors import IntegrityError, SplitError
-from shelfcast.plans import dataset, forecasting, incremental, ingest, reports
+from shelfcast.errors import IntegrityError, ScriptError, SplitError
+from shelfcast.plans import dataset, forecasting, incremental, ingest, reports, sql_script, weekly
 from shelfcast.queries.catalog import all_queries
 from shelfcast.session import build_session
 from shelfcast.streaming import customers, demand, exports, forecasts, lines
@@ -20,6 +20,8 @@ Job = Callable[..., DataFrame]
 
 JOBS: tuple[Job, ...] = (
     ingest.load_transactions,
+    ingest.import_tables,
+    ingest.verify_mirror,
     ingest.verify_exports,
     ingest.ingest_exports,
     ingest.quarantine_exports,
@@ -27,6 +29,7 @@ JOBS: tuple[Job, ...] = (
     dataset.backfill_panel,
     reports.profile_lines,
     reports.analyse_panel,
+    sql_script.run_sql,
     reports.score_customers,
     reports.estimate_reach,
     forecasting.split_panel,
@@ -34,6 +37,7 @@ JOBS: tuple[Job, ...] = (
     forecasting.evaluate_log,
     forecasting.build_and_evaluate,
     forecasting.forecast_ahead,
+    weekly.forecast_weekly,
     incremental.merge_clean_lines,
     incremental.upsert_daily_demand,
     incremental.refresh_panel,
@@ -60,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(local_cores=arguments.local_cores)
     try:
         arguments.run(spark, arguments).show(arguments.show, truncate=False, vertical=arguments.vertical)
-    except (FileExistsError, IntegrityError, SplitError) as error:
+    except (FileExistsError, IntegrityError, ScriptError, SplitError) as error:
         parser.exit(1, f"shelfcast: {error}\n")
 
 

@@ -7,3 +7,7 @@ class IntegrityError(ValueError):
 
 class SplitError(ValueError):
     """A panel cannot be cut into a non-empty training part followed by a non-empty holdout."""
+
+
+class ScriptError(RuntimeError):
+    """A SQL script has a statement that fails, or none with a result."""

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import sale_day
 from shelfcast.functions.numeric import sum_where
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules, has_price, has_quantity
-from shelfcast.operators.cleaning import count_copies, distinct_lines
+from shelfcast.operators.cleaning import blank_nan_prices, count_copies, distinct_lines
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.ranking import grouped_quantile
 from shelfcast.runtime import materialize
+from shelfcast.schemas import LINE_COLUMNS
 
 REPORT_COUNTS = (
     "raw_rows",
@@ -51,8 +53,10 @@ def cleaning_tally(
     Tallied by product and day, one pass over the lines yields both the cleaning report and daily demand.
     """
     copies, kept = F.col("copies"), F.col("kept")
+    # Rejected lines are only counted, so their long texts need not be shuffled.
+    narrowed = lines.withColumns({name: F.when(rules.is_demand(), F.col(name)) for name in ("description", "country")})
     return (
-        count_copies(lines)
+        count_copies(narrowed)
         .withColumn("kept", rules.is_demand())
         .groupBy(*by)
         .agg(
@@ -126,3 +130,32 @@ def bulk_orders(demand: DataFrame, factor: float = BULK_FACTOR) -> DataFrame:
         .select(*demand.columns, "median_qty")
         .distinct()
     )
+
+
+def line_drift(source: DataFrame, mirror: DataFrame) -> DataFrame:
+    """The distinct lines of which two tables hold different numbers of copies. A NaN price equals a null one."""
+    in_source = F.col("in_source")
+    both = source.withColumn("in_source", F.lit(True)).unionByName(mirror.withColumn("in_source", F.lit(False)))
+    return (
+        blank_nan_prices(both)
+        .groupBy(*LINE_COLUMNS)
+        .agg(F.count_if(in_source).alias("source_copies"), F.count_if(~in_source).alias("mirror_copies"))
+        .filter("source_copies != mirror_copies")
+    )
+
+
+def control_totals(lines: DataFrame, panel: DataFrame) -> DataFrame:
+    """Figures for each day of both tables, which their sender can compute as well to confirm a transfer."""
+    shared = (
+        F.count("*").alias("row_count"),
+        F.coalesce(F.sum(F.col("quantity").cast("double")), F.lit(0.0)).alias("net_qty"),
+        F.count_distinct("stock_code").alias("codes"),
+    )
+    of_lines = lines.groupBy(F.lit("invoice_lines").alias("table_name"), sale_day().alias("sale_date")).agg(
+        *shared,
+        F.count_distinct("customer_id").alias("customers"),
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
+    )
+    of_panel = panel.groupBy(F.lit("demand_panel").alias("table_name"), "sale_date").agg(*shared)
+    return of_lines.unionByName(of_panel, allowMissingColumns=True)

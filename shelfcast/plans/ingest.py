@@ -1,12 +1,16 @@
 """Getting raw invoice lines into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, exports
+from shelfcast.errors import IntegrityError
+from shelfcast.operators import audit, cleaning, exports
+from shelfcast.operators.summaries import side_by_side
 from shelfcast.runtime import cached, materialize
 from shelfcast.schemas import EXPORT_FILES, EXPORT_LINES
 from shelfcast.sources import sinks
-from shelfcast.sources.readers import read_invoice_lines, read_parquet
+from shelfcast.sources.files import join
+from shelfcast.sources.readers import read_invoice_lines, read_panel, read_parquet, read_stored_lines
 
 
 def load_transactions(
@@ -26,6 +30,39 @@ def load_transactions(
     return sinks.write_table(cleaning.tag_source_period(cleaning.blank_nan_prices(lines)), output_path)
 
 
+def import_tables(
+    spark: SparkSession, lines_path: str, panel_path: str, output_dir: str, *, expected_rows: int | None = None
+) -> DataFrame:
+    """Take over lines and a panel as single-machine tools write them, and return daily control totals.
+
+    Times may be in nanoseconds and ids in floating point; NaN becomes null. Both inputs are verified before
+    ``invoice_lines`` and ``demand_panel`` are replaced in the output folder, and the totals come from those.
+    """
+    panel = read_panel(spark, panel_path).withColumn("quantity", F.nanvl("quantity", F.lit(None)))
+    lines = cleaning.blank_nan_prices(read_invoice_lines(spark, lines_path, expected_rows=expected_rows))
+    tables = {"invoice_lines.parquet": lines, "demand_panel.parquet": panel}
+    return audit.control_totals(*sinks.write_reports(spark, output_dir, tables, (lines_path, panel_path)).values())
+
+
+def verify_mirror(
+    spark: SparkSession, source_path: str, mirror_path: str, report_dir: str, *, report_only: bool = False
+) -> DataFrame:
+    """Check that a mirror has exactly the lines of its source, and fail on any drift unless told only to report.
+
+    Writes the ``drift``, which it returns, and as JSON a ``verdict`` with both row counts.
+    """
+    source, mirror = read_stored_lines(spark, source_path), read_stored_lines(spark, mirror_path)
+    reports = {"drift": audit.line_drift(source, mirror)}
+    drift = sinks.write_reports(spark, report_dir, reports, (source_path, mirror_path))["drift"]
+    tables = {"source_rows": source, "mirror_rows": mirror, "drifted_lines": drift}
+    counts = side_by_side(*(table.agg(F.count("*").alias(name)) for name, table in tables.items()))
+    verdict = counts.withColumn("is_identical", F.col("drifted_lines") == 0)
+    verdict = sinks.write_table(verdict, join(report_dir, "verdict"), "json").first()
+    if not (verdict.is_identical or report_only):
+        raise IntegrityError(f"{mirror_path} differs from {source_path} in {verdict.drifted_lines} lines.")
+    return drift
+
+
 def verify_exports(spark: SparkSession, files_path: str, lines_path: str, *, strict: bool = False) -> DataFrame:
     """Check the columns and row count of every delivered export; if strict, fail unless all pass."""
     verdicts = exports.verify_files(*_read_exports(spark, files_path, lines_path)).select(*exports.FILE_VERDICTS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import panel_analysis as analysis
 from shelfcast.operators import series
-from shelfcast.plans import reports
+from shelfcast.plans import reports, sql_script
 from shelfcast.queries.inputs import panel_and_holdout, stored_panel
 from shelfcast.runtime import new_work_dir
 from shelfcast.sources.readers import table_path
@@ -87,3 +87,9 @@ def panel_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.product_stats(stored_panel(spark, data_dir))
+
+
+def run_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the standard SQL reports over views of the panel and the raw lines; the last lists dry spells."""
+    paths = table_path(data_dir, "demand_panel"), table_path(data_dir, "invoice_lines")
+    return sql_script.run_sql(spark, *paths, new_work_dir(spark, "sql_reports"))

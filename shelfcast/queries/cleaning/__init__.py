@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions import rules
-from shelfcast.operators import audit, cleaning, returns
+from shelfcast.operators import audit, cleaning, policies, returns
 from shelfcast.queries.inputs import clean_lines, demand_lines, raw_lines
 from shelfcast.runtime import new_work_dir
 from shelfcast.sources.sinks import write_table
@@ -86,3 +86,8 @@ def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.blank_nan_prices(raw_lines(spark, data_dir))
+
+
+def compare_cleaning_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the panel and score the baseline with each cleaning decision reversed in turn."""
+    return policies.compare_policies(raw_lines(spark, data_dir))

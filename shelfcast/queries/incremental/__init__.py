@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import incremental
+from shelfcast.plans import incremental, weekly
 from shelfcast.runtime import new_work_dir
 from shelfcast.sources.readers import table_path
 
@@ -34,5 +34,10 @@ def upsert_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.upsert_forecasts(spark, source, target)
 
 
+def weekly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each weekly load, forecast the 50 best sellers' next seven days, and set them against actual demand."""
+    return weekly.forecast_weekly(spark, *_line_paths(data_dir), new_work_dir(spark, "weekly"))
+
+
 def _line_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "invoice_lines"), table_path(data_dir, "invoice_arrivals")
