@@ -9,22 +9,27 @@ meet there, and the rest are compared word by word.
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.tables import DOC_KEY, Store, bit, cell_array, keyed, scratch_tables, sieved_join, store_result
+from shelfcast.runtime import cached
 
 JACCARD_THRESHOLD = 0.8
-# Words are counted in 2**21 hashed counters, of which every task gets one byte each.
-COUNTER_BITS = 21
+# Words are counted in 2**18 hashed counters. Their table of 1 MB goes to every task and stays in its cache.
+COUNTER_BITS = 18
+# A token is a word's frequency level above this many bits of its hash.
+_HASH_BITS, _LEVELS = 26, 64
 _PLACE = [*DOC_KEY, "line_no"]
 _OTHER_SPACE = "\t\v\f\r"
 # The words of a long line would fill a bitmap of 64 bits, so it also gets one of 256.
-_LONG_LINE_WORDS = 80
-_WIDE_BITMAP = ["quarter_1", "quarter_2", "quarter_3"]
-_OUTLINE = ["size", "bitmap", *_WIDE_BITMAP]
+_LONG_LINE_WORDS = 96
+_QUARTERS = ["quarter_1", "quarter_2", "quarter_3"]
+_OUTLINE = ["size", "bitmap", *_QUARTERS]
+# A word with 2**17 occurrences, this level, could head more lines than one task should hold.
+_COMMON_LEVEL = 2 * 17
 # Long lines often share one rare word by chance, so they must share one more for every so many words.
 _WORDS_PER_EXTRA_MATCH, _MAX_EXTRA_MATCHES = 96, 6
 
@@ -43,16 +48,17 @@ def dedup_lines(
     Texts that share an id are ordered by their hash, and repeated rows all get the same result. Lines of any
     length are compared whole. ``counter_bits`` affects only the speed.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
+    if not (0 < threshold <= 1 and 0 <= counter_bits <= 22):
+        raise ValueError("The threshold must be above 0 and at most 1, and the counter bits from 0 to 22.")
     similarity = _Jaccard(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
     rows = keyed(documents)
     with scratch_tables(documents.sparkSession, "line-dedup") as store:
-        lines = store(_signatures(rows, similarity, counter_bits))
-        firsts = store(_first_of_each_set(lines))
-        repeats = _near_repeats(rows, firsts, similarity, store)
-        kept = firsts.join(repeats, "line", "left_anti").select(_PLACE).union(lines.filter("size = 0").select(_PLACE))
-        numbers = F.sort_array(F.collect_set("line_no")).alias("kept")
+        with cached(_hashed_lines(rows)) as lines:
+            levels = store(_frequency_levels(lines, counter_bits))
+            firsts = store(_first_copies(_signatures(lines, levels, similarity, counter_bits)))
+        suspects = store(_suspects(firsts, similarity))
+        kept = firsts.join(_near_repeats(rows, suspects, similarity, store), "line", "left_anti")
+        numbers = F.sort_array(F.collect_list("line_no")).alias("kept")
         kept_by_document = store_result(kept.groupBy(DOC_KEY).agg(numbers), "kept-lines")
     return _rewrite(rows, kept_by_document)
 
@@ -73,20 +79,25 @@ class _Jaccard:
         """This many common words suffice for two sets whose sizes add up to ``sizes``."""
         return overlap * (self.shared + self.total) >= sizes * self.shared
 
-    def is_possible(self) -> Column:
+    def is_early(self, size: Column, position: Column) -> Column:
+        """The posting passes the positional filter even if its line is the shorter of the two."""
+        return self.is_reached(size - position + self.extra_matches(size), 2 * size)
+
+    def is_possible(self, with_quarters: bool = True) -> Column:
         """The postings ``a`` and ``b`` of one word may be among the first matches of two similar lines."""
         size_a, size_b = F.col("a.size"), F.col("b.size")
         sizes, smaller = size_a + size_b, F.least(size_a, size_b)
-        narrow, *quarters = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("bitmap", *_WIDE_BITMAP))
+        narrow, *quarters = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("bitmap", *_QUARTERS))
         # The narrow bitmap is the wide one folded, so the fourth quarter need not be shuffled.
         quarters.append(reduce(lambda one, other: one.bitwiseXOR(other), quarters, narrow))
 
         def bitmap_filter(*differences: Column) -> Column:
             """Each differing bit stands for a word that only one of the lines has."""
-            differing = sum(map(F.bit_count, differences)).cast("long")
+            differing = reduce(add, map(F.bit_count, differences)).cast("long")
             return differing * (self.shared + self.total) <= sizes * (self.total - self.shared)
 
-        bitmap_filters = bitmap_filter(narrow) & ((smaller < _LONG_LINE_WORDS) | bitmap_filter(*quarters))
+        is_short = smaller < _LONG_LINE_WORDS
+        bitmap_filters = bitmap_filter(narrow) & (is_short | bitmap_filter(*quarters) if with_quarters else is_short)
         length_filter = self.is_reached(smaller, sizes)
         words_left = F.least(size_a - F.col("a.position"), size_b - F.col("b.position"))
         positional_filter = self.is_reached(words_left + self.extra_matches(smaller), sizes)
@@ -109,47 +120,48 @@ def _pieces(line: str) -> Column:
     return F.split(spaced, " ")
 
 
-def _frequency_levels(rows: DataFrame, counter_bits: int) -> Column:
-    """An array with a byte for each counter: the logarithm of how often its words occur in all texts."""
-    counter = F.xxhash64("word").bitwiseAND((1 << counter_bits) - 1).alias("counter")
-    counts = _lines(rows).select(F.explode(_pieces("content")).alias("word")).groupBy(counter).count()
-    packed = counts.selectExpr(
-        "counter div 8 AS cell", "shiftleft(floor(2 * log2(count)), 8 * int(counter % 8)) AS bits"
-    )
+def _words(line: str) -> Column:
+    return F.array_except(_pieces(line), F.array(F.lit("")))
+
+
+def _hashed_lines(rows: DataFrame) -> DataFrame:
+    """Each line's digest, and a 32-bit code for each of its distinct words.
+
+    Words that happen to share a code only make lines look more alike to the filters, which therefore lose nothing.
+    """
+    hashes = F.array_distinct(F.transform(_pieces("content"), lambda word: F.xxhash64(word)))
+    codes = F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), lambda code: F.shiftright(code, 32).cast("int"))
+    return _lines(rows).select(*_PLACE, F.xxhash64("content").alias("digest"), codes.alias("codes"))
+
+
+def _frequency_levels(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """One row with the top bits of each counter's tokens: twice the logarithm of its count in all lines."""
+    counter = F.col("code").bitwiseAND((1 << counter_bits) - 1).alias("cell")
+    counts = lines.select(F.explode_outer("codes").alias("code")).groupBy(counter).count().dropna()
+    level = F.least(F.floor(2 * F.log2("count")), F.lit(_LEVELS - 1)).alias("bits")
+    levels = cell_array(counts.select("cell", level), 1 << counter_bits)
+    return levels.select(F.transform("cells", lambda level: _first_token(level).cast("int")).alias("levels"))
 
-    def unpack(cell: Column) -> Column:
-        return F.array(*(F.shiftright(cell, 8 * byte).bitwiseAND(127).cast("byte") for byte in range(8)))
 
-    return cell_array(packed, (1 << counter_bits) // 8 + 1).select(F.flatten(F.transform("cells", unpack))).scalar()
+def _first_token(level: Column) -> Column:
+    return (level - _LEVELS // 2) * (1 << _HASH_BITS)
 
 
-def _signatures(rows: DataFrame, similarity: _Jaccard, counter_bits: int) -> DataFrame:
-    """For each line, its number of distinct words, a digest and a bitmap of them, and its prefix."""
+def _signatures(lines: DataFrame, levels: DataFrame, similarity: _Jaccard, counter_bits: int) -> DataFrame:
+    """Turn each line's codes into tokens, sorted from rare to common, and keep their number, bitmaps and prefix."""
 
-    def rank(code: Column) -> Column:
-        """The frequency level above the word's hash: one long that names the word and sorts by rarity."""
-        level = F.get("levels", code.bitwiseAND((1 << counter_bits) - 1).cast("int"))
-        return F.shiftleft(F.coalesce(level.cast("long"), F.lit(0)), 56).bitwiseOR(F.shiftrightunsigned(code, 8))
+    def token(code: Column) -> Column:
+        level = F.coalesce(F.get("levels", code.bitwiseAND((1 << counter_bits) - 1)), F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(code, 32 - _HASH_BITS))
 
-    codes = F.array_remove(F.transform(_pieces("content"), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    tokens = F.sort_array(F.transform(F.array_distinct(codes), rank))
     size = F.size("tokens").cast("long")
-    rarest = F.slice("tokens", 1, similarity.prefix_length(size))
-    wide = (F.when(size >= _LONG_LINE_WORDS, _bitmap(quarter)).alias(name) for quarter, name in enumerate(_WIDE_BITMAP))
+    wide = (F.when(size >= _LONG_LINE_WORDS, _bitmap(quarter)).alias(name) for quarter, name in enumerate(_QUARTERS))
+    prefix = F.slice("tokens", 1, similarity.prefix_length(size))
     return (
-        _lines(rows)
         # A lambda may not hold a subquery. This column is used once, so Spark inlines it and copies it nowhere.
-        .withColumn("levels", _frequency_levels(rows, counter_bits))
-        .select(*_PLACE, tokens.alias("tokens"))
-        .select(
-            *_PLACE,
-            size.alias("size"),
-            F.xxhash64("tokens").alias("digest"),
-            _bitmap().alias("bitmap"),
-            *wide,
-            # Shorter hashes make a smaller shuffle. A collision only brings more lines together.
-            F.transform(rarest, lambda token: token.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
-        )
+        lines.withColumn("levels", levels.scalar())
+        .select(*_PLACE, "digest", F.sort_array(F.transform("codes", token)).alias("tokens"))
+        .select(*_PLACE, "digest", size.alias("size"), _bitmap().alias("bitmap"), *wide, prefix.alias("prefix"))
     )
 
 
@@ -163,28 +175,49 @@ def _bitmap(quarter: int | None = None) -> Column:
     return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
 
-def _first_of_each_set(lines: DataFrame) -> DataFrame:
-    """The first line with each set of words, numbered in ``line``. Copies are merged before the shuffle."""
+def _first_copies(lines: DataFrame) -> DataFrame:
+    """The first of equal lines, and every blank one, numbered in ``line``. Copies merge before the shuffle."""
+    place = F.struct(*_PLACE)
     return (
-        lines.filter("size > 0")
-        .groupBy("digest", *_OUTLINE)
-        .agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("prefix").alias("prefix"))
+        lines.groupBy("digest", *_OUTLINE, F.when(F.col("size") == 0, place))
+        .agg(F.min(place).alias("place"), F.first("prefix").alias("prefix"))
         .select(F.monotonically_increasing_id().alias("line"), "place.*", *_OUTLINE, "prefix")
     )
 
 
-def _near_repeats(rows: DataFrame, firsts: DataFrame, similarity: _Jaccard, store: Store) -> DataFrame:
-    """The ``line`` numbers of the distinct lines that resemble an earlier one.
+def _suspects(firsts: DataFrame, similarity: _Jaccard) -> DataFrame:
+    """The postings, a line and a word of its prefix, that may have a partner.
 
-    One match is enough to drop a line, so no step lists the pairs of a family of near copies. A semi join finds
-    the postings that have any possible partner. Each is tried against the earliest posting of its word, which
-    settles most of a family. Only the lines that are still open then meet all their possible partners.
+    A semi join stops at the first one, so it lists no pairs. But Spark cannot split its right side, so the postings
+    of common words go around it and are all suspects. Pairs of long lines have a join of their own, which spares
+    the others their wide bitmaps.
     """
-    postings = firsts.select("line", *_OUTLINE, F.posexplode("prefix").alias("position", "token"))
-    has_partner = similarity.is_possible() & (F.col("a.line") != F.col("b.line"))
-    partnered = postings.alias("a").join(postings.alias("b").hint("merge"), has_partner, "left_semi")
-    suspects = store(partnered.join(firsts.select("line", *_PLACE), "line"))
+    first_common = _first_token(F.lit(_COMMON_LEVEL))
+
+    def postings(lines: Column, *outline: str) -> DataFrame:
+        # Without nulls to look out for, the join's inner loop is much faster.
+        columns = (F.coalesce(name, F.lit(0)).alias(name) for name in ("line", *outline))
+        return firsts.filter(lines).select(*columns, F.posexplode("prefix").alias("position", "token"))
+
+    def partnered(lines: Column, with_quarters: bool) -> DataFrame:
+        outline = _OUTLINE if with_quarters else ["size", "bitmap"]
+        rare = postings(lines, *outline).filter(F.col("token") < first_common)
+        has_partner = similarity.is_possible(with_quarters) & (F.col("a.line") != F.col("b.line"))
+        return rare.alias("a").join(rare.alias("b").hint("merge"), has_partner, "left_semi").drop(*_OUTLINE)
+
+    short = partnered(F.col("size") * similarity.shared < _LONG_LINE_WORDS * similarity.total, with_quarters=False)
+    long = partnered(F.col("size") >= _LONG_LINE_WORDS, with_quarters=True)
+    common = postings(F.array_max("prefix") >= first_common).filter(F.col("token") >= first_common)
+    return short.union(long).union(common).join(firsts.drop("prefix"), "line").distinct()
 
+
+def _near_repeats(rows: DataFrame, suspects: DataFrame, similarity: _Jaccard, store: Store) -> DataFrame:
+    """The ``line`` numbers of the distinct lines that resemble an earlier one.
+
+    One match is enough to drop a line. So each posting is first tried against the earliest posting of its word,
+    which settles most of a family of near copies. Only the lines that are still open then meet all their possible
+    partners.
+    """
     places = store(suspects.select("line", *_PLACE).distinct())
     contents = sieved_join(_lines(rows).dropDuplicates(_PLACE), places, _PLACE)
     contents = store(contents.select("line", "content"))
@@ -200,20 +233,23 @@ def _with_earlier_match(probes: DataFrame, partners: DataFrame, contents: DataFr
     """The lines of ``probes`` that an earlier line of ``partners`` resembles, checked on the words themselves."""
     place_a, place_b = (F.struct(*(f"{side}.{name}" for name in _PLACE)) for side in "ab")
     extra = similarity.extra_matches(F.least("a.size", "b.size"))
+    # Two late postings never match, as in lines that only share a template. The join key keeps them apart.
+    is_early = similarity.is_early(F.col("size"), F.col("position"))
+    probes = probes.withColumn("wants_early", F.explode(F.lit([True, False]))).filter(F.col("wants_early") | is_early)
+    may_match = similarity.is_possible() & (F.col("wants_early") == F.col("is_early")) & (place_b < place_a)
     candidates = (
         probes.alias("a")
-        .join(partners.alias("b"), similarity.is_possible() & (place_b < place_a))
+        .join(partners.withColumn("is_early", is_early).alias("b"), may_match)
         .groupBy("a.line", F.col("b.line").alias("earlier"), extra.alias("extra"))
         .count()
         .filter(F.col("count") > F.col("extra"))
     )
-    words, earlier_words = (F.array_distinct(F.array_remove(_pieces(name), "")) for name in ("content", "original"))
     overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
     sizes = F.size("words").cast("long") + F.size("earlier_words")
     return (
         candidates.join(contents.toDF("earlier", "original"), "earlier")
         .join(contents, "line")
-        .select("line", words.alias("words"), earlier_words.alias("earlier_words"))
+        .select("line", _words("content").alias("words"), _words("original").alias("earlier_words"))
         .groupBy("line")
         .agg(F.bool_or(similarity.is_reached(overlap, sizes)).alias("is_repeat"))
         .filter("is_repeat")

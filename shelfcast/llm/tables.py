@@ -48,8 +48,8 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
 
 
 def bit(position: Column) -> Column:
-    """A long with one bit set, chosen by the lowest six bits of an integer."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+    """A long with one bit set, chosen by the lowest six bits of a 32-bit integer."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 
 def cell_array(bits: DataFrame, cells: int) -> DataFrame:
@@ -78,6 +78,12 @@ def sieved_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return rows.filter(sieve(table, keys)).join(table, list(keys))
 
 
+def sieved_anti_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The wide rows that a stored table does not match. They are read twice, but only the doubtful are shuffled."""
+    is_doubtful = sieve(table, keys)
+    return rows.filter(~is_doubtful).unionByName(rows.filter(is_doubtful).join(table, list(keys), "left_anti"))
+
+
 def in_batches(rows: DataFrame, keys: Sequence[str], item: Column, size: int) -> DataFrame:
     """Each key's items in arrays ``batch`` of at most ``size``; a key with more items gets several rows."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("item"))

@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
-from shelfcast.llm import tables
+from shelfcast.llm import line_dedup, tables
 from shelfcast.llm.line_dedup import dedup_lines
 from shelfcast.llm.queries import deduplicated_lines
 from tests.llm.corpora import bag, corpus_order, documents, edited, odd_documents, prose, stored_rows
@@ -29,7 +29,7 @@ def compare_every_pair(rows, threshold=Fraction(4, 5)):
 def families_of_lines():
     """Lines of many lengths, each in versions that lie on both sides of any threshold."""
     chance, lines = random.Random(3), []
-    for seed, length in enumerate([1, 2, 4, 5, 9, 10, 20, 45, 79, 88, 100, 200, 700]):
+    for seed, length in enumerate([1, 2, 4, 5, 9, 10, 20, 45, 95, 104, 120, 200, 700]):
         words = [f"f{seed}w{number}" for number in range(length)]
         for version in range(30):
             shorter = chance.sample(words, length - chance.randrange(length // 4 + 1))
@@ -40,7 +40,9 @@ def families_of_lines():
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
-def test_no_filter_loses_a_match(spark, threshold):
+def test_no_filter_loses_a_match(spark, monkeypatch, threshold):
+    # Counters with 45 words or more take the way of common words, the others that of rare ones.
+    monkeypatch.setattr(line_dedup, "_COMMON_LEVEL", 11)
     rows = families_of_lines() + odd_documents()
     table = documents(spark, rows)
     result = dedup_lines(table, float(threshold), counter_bits=10)
