@@ -1,6 +1,6 @@
 """Connected components of a graph of any size.
 
-Rounds alternate the two steps of Kiveris et al., "Connected components in MapReduce and beyond" (2014). The
+Iterations alternate the two steps of Kiveris et al., "Connected components in MapReduce and beyond" (2014). The
 large-star step is an aggregate and a join, both of which Spark spreads when one node has most of the links.
 The small-star step is strengthened: a task merges everything that is connected within one of its batches.
 """

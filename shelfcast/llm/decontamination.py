@@ -12,7 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import as_lists, map_batches, map_column, map_rows
-from shelfcast.llm.tables import DOC_KEY, Store, in_batches, keyed, scratch_tables, sieve, sieved_join, store_result
+from shelfcast.llm.tables import (
+    DOC_KEY,
+    Store,
+    in_batches,
+    keyed,
+    scratch_tables,
+    sieve,
+    sieved_anti_join,
+    sieved_join,
+    store_result,
+)
 from shelfcast.llm.tiling import greedy_tiles
 from shelfcast.llm.words import Words, window_hashes
 
@@ -61,7 +71,7 @@ def drop_contaminated(
     """The rows, with all their columns, in which ``find_leaks`` finds no item."""
     rows = keyed(documents)
     leaks = _leaks(rows, benchmark, min_match, threshold).select(DOC_KEY)
-    return rows.select(*DOC_KEY, "row").join(leaks, DOC_KEY, "left_anti").select("row.*")
+    return sieved_anti_join(rows.select(*DOC_KEY, "row"), leaks, DOC_KEY).select("row.*")
 
 
 def _leaks(rows: DataFrame, benchmark: DataFrame, min_match: int, threshold: float) -> DataFrame:

@@ -39,7 +39,7 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, offered: np.ndarray, de
     """Choose up to ``degree`` neighbours for each node from those ``offered``; both have a row of flags per node.
 
     The nearest one is taken, and rules out those that are ``alpha`` times closer to it than to the node. A first
-    round without that slack makes sure that distant directions get an edge before near ones fill the list.
+    pass without that slack makes sure that distant directions get an edge before near ones fill the list.
     """
     candidates = _as_lists(offered, nodes)
     offsets = vectors[candidates] - vectors[nodes, None]

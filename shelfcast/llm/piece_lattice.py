@@ -110,21 +110,21 @@ class PieceLattice:
         return [chunk._replace(end=first), chunk._replace(begin=last)]
 
     def _sweep(self, chunk: Chunk, entries: list[Span]) -> tuple[dict[Span, np.ndarray], dict[Span, Span]]:
-        """For each piece in reach, its best weight from every entry, and its predecessor seen from the first."""
+        """The best weight of each exit from every entry, and each piece's predecessor as seen from the first."""
         text = chunk.text
         weights = dict(zip(entries, np.where(np.eye(len(entries)), 0.0, -np.inf), strict=True))
         predecessors, ending_at = {}, defaultdict(list)
         for entry in entries:
             ending_at[entry[1]].append(entry)
-        spans = [span for start in range(chunk.begin, chunk.end) for span in self._spans_from(text, start)]
-        if chunk.begin < chunk.end and self._is_break(text, chunk.end):
-            spans.append((chunk.end, chunk.end))
-        for start, end in spans:
-            piece = text[start:end]
-            if before := [span for span in ending_at[start] if self._may_follow(text[slice(*span)], piece)]:
-                weights[start, end] = reduce(np.maximum, map(weights.get, before)) + self._scores.get(piece, 0.0)
-                predecessors[start, end] = max(before, key=lambda span: weights[span][0])
-                ending_at[end].append((start, end))
+        ends_at_break = chunk.begin < chunk.end and self._is_break(text, chunk.end)
+        for start in range(chunk.begin, chunk.end + ends_at_break):
+            arrived = {span: weights.pop(span) for span in ending_at.pop(start, ())}
+            for span in self._spans_from(text, start) if start < chunk.end else [(start, start)]:
+                piece = text[slice(*span)]
+                if before := [last for last in arrived if self._may_follow(text[slice(*last)], piece)]:
+                    weights[span] = reduce(np.maximum, map(arrived.get, before)) + self._scores.get(piece, 0.0)
+                    predecessors[span] = max((arrived[last][0], last) for last in before)[1]
+                    ending_at[span[1]].append(span)
         return weights, predecessors
 
     def _best_path(self, chunk: Chunk, entry: Span, exit_: Span) -> list[int]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.decontamination import flag_contaminated
 from shelfcast.llm.embedding_dedup import embedding_components
 from shelfcast.llm.line_dedup import dedup_lines
-from shelfcast.llm.sentence_pieces import decode_pieces, encode_pieces
+from shelfcast.llm.sentence_pieces import encode_and_check
 from shelfcast.llm.sharding import read_shards, write_shards
 from shelfcast.llm.simhash import simhash_components
 from shelfcast.llm.substring_dedup import remove_repeated_passages
@@ -22,7 +22,8 @@ WITH texts AS MATERIALIZED (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words, row_number() OVER () AS row_no
     FROM documents
 ), places AS (
-    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    SELECT row_no, coalesce(doc_id, 9223372036854775807) AS doc_id, len(words) AS n_words,
+           unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
 ), windows AS (
     SELECT *, md5(string_agg(word, ' ') OVER (PARTITION BY row_no ORDER BY place
@@ -89,9 +90,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with SentencePiece, decode it again and say whether the same text came back."""
-    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"))
-    is_same = F.xxhash64(decode_pieces(spark, F.col("ids"))) == F.col("text_hash")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", is_same.alias("round_trip"))
+    return encode_and_check(read_corpus_table(spark, data_dir, "documents"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-Training is spread by iterative parameter mixing (McDonald et al., 2010). In each round every shard of the
+Training is spread by iterative parameter mixing (McDonald et al., 2010). In each epoch every shard of the
 examples learns online from the common state, and the states are averaged. L1 leaves only a few hundred weights,
 which are broadcast, so that scoring is one pass without a shuffle.
 """
@@ -33,14 +33,14 @@ class TrainingParams:
     """How much is learned, and from what.
 
     At most ``max_labelled_ids`` labelled documents are used, chosen by the hash of their id. They are dealt into
-    shards of about ``shard_bytes`` of text, each of which is read ``passes`` times in each of the ``rounds``. The
+    shards of about ``shard_bytes`` of text, each of which is read ``passes`` times in each of the ``epochs``. The
     state that is shared, and thus the model, has at most ``max_features`` coordinates.
     """
 
     learner: FtrlParams = FtrlParams()
     max_labelled_ids: int = 50_000
     shard_bytes: int = 16 << 20
-    rounds: int = 3
+    epochs: int = 3
     passes: int = 3
     max_features: int = 1 << 18
 
@@ -88,8 +88,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, params: TrainingPara
         texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
         examples = store(sieved_join(texts.dropDuplicates(["doc_id", "draw"]), chosen, ["doc_id"]))
         if size := examples.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]:
-            for _ in range(params.rounds):
-                features, state = _mix_round(examples, ceil(size / params.shard_bytes), features, state, params)
+            for _ in range(params.epochs):
+                features, state = _mix_epoch(examples, ceil(size / params.shard_bytes), features, state, params)
     weights = ftrl.weights_of(state, learner)
     return ToxicityModel(features[weights != 0], weights[weights != 0], learner)
 
@@ -105,7 +105,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.filter(model.score(documents.sparkSession, F.col("text")) < TOXIC_SCORE)
 
 
-def _mix_round(
+def _mix_epoch(
     examples: DataFrame, shards: int, features: np.ndarray, state: np.ndarray, params: TrainingParams
 ) -> tuple[np.ndarray, np.ndarray]:
     """Let every shard learn from the given state, and average z and the square root of n over the shards."""

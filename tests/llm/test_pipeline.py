@@ -47,7 +47,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_dir, tmp_path)
     ]
     assert all(table.dtypes == docs.dtypes for table in filtered)
     assert filtered[-1].filter("doc_id = 9005").select("text", "n_chars").collect() == [("fresh1 fresh2", 13)]
-    assert ids_of(encoded) == ids_of(filtered[-1])
+    assert ids_of(encoded.filter("round_trip")) == ids_of(filtered[-1])
     assert encoded.count() > 0.7 * docs.count()
 
 
@@ -68,4 +68,4 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, side_tabl
 
 def test_an_empty_corpus_runs_to_the_end(spark, side_tables):
     result = corpus_pipeline.run(spark, write_documents(side_tables, []))
-    assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids"], 0)
+    assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids", "round_trip"], 0)

@@ -56,6 +56,12 @@ def test_wherever_a_text_is_cut_the_ids_are_those_of_the_library(solvers, text,
     assert ids == library.encode(text)
 
 
+def test_a_cut_deep_inside_a_run_depends_on_where_the_run_began(spark, library):
+    rows = [(shift, "word " * shift + "-" * 700 + " " * 300 + "ab" * 200) for shift in range(4)]
+    encoded = encode_pieces(documents(spark, rows), chunk_chars=150).select("doc_id", "ids")
+    assert bag(encoded) == bag((doc_id, library.encode(text)) for doc_id, text in rows)
+
+
 def test_odd_rows_are_scanned_and_decoded_exactly(spark, library):
     rows = [*odd_documents(), (1, "misunderstandings " * 40)]
     encoded = encode_pieces(documents(spark, rows), chunk_chars=101)

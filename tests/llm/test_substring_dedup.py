@@ -69,7 +69,7 @@ def test_words_whose_hashes_collide_are_not_removed(spark):
 def test_the_query_matches_its_sql(spark, small_dir, tmp_path):
     original = prose(1, 300)
     family = [(5_000 + seed, edited(original, seed % 30, seed % 3)) for seed in range(60)]
-    rows = stored_rows(small_dir, "documents", "doc_id", "text") + family + odd_documents()[:10]
+    rows = stored_rows(small_dir, "documents", "doc_id", "text") + family + odd_documents()
     data_dir = write_documents(tmp_path, rows)
     expected = duckdb.read_parquet(f"{data_dir}/documents.parquet").query("documents", REPEATED_PASSAGES_SQL)
     result = repeated_passages(spark, data_dir)
