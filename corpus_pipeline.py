@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.line_dedup import dedup_lines
 from shelfcast.llm.queries import read_corpus_table, training_labels
-from shelfcast.llm.sentence_pieces import encode_pieces
+from shelfcast.llm.sentence_pieces import encode_and_check
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.toxicity import drop_toxic, train_toxicity
 from shelfcast.runtime import new_work_dir
@@ -31,7 +31,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         updated = updated.withField("n_chars", F.when(cut.n_removed > 0, length).otherwise(cut.original.n_chars))
     is_left = (cut.n_removed == 0) | cut.text.rlike(r"[^\x20\x09-\x0D]")
-    return cut.filter(is_left).select(updated.alias("row")).select("row.*")
+    # A filter would be pushed below the rewriting of the text, which would then be done twice.
+    return cut.select(F.inline(F.when(is_left, F.array(updated))))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``n_tokens`` and SentencePiece ``ids``."""
-    return encode_pieces(docs).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encode_and_check(docs)
 
 
 STAGES = [
