@@ -14,12 +14,25 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import DOC_KEY, Store, bit, cell_array, keyed, scratch_tables, sieved_join, store_result
-from shelfcast.runtime import cached
+from shelfcast.llm.tables import (
+    DOC_KEY,
+    Store,
+    bit,
+    cell_array,
+    keyed,
+    scratch_tables,
+    sieve,
+    sieved_anti_join,
+    sieved_join,
+    store_result,
+)
+from shelfcast.runtime import cached, session_setting
 
 JACCARD_THRESHOLD = 0.8
 # Words are counted in 2**18 hashed counters. Their table of 1 MB goes to every task and stays in its cache.
 COUNTER_BITS = 18
+# With room for all counters, an aggregate's first hash map makes its second, slower one needless.
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 # A token is a word's frequency level above this many bits of its hash.
 _HASH_BITS, _LEVELS = 26, 64
 _PLACE = [*DOC_KEY, "line_no"]
@@ -30,6 +43,8 @@ _QUARTERS = ["quarter_1", "quarter_2", "quarter_3"]
 _OUTLINE = ["size", "bitmap", *_QUARTERS]
 # A word with 2**17 occurrences, this level, could head more lines than one task should hold.
 _COMMON_LEVEL = 2 * 17
+# Up to this many suspects of one word are compared with each other straight away.
+_SMALL_FAMILY = 4
 # Long lines often share one rare word by chance, so they must share one more for every so many words.
 _WORDS_PER_EXTRA_MATCH, _MAX_EXTRA_MATCHES = 96, 6
 
@@ -54,13 +69,12 @@ def dedup_lines(
     rows = keyed(documents)
     with scratch_tables(documents.sparkSession, "line-dedup") as store:
         with cached(_hashed_lines(rows)) as lines:
-            levels = store(_frequency_levels(lines, counter_bits))
+            with session_setting(lines.sparkSession, _FAST_MAP_BITS, str(min(max(counter_bits + 1, 16), 20))):
+                levels = store(_frequency_levels(lines, counter_bits))
             firsts = store(_first_copies(_signatures(lines, levels, similarity, counter_bits)))
-        suspects = store(_suspects(firsts, similarity))
-        kept = firsts.join(_near_repeats(rows, suspects, similarity, store), "line", "left_anti")
-        numbers = F.sort_array(F.collect_list("line_no")).alias("kept")
-        kept_by_document = store_result(kept.groupBy(DOC_KEY).agg(numbers), "kept-lines")
-    return _rewrite(rows, kept_by_document)
+        suspects = store(_suspects(firsts, similarity, store))
+        kept = store_result(_kept_lines(firsts, _near_repeats(rows, suspects, similarity, store)), "kept-lines")
+    return _rewrite(rows, kept)
 
 
 @dataclass(frozen=True)
@@ -125,12 +139,13 @@ def _words(line: str) -> Column:
 
 
 def _hashed_lines(rows: DataFrame) -> DataFrame:
-    """Each line's digest, and a 32-bit code for each of its distinct words.
+    """Each line's digest, and a short code for each of its distinct words.
 
     Words that happen to share a code only make lines look more alike to the filters, which therefore lose nothing.
     """
     hashes = F.array_distinct(F.transform(_pieces("content"), lambda word: F.xxhash64(word)))
-    codes = F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), lambda code: F.shiftright(code, 32).cast("int"))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    codes = F.transform(hashes, lambda code: F.shiftrightunsigned(code, 64 - _HASH_BITS).cast("int"))
     return _lines(rows).select(*_PLACE, F.xxhash64("content").alias("digest"), codes.alias("codes"))
 
 
@@ -147,12 +162,15 @@ def _first_token(level: Column) -> Column:
     return (level - _LEVELS // 2) * (1 << _HASH_BITS)
 
 
+def _is_common(token: Column) -> Column:
+    return token >= _first_token(F.lit(_COMMON_LEVEL))
+
+
 def _signatures(lines: DataFrame, levels: DataFrame, similarity: _Jaccard, counter_bits: int) -> DataFrame:
     """Turn each line's codes into tokens, sorted from rare to common, and keep their number, bitmaps and prefix."""
 
     def token(code: Column) -> Column:
-        level = F.coalesce(F.get("levels", code.bitwiseAND((1 << counter_bits) - 1)), F.lit(0))
-        return level.bitwiseOR(F.shiftrightunsigned(code, 32 - _HASH_BITS))
+        return F.coalesce(F.get("levels", code.bitwiseAND((1 << counter_bits) - 1)), F.lit(0)).bitwiseOR(code)
 
     size = F.size("tokens").cast("long")
     wide = (F.when(size >= _LONG_LINE_WORDS, _bitmap(quarter)).alias(name) for quarter, name in enumerate(_QUARTERS))
@@ -185,47 +203,46 @@ def _first_copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def _suspects(firsts: DataFrame, similarity: _Jaccard) -> DataFrame:
+def _suspects(firsts: DataFrame, similarity: _Jaccard, store: Store) -> DataFrame:
     """The postings, a line and a word of its prefix, that may have a partner.
 
     A semi join stops at the first one, so it lists no pairs. But Spark cannot split its right side, so the postings
     of common words go around it and are all suspects. Pairs of long lines have a join of their own, which spares
     the others their wide bitmaps.
     """
-    first_common = _first_token(F.lit(_COMMON_LEVEL))
-
-    def postings(lines: Column, *outline: str) -> DataFrame:
-        # Without nulls to look out for, the join's inner loop is much faster.
-        columns = (F.coalesce(name, F.lit(0)).alias(name) for name in ("line", *outline))
-        return firsts.filter(lines).select(*columns, F.posexplode("prefix").alias("position", "token"))
 
     def partnered(lines: Column, with_quarters: bool) -> DataFrame:
         outline = _OUTLINE if with_quarters else ["size", "bitmap"]
-        rare = postings(lines, *outline).filter(F.col("token") < first_common)
+        # Without nulls to look out for, the join's inner loop is much faster.
+        columns = (F.coalesce(name, F.lit(0)).alias(name) for name in ("line", *outline))
+        postings = firsts.filter(lines).select(*columns, F.posexplode("prefix").alias("position", "token"))
+        rare = postings.filter(~_is_common(F.col("token")))
         has_partner = similarity.is_possible(with_quarters) & (F.col("a.line") != F.col("b.line"))
         return rare.alias("a").join(rare.alias("b").hint("merge"), has_partner, "left_semi").drop(*_OUTLINE)
 
     short = partnered(F.col("size") * similarity.shared < _LONG_LINE_WORDS * similarity.total, with_quarters=False)
     long = partnered(F.col("size") >= _LONG_LINE_WORDS, with_quarters=True)
-    common = postings(F.array_max("prefix") >= first_common).filter(F.col("token") >= first_common)
-    return short.union(long).union(common).join(firsts.drop("prefix"), "line").distinct()
+    common = firsts.select("line", F.posexplode("prefix").alias("position", "token")).filter(_is_common(F.col("token")))
+    return sieved_join(firsts.drop("prefix"), store(short.union(long).union(common)), ["line"])
 
 
 def _near_repeats(rows: DataFrame, suspects: DataFrame, similarity: _Jaccard, store: Store) -> DataFrame:
-    """The ``line`` numbers of the distinct lines that resemble an earlier one.
+    """The distinct lines that resemble an earlier one.
 
-    One match is enough to drop a line. So each posting is first tried against the earliest posting of its word,
-    which settles most of a family of near copies. Only the lines that are still open then meet all their possible
-    partners.
+    One match is enough to drop a line. So where many suspects share a word, each is first tried against the
+    earliest, which settles most of a family of near copies. Only the lines that are still open then meet all their
+    possible partners.
     """
     places = store(suspects.select("line", *_PLACE).distinct())
-    contents = sieved_join(_lines(rows).dropDuplicates(_PLACE), places, _PLACE)
-    contents = store(contents.select("line", "content"))
-
-    posting = F.struct(*_PLACE, "line", *_OUTLINE, "position")
-    earliest = suspects.groupBy("token").agg(F.min(posting).alias("posting")).select("token", "posting.*")
-    settled = store(_with_earlier_match(suspects, earliest, contents, similarity))
-    still_open = suspects.join(settled, "line", "left_anti")
+    texts = rows.filter(sieve(places, DOC_KEY))
+    contents = store(sieved_join(_lines(texts).dropDuplicates(_PLACE), places, _PLACE))
+
+    crowded = store(suspects.groupBy("token").count().filter(F.col("count") > _SMALL_FAMILY))
+    posting = F.min(F.struct(*_PLACE, "line", *_OUTLINE, "position")).alias("posting")
+    members = store(sieved_join(suspects, crowded, ["token"]).drop("count"))
+    earliest = members.groupBy("token").agg(posting).select("token", "posting.*")
+    settled = store(_with_earlier_match(members, earliest, contents, similarity))
+    still_open = sieved_anti_join(suspects, settled, ["line"])
     return settled.union(_with_earlier_match(still_open, suspects, contents, similarity))
 
 
@@ -247,16 +264,24 @@ def _with_earlier_match(probes: DataFrame, partners: DataFrame, contents: DataFr
     overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
     sizes = F.size("words").cast("long") + F.size("earlier_words")
     return (
-        candidates.join(contents.toDF("earlier", "original"), "earlier")
+        candidates.join(contents.selectExpr("line AS earlier", "content AS original"), "earlier")
         .join(contents, "line")
-        .select("line", _words("content").alias("words"), _words("original").alias("earlier_words"))
-        .groupBy("line")
+        .withColumns({"words": _words("content"), "earlier_words": _words("original")})
+        .groupBy("line", *_PLACE)
         .agg(F.bool_or(similarity.is_reached(overlap, sizes)).alias("is_repeat"))
         .filter("is_repeat")
-        .select("line")
     )
 
 
+def _kept_lines(firsts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """For each document, the numbers of its lines that stay. A first copy sets a bit, and a near repeat clears it."""
+    start = F.col("line_no").bitwiseAND(-64).alias("start")
+    both = firsts.select(_PLACE).union(repeats.select(_PLACE))
+    masks = both.groupBy(*DOC_KEY, start).agg(F.bit_xor(bit(F.col("line_no"))).alias("mask"))
+    numbers = F.filter(F.sequence("start", F.col("start") + 63), lambda number: bit(number).bitwiseAND(masks.mask) != 0)
+    return masks.groupBy(DOC_KEY).agg(F.sort_array(F.flatten(F.collect_list(numbers))).alias("kept"))
+
+
 def _rewrite(rows: DataFrame, kept_by_document: DataFrame) -> DataFrame:
     kept = F.coalesce("kept", F.array())
     split = (
