@@ -134,10 +134,6 @@ def _pieces(line: str) -> Column:
     return F.split(spaced, " ")
 
 
-def _words(line: str) -> Column:
-    return F.array_except(_pieces(line), F.array(F.lit("")))
-
-
 def _hashed_lines(rows: DataFrame) -> DataFrame:
     """Each line's digest, and a short code for each of its distinct words.
 
@@ -194,12 +190,16 @@ def _bitmap(quarter: int | None = None) -> Column:
 
 
 def _first_copies(lines: DataFrame) -> DataFrame:
-    """The first of equal lines, and every blank one, numbered in ``line``. Copies merge before the shuffle."""
+    """The first of equal lines, and every blank one, numbered in ``line``. Copies merge before the shuffle.
+
+    The few prefixes with a common word are also kept as ``common_prefix``, to be found without reading the rest.
+    """
     place = F.struct(*_PLACE)
     return (
         lines.groupBy("digest", *_OUTLINE, F.when(F.col("size") == 0, place))
         .agg(F.min(place).alias("place"), F.first("prefix").alias("prefix"))
         .select(F.monotonically_increasing_id().alias("line"), "place.*", *_OUTLINE, "prefix")
+        .withColumn("common_prefix", F.when(_is_common(F.array_max("prefix")), F.col("prefix")))
     )
 
 
@@ -222,8 +222,9 @@ def _suspects(firsts: DataFrame, similarity: _Jaccard, store: Store) -> DataFram
 
     short = partnered(F.col("size") * similarity.shared < _LONG_LINE_WORDS * similarity.total, with_quarters=False)
     long = partnered(F.col("size") >= _LONG_LINE_WORDS, with_quarters=True)
-    common = firsts.select("line", F.posexplode("prefix").alias("position", "token")).filter(_is_common(F.col("token")))
-    return sieved_join(firsts.drop("prefix"), store(short.union(long).union(common)), ["line"])
+    common = firsts.select("line", F.posexplode("common_prefix").alias("position", "token"))
+    postings = store(short.union(long).union(common.filter(_is_common(F.col("token")))))
+    return sieved_join(firsts.select("line", *_PLACE, *_OUTLINE), postings, ["line"])
 
 
 def _near_repeats(rows: DataFrame, suspects: DataFrame, similarity: _Jaccard, store: Store) -> DataFrame:
@@ -249,7 +250,7 @@ def _near_repeats(rows: DataFrame, suspects: DataFrame, similarity: _Jaccard, st
 def _with_earlier_match(probes: DataFrame, partners: DataFrame, contents: DataFrame, similarity: _Jaccard) -> DataFrame:
     """The lines of ``probes`` that an earlier line of ``partners`` resembles, checked on the words themselves."""
     place_a, place_b = (F.struct(*(f"{side}.{name}" for name in _PLACE)) for side in "ab")
-    extra = similarity.extra_matches(F.least("a.size", "b.size"))
+    sizes, extra = F.col("a.size") + F.col("b.size"), similarity.extra_matches(F.least("a.size", "b.size"))
     # Two late postings never match, as in lines that only share a template. The join key keeps them apart.
     is_early = similarity.is_early(F.col("size"), F.col("position"))
     probes = probes.withColumn("wants_early", F.explode(F.lit([True, False]))).filter(F.col("wants_early") | is_early)
@@ -257,18 +258,19 @@ def _with_earlier_match(probes: DataFrame, partners: DataFrame, contents: DataFr
     candidates = (
         probes.alias("a")
         .join(partners.withColumn("is_early", is_early).alias("b"), may_match)
-        .groupBy("a.line", F.col("b.line").alias("earlier"), extra.alias("extra"))
+        .groupBy("a.line", F.col("b.line").alias("earlier"), sizes.alias("sizes"), extra.alias("extra"))
         .count()
         .filter(F.col("count") > F.col("extra"))
     )
-    overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
-    sizes = F.size("words").cast("long") + F.size("earlier_words")
+    # The two spaces make sure that one of the distinct pieces is the empty one.
+    both = F.concat_ws("  ", "content", "original")
+    overlap = F.col("sizes") - (F.size(F.array_distinct(_pieces("both"))) - 1)
     return (
         candidates.join(contents.selectExpr("line AS earlier", "content AS original"), "earlier")
         .join(contents, "line")
-        .withColumns({"words": _words("content"), "earlier_words": _words("original")})
+        .withColumn("both", both)
         .groupBy("line", *_PLACE)
-        .agg(F.bool_or(similarity.is_reached(overlap, sizes)).alias("is_repeat"))
+        .agg(F.bool_or(similarity.is_reached(overlap, F.col("sizes"))).alias("is_repeat"))
         .filter("is_repeat")
     )
 
@@ -286,7 +288,8 @@ def _rewrite(rows: DataFrame, kept_by_document: DataFrame) -> DataFrame:
     kept = F.coalesce("kept", F.array())
     split = (
         rows.select(*DOC_KEY, "row")
-        .join(kept_by_document, DOC_KEY, "left")
+        # Line numbers are far smaller than their texts, so hashing them is safe and spares sorting the texts.
+        .join(kept_by_document.hint("shuffle_hash"), DOC_KEY, "left")
         .select("row", kept.alias("kept"), F.split("row.text", "\n").alias("lines"))
     )
     text = F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n")
