@@ -40,7 +40,7 @@ _OTHER_SPACE = "\t\v\f\r"
 # The words of a long line would fill a bitmap of 64 bits, so it also gets one of 256.
 _LONG_LINE_WORDS = 96
 _QUARTERS = ["quarter_1", "quarter_2", "quarter_3"]
-_OUTLINE = ["size", "bitmap", *_QUARTERS]
+_BITMAPS = ["bitmap", *_QUARTERS]
 # A word with 2**17 occurrences, this level, could head more lines than one task should hold.
 _COMMON_LEVEL = 2 * 17
 # Up to this many suspects of one word are compared with each other straight away.
@@ -99,9 +99,9 @@ class _Jaccard:
 
     def is_possible(self, with_quarters: bool = True) -> Column:
         """The postings ``a`` and ``b`` of one word may be among the first matches of two similar lines."""
-        size_a, size_b = F.col("a.size"), F.col("b.size")
+        (size_a, position_a), (size_b, position_b) = _unpack("a.slot"), _unpack("b.slot")
         sizes, smaller = size_a + size_b, F.least(size_a, size_b)
-        narrow, *quarters = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("bitmap", *_QUARTERS))
+        narrow, *quarters = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _BITMAPS)
         # The narrow bitmap is the wide one folded, so the fourth quarter need not be shuffled.
         quarters.append(reduce(lambda one, other: one.bitwiseXOR(other), quarters, narrow))
 
@@ -113,7 +113,7 @@ class _Jaccard:
         is_short = smaller < _LONG_LINE_WORDS
         bitmap_filters = bitmap_filter(narrow) & (is_short | bitmap_filter(*quarters) if with_quarters else is_short)
         length_filter = self.is_reached(smaller, sizes)
-        words_left = F.least(size_a - F.col("a.position"), size_b - F.col("b.position"))
+        words_left = F.least(size_a - position_a, size_b - position_b)
         positional_filter = self.is_reached(words_left + self.extra_matches(smaller), sizes)
         return (F.col("a.token") == F.col("b.token")) & bitmap_filters & length_filter & positional_filter
 
@@ -196,9 +196,9 @@ def _first_copies(lines: DataFrame) -> DataFrame:
     """
     place = F.struct(*_PLACE)
     return (
-        lines.groupBy("digest", *_OUTLINE, F.when(F.col("size") == 0, place))
+        lines.groupBy("digest", "size", *_BITMAPS, F.when(F.col("size") == 0, place))
         .agg(F.min(place).alias("place"), F.first("prefix").alias("prefix"))
-        .select(F.monotonically_increasing_id().alias("line"), "place.*", *_OUTLINE, "prefix")
+        .select(F.monotonically_increasing_id().alias("line"), "place.*", "size", *_BITMAPS, "prefix")
         .withColumn("common_prefix", F.when(_is_common(F.array_max("prefix")), F.col("prefix")))
     )
 
@@ -212,19 +212,29 @@ def _suspects(firsts: DataFrame, similarity: _Jaccard, store: Store) -> DataFram
     """
 
     def partnered(lines: Column, with_quarters: bool) -> DataFrame:
-        outline = _OUTLINE if with_quarters else ["size", "bitmap"]
-        # Without nulls to look out for, the join's inner loop is much faster.
-        columns = (F.coalesce(name, F.lit(0)).alias(name) for name in ("line", *outline))
-        postings = firsts.filter(lines).select(*columns, F.posexplode("prefix").alias("position", "token"))
-        rare = postings.filter(~_is_common(F.col("token")))
+        bitmaps = _BITMAPS if with_quarters else ["bitmap"]
+        rare = _postings(firsts.filter(lines), "prefix", *bitmaps).filter(~_is_common(F.col("token")))
         has_partner = similarity.is_possible(with_quarters) & (F.col("a.line") != F.col("b.line"))
-        return rare.alias("a").join(rare.alias("b").hint("merge"), has_partner, "left_semi").drop(*_OUTLINE)
+        return rare.alias("a").join(rare.alias("b").hint("merge"), has_partner, "left_semi").drop(*_BITMAPS)
 
     short = partnered(F.col("size") * similarity.shared < _LONG_LINE_WORDS * similarity.total, with_quarters=False)
     long = partnered(F.col("size") >= _LONG_LINE_WORDS, with_quarters=True)
-    common = firsts.select("line", F.posexplode("common_prefix").alias("position", "token"))
-    postings = store(short.union(long).union(common.filter(_is_common(F.col("token")))))
-    return sieved_join(firsts.select("line", *_PLACE, *_OUTLINE), postings, ["line"])
+    common = _postings(firsts, "common_prefix").filter(_is_common(F.col("token")))
+    return sieved_join(firsts.select("line", *_PLACE, *_BITMAPS), store(short.union(long).union(common)), ["line"])
+
+
+def _postings(lines: DataFrame, prefix: str, *bitmaps: str) -> DataFrame:
+    """A row for each ``token`` of a prefix. Its ``slot`` holds the line's size above the token's position.
+
+    These rows are most of the join's cost. They are kept narrow, and free of nulls that it would have to test for.
+    """
+    columns = (F.coalesce(name, F.lit(0)).alias(name) for name in ("line", "size", *bitmaps))
+    tokens = lines.select(*columns, F.posexplode(prefix).alias("position", "token"))
+    return tokens.select("token", "line", (F.shiftleft("size", 32) + F.col("position")).alias("slot"), *bitmaps)
+
+
+def _unpack(slot: str) -> tuple[Column, Column]:
+    return F.shiftright(slot, 32), F.col(slot).bitwiseAND(2**32 - 1)
 
 
 def _near_repeats(rows: DataFrame, suspects: DataFrame, similarity: _Jaccard, store: Store) -> DataFrame:
@@ -239,7 +249,7 @@ def _near_repeats(rows: DataFrame, suspects: DataFrame, similarity: _Jaccard, st
     contents = store(sieved_join(_lines(texts).dropDuplicates(_PLACE), places, _PLACE))
 
     crowded = store(suspects.groupBy("token").count().filter(F.col("count") > _SMALL_FAMILY))
-    posting = F.min(F.struct(*_PLACE, "line", *_OUTLINE, "position")).alias("posting")
+    posting = F.min(F.struct(*_PLACE, "line", "slot", *_BITMAPS)).alias("posting")
     members = store(sieved_join(suspects, crowded, ["token"]).drop("count"))
     earliest = members.groupBy("token").agg(posting).select("token", "posting.*")
     settled = store(_with_earlier_match(members, earliest, contents, similarity))
@@ -250,9 +260,10 @@ def _near_repeats(rows: DataFrame, suspects: DataFrame, similarity: _Jaccard, st
 def _with_earlier_match(probes: DataFrame, partners: DataFrame, contents: DataFrame, similarity: _Jaccard) -> DataFrame:
     """The lines of ``probes`` that an earlier line of ``partners`` resembles, checked on the words themselves."""
     place_a, place_b = (F.struct(*(f"{side}.{name}" for name in _PLACE)) for side in "ab")
-    sizes, extra = F.col("a.size") + F.col("b.size"), similarity.extra_matches(F.least("a.size", "b.size"))
+    (size_a, _), (size_b, _) = _unpack("a.slot"), _unpack("b.slot")
+    sizes, extra = size_a + size_b, similarity.extra_matches(F.least(size_a, size_b))
     # Two late postings never match, as in lines that only share a template. The join key keeps them apart.
-    is_early = similarity.is_early(F.col("size"), F.col("position"))
+    is_early = similarity.is_early(*_unpack("slot"))
     probes = probes.withColumn("wants_early", F.explode(F.lit([True, False]))).filter(F.col("wants_early") | is_early)
     may_match = similarity.is_possible() & (F.col("wants_early") == F.col("is_early")) & (place_b < place_a)
     candidates = (
@@ -279,8 +290,9 @@ def _kept_lines(firsts: DataFrame, repeats: DataFrame) -> DataFrame:
     """For each document, the numbers of its lines that stay. A first copy sets a bit, and a near repeat clears it."""
     start = F.col("line_no").bitwiseAND(-64).alias("start")
     both = firsts.select(_PLACE).union(repeats.select(_PLACE))
-    masks = both.groupBy(*DOC_KEY, start).agg(F.bit_xor(bit(F.col("line_no"))).alias("mask"))
-    numbers = F.filter(F.sequence("start", F.col("start") + 63), lambda number: bit(number).bitwiseAND(masks.mask) != 0)
+    flags = F.bit_xor(bit(F.col("line_no"))).alias("flags")
+    masks = both.groupBy(*DOC_KEY, start).agg(flags, F.max("line_no").alias("end"))
+    numbers = F.filter(F.sequence("start", "end"), lambda number: bit(number).bitwiseAND(F.col("flags")) != 0)
     return masks.groupBy(DOC_KEY).agg(F.sort_array(F.flatten(F.collect_list(numbers))).alias("kept"))
 
 
