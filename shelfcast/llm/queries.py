@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.decontamination import flag_contaminated
 from shelfcast.llm.embedding_dedup import embedding_components
 from shelfcast.llm.line_dedup import dedup_lines
-from shelfcast.llm.sentence_pieces import encode_and_check
+from shelfcast.llm.sentence_pieces import check_round_trip, encode_pieces
 from shelfcast.llm.sharding import read_shards, write_shards
 from shelfcast.llm.simhash import simhash_components
 from shelfcast.llm.substring_dedup import remove_repeated_passages
@@ -90,7 +90,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with SentencePiece, decode it again and say whether the same text came back."""
-    return encode_and_check(read_corpus_table(spark, data_dir, "documents"))
+    return check_round_trip(encode_pieces(read_corpus_table(spark, data_dir, "documents")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,11 +69,10 @@ def decode_pieces(spark: SparkSession, ids: Column, model_file: str = SENTENCEPI
     return map_column(spark, ids, decode, "string")
 
 
-def encode_and_check(documents: DataFrame, model_file: str = SENTENCEPIECE_FILE) -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens``, ``ids``, and whether decoding them makes the ``round_trip``."""
-    is_same = F.xxhash64(decode_pieces(documents.sparkSession, F.col("ids"), model_file)) == F.col("text_hash")
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encode_pieces(documents, model_file).select("doc_id", n_tokens, "ids", is_same.alias("round_trip"))
+def check_round_trip(encoded: DataFrame, model_file: str = SENTENCEPIECE_FILE) -> DataFrame:
+    """From ``encode_pieces``: ``doc_id``, ``n_tokens``, ``ids``, and whether decoding makes the ``round_trip``."""
+    is_same = F.xxhash64(decode_pieces(encoded.sparkSession, F.col("ids"), model_file)) == F.col("text_hash")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", is_same.alias("round_trip"))
 
 
 def _scan(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
