@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.line_dedup import dedup_lines
 from shelfcast.llm.queries import read_corpus_table, training_labels
-from shelfcast.llm.sentence_pieces import encode_and_check
+from shelfcast.llm.sentence_pieces import check_round_trip, encode_pieces
 from shelfcast.llm.simhash import drop_near_duplicates
+from shelfcast.llm.tables import store_result
 from shelfcast.llm.toxicity import drop_toxic, train_toxicity
 from shelfcast.runtime import new_work_dir
 from shelfcast.sources import files, sinks
@@ -46,7 +47,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    return encode_and_check(docs)
+    # Stored in between, so that a task needs one Python worker instead of two.
+    return check_round_trip(store_result(encode_pieces(docs), "piece-ids"))
 
 
 STAGES = [
