@@ -304,12 +304,18 @@ def _rewrite(rows: DataFrame, kept_by_document: DataFrame) -> DataFrame:
         .join(kept_by_document.hint("shuffle_hash"), DOC_KEY, "left")
         .select("row", kept.alias("kept"), F.split("row.text", "\n").alias("lines"))
     )
-    text = F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n")
+
+    def join_kept(lines: Column) -> Column:
+        return F.array_join(F.transform("kept", lambda number: F.get(lines, number)), "\n")
+
+    # A caller's filter inlines the split. Passed as an argument it still runs once, not once for each kept line.
+    shortened = F.transform(F.array("lines"), join_kept)[0]
     n_lines = F.coalesce(F.array_size("lines"), F.lit(0)).cast("long")
+    n_removed = n_lines - F.size("kept")
     rewritten = (
         F.col("row")
-        .withField("text", F.when(F.col("lines").isNotNull(), text))
+        .withField("text", F.when(n_removed > 0, shortened).otherwise(F.col("row.text")))
         .withField("n_lines", n_lines)
-        .withField("n_removed", n_lines - F.size("kept"))
+        .withField("n_removed", n_removed)
     )
     return split.select(rewritten.alias("row")).select("row.*")

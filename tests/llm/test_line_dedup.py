@@ -72,5 +72,14 @@ def test_the_standard_table_is_deduplicated_without_python(spark, small_dir, cap
     assert bag(result) == compare_every_pair(stored_rows(small_dir, "documents", "doc_id", "text"))
 
 
+def test_a_later_filter_does_not_split_the_text_again_for_each_line(spark, capsys):
+    lines = [f"line{number}" for number in range(5_000)]
+    table = documents(spark, [(1, "line0"), (2, "\n".join(lines))]).select("doc_id", "text")
+    result = dedup_lines(table, counter_bits=10).filter("text LIKE 'line1%'")
+    result.explain()
+    assert "lambdafunction(split(" not in capsys.readouterr().out
+    assert bag(result) == bag([(2, "\n".join(lines[1:]), 5_000, 1)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert dedup_lines(documents(spark, []), counter_bits=4).count() == 0
