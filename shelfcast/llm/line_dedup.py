@@ -135,14 +135,19 @@ def _pieces(line: str) -> Column:
 
 
 def _hashed_lines(rows: DataFrame) -> DataFrame:
-    """Each line's digest, and a short code for each of its distinct words.
+    """Each line's digest, the number of its distinct words as ``size``, and a short code for each of them.
 
     Words that happen to share a code only make lines look more alike to the filters, which therefore lose nothing.
     """
     hashes = F.array_distinct(F.transform(_pieces("content"), lambda word: F.xxhash64(word)))
     hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
-    codes = F.transform(hashes, lambda code: F.shiftrightunsigned(code, 64 - _HASH_BITS).cast("int"))
-    return _lines(rows).select(*_PLACE, F.xxhash64("content").alias("digest"), codes.alias("codes"))
+    codes = F.transform("hashes", lambda code: F.shiftrightunsigned(code, 64 - _HASH_BITS).cast("int"))
+    return (
+        _lines(rows)
+        # Used twice, the hashes stay a compiled step. Inlined into the transform, they would be interpreted.
+        .select(*_PLACE, F.xxhash64("content").alias("digest"), hashes.alias("hashes"))
+        .select(*_PLACE, "digest", F.size("hashes").cast("long").alias("size"), codes.alias("codes"))
+    )
 
 
 def _frequency_levels(lines: DataFrame, counter_bits: int) -> DataFrame:
@@ -168,14 +173,14 @@ def _signatures(lines: DataFrame, levels: DataFrame, similarity: _Jaccard, count
     def token(code: Column) -> Column:
         return F.coalesce(F.get("levels", code.bitwiseAND((1 << counter_bits) - 1)), F.lit(0)).bitwiseOR(code)
 
-    size = F.size("tokens").cast("long")
+    size = F.col("size")
     wide = (F.when(size >= _LONG_LINE_WORDS, _bitmap(quarter)).alias(name) for quarter, name in enumerate(_QUARTERS))
     prefix = F.slice("tokens", 1, similarity.prefix_length(size))
     return (
         # A lambda may not hold a subquery. This column is used once, so Spark inlines it and copies it nowhere.
         lines.withColumn("levels", levels.scalar())
-        .select(*_PLACE, "digest", F.sort_array(F.transform("codes", token)).alias("tokens"))
-        .select(*_PLACE, "digest", size.alias("size"), _bitmap().alias("bitmap"), *wide, prefix.alias("prefix"))
+        .select(*_PLACE, "digest", size, F.sort_array(F.transform("codes", token)).alias("tokens"))
+        .select(*_PLACE, "digest", size, _bitmap().alias("bitmap"), *wide, prefix.alias("prefix"))
     )
 
 
