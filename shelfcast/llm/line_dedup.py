@@ -1,4 +1,4 @@
-"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join in plain DataFrame code.
+"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 The join follows Xiao et al., "Efficient similarity joins for near duplicate detection" (2008). Each line's
 words are ordered from rare to common. Two similar lines must then share a word among their first few, the
@@ -6,14 +6,19 @@ prefix, so only prefixes are shuffled. Filters that can never reject a similar p
 meet there, and the rest are compared word by word.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from operator import add, or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import map_batches, map_partitions, per_worker
+from shelfcast.llm.line_words import HASH_BITS, Lines
 from shelfcast.llm.tables import (
     DOC_KEY,
     Store,
@@ -33,8 +38,7 @@ JACCARD_THRESHOLD = 0.8
 COUNTER_BITS = 18
 # With room for all counters, an aggregate's first hash map makes its second, slower one needless.
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
-# A token is a word's frequency level above this many bits of its hash.
-_HASH_BITS, _LEVELS = 26, 64
+_LEVELS = 1 << 32 - HASH_BITS
 _PLACE = [*DOC_KEY, "line_no"]
 _OTHER_SPACE = "\t\v\f\r"
 # The words of a long line would fill a bitmap of 64 bits, so it also gets one of 256.
@@ -50,7 +54,7 @@ _WORDS_PER_EXTRA_MATCH, _MAX_EXTRA_MATCHES = 96, 6
 
 
 def dedup_lines(
-    documents: DataFrame, threshold: float = JACCARD_THRESHOLD, counter_bits: int = COUNTER_BITS
+    documents: DataFrame, threshold: float = JACCARD_THRESHOLD, counter_bits: int = COUNTER_BITS, jvm_only: bool = False
 ) -> DataFrame:
     """Drop each line whose set of words has a Jaccard similarity of ``threshold`` or more with an earlier line.
 
@@ -61,17 +65,16 @@ def dedup_lines(
 
     Lines without words always stay, and a null text stays null with no lines. Rows without an id come last.
     Texts that share an id are ordered by their hash, and repeated rows all get the same result. Lines of any
-    length are compared whole. ``counter_bits`` affects only the speed.
+    length are compared whole. ``counter_bits`` affects only the speed. So does ``jvm_only``, which counts and sorts
+    the words with DataFrame functions as well: that is slower, but the executors then need no Python.
     """
     if not (0 < threshold <= 1 and 0 <= counter_bits <= 22):
         raise ValueError("The threshold must be above 0 and at most 1, and the counter bits from 0 to 22.")
     similarity = _Jaccard(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
     rows = keyed(documents)
     with scratch_tables(documents.sparkSession, "line-dedup") as store:
-        with cached(_hashed_lines(rows)) as lines:
-            with session_setting(lines.sparkSession, _FAST_MAP_BITS, str(min(max(counter_bits + 1, 16), 20))):
-                levels = store(_frequency_levels(lines, counter_bits))
-            firsts = store(_first_copies(_signatures(lines, levels, similarity, counter_bits)))
+        distinct_lines = _distinct_lines_in_jvm if jvm_only else _distinct_lines_in_batches
+        firsts = distinct_lines(rows, similarity, counter_bits, store)
         suspects = store(_suspects(firsts, similarity, store))
         kept = store_result(_kept_lines(firsts, _near_repeats(rows, suspects, similarity, store)), "kept-lines")
     return _rewrite(rows, kept)
@@ -123,6 +126,46 @@ class _Jaccard:
         return F.least(F.floor(size / _WORDS_PER_EXTRA_MATCH), F.lit(_MAX_EXTRA_MATCHES))
 
 
+def _distinct_lines_in_batches(rows: DataFrame, similarity: _Jaccard, counter_bits: int, store: Store) -> DataFrame:
+    """The stored ``_first_copies``, from one pass over the texts that counts words and one that sorts them."""
+    counters = 1 << counter_bits
+    texts = rows.select(*DOC_KEY, "text").dropna(subset="text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        counts = np.zeros(counters, np.int64)
+        for batch in batches:
+            counts += np.bincount(Lines.of(batch["text"]).codes() & counters - 1, minlength=counters)
+        yield np.flatnonzero(counts), counts[counts > 0]
+
+    counts = map_partitions(texts.select("text"), count, "cell long, count long")
+    table = _frequency_levels(counts.groupBy("cell").agg(F.sum("count").alias("count")), counter_bits)
+    levels = per_worker(rows.sparkSession, table.toArrow()["levels"][0].values.to_numpy(), np.asarray)
+
+    def longest_prefix(sizes: np.ndarray) -> np.ndarray:
+        return sizes * (similarity.total - similarity.shared) // similarity.total + 1 + _MAX_EXTRA_MATCHES
+
+    def sign(batch: pa.RecordBatch) -> Sequence:
+        lines = Lines.of(batch["text"])
+        owners, numbers = lines.places()
+        return *batch.select(DOC_KEY).take(owners).columns, numbers, *lines.signatures(levels(), longest_prefix)
+
+    numbers = ", ".join(f"{name} long" for name in ("digest", "size", *_BITMAPS))
+    signed = map_batches(texts, sign, f"doc long, variant long, line_no int, {numbers}, prefix array<int>")
+    wide = {name: F.when(F.col("size") >= _LONG_LINE_WORDS, F.col(name)) for name in _QUARTERS}
+    prefix = F.slice("prefix", 1, similarity.prefix_length(F.col("size")))
+    return store(_first_copies(signed.withColumns({**wide, "prefix": prefix})))
+
+
+def _distinct_lines_in_jvm(rows: DataFrame, similarity: _Jaccard, counter_bits: int, store: Store) -> DataFrame:
+    """The stored ``_first_copies``, by DataFrame functions alone. Splitting is slow here, so its result is cached."""
+    with cached(_hashed_lines(rows)) as lines:
+        counter = F.col("code").bitwiseAND((1 << counter_bits) - 1).alias("cell")
+        counts = lines.select(F.explode_outer("codes").alias("code")).groupBy(counter).count().dropna()
+        with session_setting(lines.sparkSession, _FAST_MAP_BITS, str(min(max(counter_bits + 1, 16), 20))):
+            levels = store(_frequency_levels(counts, counter_bits))
+        return store(_first_copies(_signatures(lines, levels, similarity, counter_bits)))
+
+
 def _lines(rows: DataFrame) -> DataFrame:
     return rows.select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
 
@@ -141,7 +184,7 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
     """
     hashes = F.array_distinct(F.transform(_pieces("content"), lambda word: F.xxhash64(word)))
     hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
-    codes = F.transform("hashes", lambda code: F.shiftrightunsigned(code, 64 - _HASH_BITS).cast("int"))
+    codes = F.transform("hashes", lambda code: F.shiftrightunsigned(code, 64 - HASH_BITS).cast("int"))
     return (
         _lines(rows)
         # Used twice, the hashes stay a compiled step. Inlined into the transform, they would be interpreted.
@@ -150,17 +193,15 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _frequency_levels(lines: DataFrame, counter_bits: int) -> DataFrame:
+def _frequency_levels(counts: DataFrame, counter_bits: int) -> DataFrame:
     """One row with the top bits of each counter's tokens: twice the logarithm of its count in all lines."""
-    counter = F.col("code").bitwiseAND((1 << counter_bits) - 1).alias("cell")
-    counts = lines.select(F.explode_outer("codes").alias("code")).groupBy(counter).count().dropna()
     level = F.least(F.floor(2 * F.log2("count")), F.lit(_LEVELS - 1)).alias("bits")
     levels = cell_array(counts.select("cell", level), 1 << counter_bits)
     return levels.select(F.transform("cells", lambda level: _first_token(level).cast("int")).alias("levels"))
 
 
 def _first_token(level: Column) -> Column:
-    return (level - _LEVELS // 2) * (1 << _HASH_BITS)
+    return (level - _LEVELS // 2) * (1 << HASH_BITS)
 
 
 def _is_common(token: Column) -> Column:

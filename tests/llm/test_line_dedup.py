@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.llm import line_dedup, tables
 from shelfcast.llm.line_dedup import dedup_lines
-from shelfcast.llm.queries import deduplicated_lines
+from shelfcast.llm.queries import deduplicated_lines, read_corpus_table
 from tests.llm.corpora import bag, corpus_order, documents, edited, odd_documents, prose, stored_rows
 
 RESULT = ("doc_id", "text", "n_lines", "n_removed")
@@ -40,12 +40,13 @@ def families_of_lines():
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
-def test_no_filter_loses_a_match(spark, monkeypatch, threshold):
+@pytest.mark.parametrize("jvm_only", [False, True], ids=["batches", "jvm"])
+def test_no_filter_loses_a_match(spark, monkeypatch, threshold, jvm_only):
     # Counters with 45 words or more take the way of common words, the others that of rare ones.
     monkeypatch.setattr(line_dedup, "_COMMON_LEVEL", 11)
     rows = families_of_lines() + odd_documents()
     table = documents(spark, rows)
-    result = dedup_lines(table, float(threshold), counter_bits=10)
+    result = dedup_lines(table, float(threshold), counter_bits=10, jvm_only=jvm_only)
     assert result.columns == table.columns
     assert bag(result.select(*RESULT)) == compare_every_pair(rows, threshold)
     assert set(bag(result.select("kept", "`odd.name`"))) == {("extra", "extra")}
@@ -57,7 +58,12 @@ def test_a_dropped_line_still_drops_its_followers_and_the_threshold_is_inclusive
     assert bag(result) == bag([(1, "a b c d\n", 3, 1), (2, "\nk l m", 3, 1), (3, "", 1, 1), (4, "k l m n", 1, 0)])
 
 
-def test_the_standard_table_is_deduplicated_without_python(spark, small_dir, capsys):
+def test_the_standard_table_matches_brute_force(spark, small_dir):
+    expected = compare_every_pair(stored_rows(small_dir, "documents", "doc_id", "text"))
+    assert bag(deduplicated_lines(spark, small_dir)) == expected
+
+
+def test_the_standard_table_can_be_deduplicated_without_python(spark, small_dir, capsys):
     write_and_read = tables._write_and_read
 
     def explain_first(frame, path):
@@ -65,7 +71,7 @@ def test_the_standard_table_is_deduplicated_without_python(spark, small_dir, cap
         return write_and_read(frame, path)
 
     with patch.object(tables, "_write_and_read", explain_first):
-        result = deduplicated_lines(spark, small_dir)
+        result = dedup_lines(read_corpus_table(spark, small_dir, "documents").select("doc_id", "text"), jvm_only=True)
     result.explain()
     plans = capsys.readouterr().out
     assert not any(node in plans for node in ("Python", "Arrow", "Cartesian", "NestedLoop", "AS levels"))
