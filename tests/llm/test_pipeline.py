@@ -69,3 +69,11 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, side_tabl
 def test_an_empty_corpus_runs_to_the_end(spark, side_tables):
     result = corpus_pipeline.run(spark, write_documents(side_tables, []))
     assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids", "round_trip"], 0)
+
+
+def test_repeated_lines_are_removed_without_python_on_the_executors(spark, small_dir, monkeypatch):
+    monkeypatch.delattr("shelfcast.llm.line_dedup.map_batches")
+    monkeypatch.delattr("shelfcast.llm.line_dedup.map_partitions")
+    docs = documents(spark, [(1, "a b"), (2, "b a\nc"), (3, "c")])
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, small_dir)
+    assert bag(kept.select("doc_id", "text")) == bag([(1, "a b"), (2, "c")])
