@@ -83,7 +83,9 @@ def stream_exports(spark: SparkSession, drop_dir: str, job_dir: str, *, pace: Pa
         tables.waiting.replace(batch, lookup_join(numbered, partial.select("path"), ["path"]))
 
     feed = read_feed(spark, drop_dir, deliveries.TEXT, pace, "text", recursiveFileLookup="true")
-    run_stream(deliveries.with_origin(feed), write, job_dir, pace)
+    # Spark reckons 4 MB for opening a file, which would make a task of every 32 small exports in each step of a batch.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    run_stream(deliveries.with_origin(feed).coalesce(tasks), write, job_dir, pace)
     return tables.ledger.read().drop("delivered_ts")
 
 

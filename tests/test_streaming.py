@@ -18,7 +18,7 @@ from shelfcast.sources.deliveries import MANIFEST
 from shelfcast.sources.readers import table_path
 from shelfcast.streaming import customers, demand, forecasts, lines
 from shelfcast.streaming.exports import ExportTables, stream_exports
-from shelfcast.streaming.runner import Pace
+from shelfcast.streaming.runner import Pace, run_stream
 from tests.awkward_tables import PANEL_DAYS, PANEL_START, awkward_tables
 from tests.support import (
     FRIDAY,
@@ -236,3 +236,18 @@ def test_a_delivery_in_parts_waits_for_its_last_part(spark, tmp_path):
     deliver(spark, tmp_path, "copy.csv", [30], part=2, **manifest)
     assert_rows(tables.current_lines().select("line_no", "quantity"), [(1, 10), (2, 20), (3, 30)])
     assert tables.waiting.read().count() == 0
+
+
+def test_many_small_exports_share_a_task(spark, spark_settings, tmp_path, monkeypatch):
+    spark_settings({"spark.sql.files.openCostInBytes": "4m"})
+    (tmp_path / "drop").mkdir()
+    for number in range(320):
+        (tmp_path / "drop" / f"{number}.csv").write_text("A made-up export.")
+    batches = []
+
+    def count_tasks(rows, _write, *arguments):
+        run_stream(rows, lambda _, text: batches.append((text.count(), text.rdd.getNumPartitions())), *arguments)
+
+    monkeypatch.setattr("shelfcast.streaming.exports.run_stream", count_tasks)
+    stream_exports(spark, str(tmp_path / "drop"), str(tmp_path / "job"))
+    assert batches == [(320, spark.sparkContext.defaultParallelism)]
