@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import sale_day
 from shelfcast.functions.numeric import sum_where
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules, has_price, has_quantity
-from shelfcast.operators.cleaning import blank_nan_prices, count_copies, distinct_lines
+from shelfcast.operators.cleaning import SAME_ORDER, blank_nan_prices, count_copies, distinct_lines
+from shelfcast.operators.grouping import aggregate_in_parts
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.ranking import grouped_quantile
 from shelfcast.runtime import materialize
@@ -136,12 +137,12 @@ def line_drift(source: DataFrame, mirror: DataFrame) -> DataFrame:
     """The distinct lines of which two tables hold different numbers of copies. A NaN price equals a null one."""
     in_source = F.col("in_source")
     both = source.withColumn("in_source", F.lit(True)).unionByName(mirror.withColumn("in_source", F.lit(False)))
-    return (
-        blank_nan_prices(both)
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.count_if(in_source).alias("source_copies"), F.count_if(~in_source).alias("mirror_copies"))
-        .filter("source_copies != mirror_copies")
-    )
+    copies = F.count_if(in_source).alias("source_copies"), F.count_if(~in_source).alias("mirror_copies")
+
+    def compare(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*LINE_COLUMNS).agg(*copies).filter("source_copies != mirror_copies")
+
+    return aggregate_in_parts(blank_nan_prices(both), SAME_ORDER, compare)
 
 
 def control_totals(lines: DataFrame, panel: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """From raw invoice lines to demand lines, which keep their repeats, and clean lines, which do not."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import month_start, sale_day
 from shelfcast.functions.rules import (
     SOURCE_PERIOD_BOUNDARY,
     SOURCE_PERIODS,
@@ -13,8 +15,13 @@ from shelfcast.functions.rules import (
     in_first_period,
     known_price,
 )
+from shelfcast.operators.grouping import aggregate_in_parts
 from shelfcast.schemas import LINE_COLUMNS
 
+# The lines of an order share half their values, so they compress well as long as they stay together.
+SAME_ORDER = ("invoice", "invoice_ts")
+PRODUCT_MONTH = ("stock_code", "sale_month")
+
 
 def blank_nan_prices(lines: DataFrame) -> DataFrame:
     """Make null the only form of an unknown price."""
@@ -39,8 +46,11 @@ def dated(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One copy of lines that agree in all eight columns. Copies collapse before the shuffle."""
-    return lines.select(*LINE_COLUMNS).distinct()
+    """One copy of lines that agree in all eight columns. A flood of copies collapses before the shuffle."""
+    lines = lines.select(*LINE_COLUMNS)
+    if lines.isStreaming:
+        return lines.distinct()
+    return aggregate_in_parts(lines, SAME_ORDER, lambda part: part.distinct())
 
 
 def clean_lines(lines: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
@@ -50,9 +60,19 @@ def clean_lines(lines: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Data
 
 def count_copies(lines: DataFrame) -> DataFrame:
     """Each distinct line with its number of ``copies``. A NaN price equals a null one."""
-    return blank_nan_prices(lines).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    return _count_copies(lines.select(*LINE_COLUMNS), SAME_ORDER)
+
+
+def count_copies_by_product(lines: DataFrame) -> DataFrame:
+    """``count_copies`` with each line's ``sale_month``. Sums within a ``PRODUCT_MONTH`` need no further shuffle."""
+    return _count_copies(lines.select(*LINE_COLUMNS, month_start(sale_day()).alias("sale_month")), PRODUCT_MONTH)
 
 
 def rejected_lines(lines: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The lines that are not demand, with a flag for every rule they break."""
     return blank_nan_prices(lines.filter(~rules.is_demand()).withColumns(rules.violations()))
+
+
+def _count_copies(lines: DataFrame, together: Sequence[str]) -> DataFrame:
+    copies = F.count("*").alias("copies")
+    return aggregate_in_parts(blank_nan_prices(lines), together, lambda part: part.groupBy(part.columns).agg(copies))
