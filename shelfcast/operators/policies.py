@@ -10,12 +10,12 @@ from shelfcast.functions.calendar import sale_day
 from shelfcast.functions.history import SEASON
 from shelfcast.functions.numeric import mean_where
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules, has_price, has_quantity
-from shelfcast.operators.cleaning import count_copies
+from shelfcast.operators.cleaning import count_copies_by_product
 from shelfcast.operators.holdout import HOLDOUT_DAYS
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import TOP_PRODUCTS
 from shelfcast.operators.ranking import running_totals
-from shelfcast.runtime import materialize
+from shelfcast.runtime import materialize, materialize_compressed
 
 STANDARD = "standard"
 CLIP_PERCENTILE = 99
@@ -26,10 +26,14 @@ def compare_policies(
     lines: DataFrame, products: int = TOP_PRODUCTS, test_days: int = HOLDOUT_DAYS, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """For each policy: the lines it keeps, how its panel of best sellers differs, and the baseline's accuracy on it."""
-    daily = materialize(_daily_sums(lines, rules))
+    distinct = materialize_compressed(_judged_lines(lines, rules), "judged_lines")
+    cap = _quantity_cap(distinct)
     rank = F.row_number().over(Window.partitionBy("policy").orderBy(F.desc("quantity"), "stock_code"))
-    totals = daily.groupBy(_SERIES).agg(F.sum("quantity").alias("quantity"))
+    totals = materialize(_policy_sums(distinct, _SERIES, cap, rules))
     chosen = materialize(totals.select(*_SERIES, rank.alias("rnk")).filter(F.col("rnk") <= products))
+    # Only the products that some policy chooses are needed day by day.
+    contenders = lookup_join(distinct, chosen.select("stock_code").distinct(), ["stock_code"])
+    daily = materialize(_policy_sums(contenders, [*_SERIES, "sale_date"], cap, rules))
 
     scale = F.when(F.col("scale") > 0, F.col("scale"))
     in_standard = F.bool_or(F.col("policy") == STANDARD).over(Window.partitionBy("stock_code"))
@@ -46,7 +50,7 @@ def compare_policies(
         )
     )
     names = lines.sparkSession.range(1).select(F.explode(F.lit(list(_admissions(rules)))).alias("policy"))
-    kept = daily.groupBy("policy").agg(F.sum("lines").alias("kept_rows"))
+    kept = totals.groupBy("policy").agg(F.sum("lines").alias("kept_rows"))
     table = names.join(kept, "policy", "left").join(figures, "policy", "left")
     return table.fillna(0, ["kept_rows", "shared_products", "panel_qty", "n_series"])
 
@@ -66,24 +70,30 @@ def _admissions(rules: CleaningRules) -> dict[str, Column]:
     }
 
 
-def _daily_sums(lines: DataFrame, rules: CleaningRules) -> DataFrame:
-    policy, quantity = F.col("policy"), F.col("quantity")
-    admitting = F.array_compact(F.array(*(F.when(keeps, name) for name, keeps in _admissions(rules).items())))
-    distinct = count_copies(lines.filter(rules.is_product() & quantity.isNotNull()))
-    distinct = materialize(
-        distinct.select("stock_code", sale_day().alias("sale_date"), quantity, "copies", admitting.alias("policies"))
-    )
-    sizes = distinct.filter(F.array_contains("policies", STANDARD)).groupBy(quantity).count()
+def _judged_lines(lines: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The distinct product lines without their texts, each with a flag for every policy that says if it is kept."""
+    distinct = count_copies_by_product(lines.filter(rules.is_product() & F.col("quantity").isNotNull()))
+    flags = (keeps.alias(name) for name, keeps in _admissions(rules).items())
+    return distinct.select("stock_code", sale_day().alias("sale_date"), "quantity", "copies", *flags)
+
+
+def _quantity_cap(judged: DataFrame) -> int | None:
+    sizes = judged.filter(F.col(STANDARD)).groupBy("quantity").count()
     ranked = running_totals(sizes, ["quantity"], {"through": F.col("count")})
     is_high_enough = F.col("through") * 100 >= F.col("through_total") * CLIP_PERCENTILE
-    cap = ranked.filter(is_high_enough).agg(F.min(quantity)).scalar()
+    return ranked.filter(is_high_enough).agg(F.min("quantity")).first()[0]
+
 
+def _policy_sums(judged: DataFrame, by: list[str], cap: int | None, rules: CleaningRules) -> DataFrame:
+    policy, quantity = F.col("policy"), F.col("quantity")
+    admitting = F.array(*(F.when(F.col(name), name) for name in _admissions(rules)))
     weight = F.when(policy == "keep_duplicates", F.col("copies")).otherwise(1)
-    units = F.when(policy == "clip_outliers", F.least(quantity, cap)).otherwise(quantity)
+    units = F.when(policy == "clip_outliers", F.least(quantity, F.lit(cap))).otherwise(quantity)
     return (
-        distinct.withColumn("policy", F.explode("policies"))
+        judged.withColumn("policy", F.explode(admitting))
+        .filter(policy.isNotNull())
         .withColumns({"lines": weight, "quantity": units * weight})
-        .groupBy(*_SERIES, "sale_date")
+        .groupBy(by)
         .agg(F.sum("lines").alias("lines"), F.sum(quantity).alias("quantity"))
     )
 

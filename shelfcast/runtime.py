@@ -53,6 +53,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_compressed(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet. A long table is then far smaller, and is read column by column."""
+    path = new_work_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a DataFrame for the length of a block. Its lineage stays, so lost blocks are recomputed."""

@@ -39,3 +39,17 @@ def test_an_order_too_large_for_a_task_is_spread_and_loses_no_line(spark, shuffl
     counted = cleaning.count_copies(lines_frame(spark, *ORDERS, *large))
     assert len(shuffles_of(counted)) == 2
     assert_rows(counted.groupBy("price", "copies").count(), [(1.5, 1, 70), (None, 3, 20)])
+
+
+def test_policies_are_summed_by_day_only_for_their_best_sellers(spark, monkeypatch):
+    by_day, materialize = [], policies.materialize
+
+    def record(frame):
+        if {"policy", "sale_date"} <= set(frame.columns):
+            by_day.extend(row.stock_code for row in frame.collect())
+        return materialize(frame)
+
+    monkeypatch.setattr(policies, "materialize", record)
+    compared = policies.compare_policies(lines_frame(spark, *ORDERS), products=2)
+    assert_rows(compared.select("kept_rows", "shared_products", "panel_qty"), [(70, 2, 4.0)] * 7)
+    assert set(by_day) == {"20000", "20001"}
