@@ -18,13 +18,13 @@ from shelfcast.llm.tables import (
     in_batches,
     keyed,
     scratch_tables,
-    sieve,
     sieved_anti_join,
     sieved_join,
     store_result,
 )
 from shelfcast.llm.tiling import greedy_tiles
 from shelfcast.llm.words import Words, window_hashes
+from shelfcast.operators.sieves import sieve
 
 MIN_MATCH_WORDS, MIN_COVERAGE = 4, 0.5
 _ITEMS_PER_ROW = 256

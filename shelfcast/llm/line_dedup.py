@@ -19,18 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import map_batches, map_partitions, per_worker
 from shelfcast.llm.line_words import HASH_BITS, Lines
-from shelfcast.llm.tables import (
-    DOC_KEY,
-    Store,
-    bit,
-    cell_array,
-    keyed,
-    scratch_tables,
-    sieve,
-    sieved_anti_join,
-    sieved_join,
-    store_result,
-)
+from shelfcast.llm.tables import DOC_KEY, Store, keyed, scratch_tables, sieved_anti_join, sieved_join, store_result
+from shelfcast.operators.sieves import bit, cell_array, sieve
 from shelfcast.runtime import cached, session_setting
 
 JACCARD_THRESHOLD = 0.8

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.sieves import sieve
 from shelfcast.runtime import new_work_dir, session_setting
 from shelfcast.sources import files
 
@@ -15,8 +16,6 @@ Store = Callable[[DataFrame], DataFrame]
 # Names a document even when ids are missing or repeated; see ``keyed``.
 DOC_KEY = ["doc", "variant"]
 LAST_ID = 2**63 - 1
-# A sieve has 64 bits in a cell, so it never takes more than 16 MB.
-MAX_SIEVE_CELLS, KEYS_PER_CELL = 1 << 21, 4
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,32 +46,6 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
         yield lambda frame: _write_and_read(frame, files.join(folder, uuid.uuid4().hex))
 
 
-def bit(position: Column) -> Column:
-    """A long with one bit set, chosen by the lowest six bits of a 32-bit integer."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-
-
-def cell_array(bits: DataFrame, cells: int) -> DataFrame:
-    """One row whose array ``cells`` holds, at each ``cell`` number, the union of its ``bits``."""
-    zeros = bits.sparkSession.range(cells).select(F.col("id").alias("cell"), F.lit(0).cast("long").alias("bits"))
-    merged = zeros.unionByName(bits).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
-    return merged.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("cells"))
-
-
-def sieve(table: DataFrame, keys: Sequence[str]) -> Column:
-    """A Bloom filter on the key columns of a stored table: true for all its keys and for few others.
-
-    Put before a join, it spares the shuffle the rows that have no partner. Its size is bounded; with more
-    keys than it has room for, it only lets more rows through.
-    """
-    cells = min(table.count() // KEYS_PER_CELL + 1, MAX_SIEVE_CELLS)
-    code = F.xxhash64(*keys)
-    cell = F.pmod(code, F.lit(cells))
-    bits = bit(F.shiftright(code, 58)).bitwiseOR(bit(F.shiftright(code, 52)))
-    filled = cell_array(table.select(cell.alias("cell"), bits.alias("bits")), cells).scalar()
-    return F.get(filled, cell.cast("int")).bitwiseAND(bits) == bits
-
-
 def sieved_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of wide rows to a stored table that matches few of them."""
     return rows.filter(sieve(table, keys)).join(table, list(keys))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.calendar import sale_day
 from shelfcast.operators import joins
+from shelfcast.operators.sieves import sieve
 from shelfcast.schemas import INVOICE_LINES, LINE_COLUMNS
 from shelfcast.sources.batch_tables import AppendTable, month_zone
 
@@ -15,5 +16,9 @@ class LineStore(AppendTable):
         super().__init__(spark, path, INVOICE_LINES, zone=month_zone(sale_day()))
 
     def unseen(self, lines: DataFrame) -> DataFrame:
-        """The given distinct lines that the table lacks. They are read thrice, so store or cache them first."""
-        return joins.unseen(lines, self.read_near(lines), LINE_COLUMNS)
+        """The given distinct lines that the table lacks. They are read several times, so store or cache them first.
+
+        A few late lines can touch every month, so only the stored lines that pass their sieve reach the join.
+        """
+        typed = lines.select(*(lines[name].cast(kind) for name, kind in INVOICE_LINES.items()))
+        return joins.unseen(lines, self.read_near(lines).filter(sieve(typed, LINE_COLUMNS)), LINE_COLUMNS)

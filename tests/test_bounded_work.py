@@ -53,3 +53,28 @@ def test_policies_are_summed_by_day_only_for_their_best_sellers(spark, monkeypat
     compared = policies.compare_policies(lines_frame(spark, *ORDERS), products=2)
     assert_rows(compared.select("kept_rows", "shared_products", "panel_qty"), [(70, 2, 4.0)] * 7)
     assert set(by_day) == {"20000", "20001"}
+
+
+@pytest.fixture
+def take_in(spark, monkeypatch, tmp_path):
+    """Runs a job on a history and a batch that repeats one of its lines. Only that line may reach the join."""
+    joined, unseen = [], joins.unseen
+
+    def record(batch, stored, columns):
+        joined.extend(row.invoice for row in stored.collect())
+        return unseen(batch, stored, columns)
+
+    def run(job, **options):
+        history = write_parquet(tmp_path / "history.parquet", ORDERS, INVOICE_LINES)
+        feed = write_parquet(tmp_path / "feed.parquet", [arrival(1, **ORDERS[5]), arrival(2)], INVOICE_ARRIVALS)
+        result = job(spark, history, feed, str(tmp_path / "tables"), **options)
+        assert joined == ["700005"]
+        return result
+
+    monkeypatch.setattr(joins, "unseen", record)
+    return run
+
+
+def test_daily_demand_is_updated_without_joining_the_whole_month(take_in):
+    totals = take_in(incremental.upsert_daily_demand)
+    assert_rows(totals.filter(F.col("last_batch") == 1).select("stock_code", "quantity"), [("20001", 4)])
