@@ -78,3 +78,8 @@ def take_in(spark, monkeypatch, tmp_path):
 def test_daily_demand_is_updated_without_joining_the_whole_month(take_in):
     totals = take_in(incremental.upsert_daily_demand)
     assert_rows(totals.filter(F.col("last_batch") == 1).select("stock_code", "quantity"), [("20001", 4)])
+
+
+def test_the_panel_is_refreshed_without_joining_the_whole_month(take_in):
+    changes = take_in(incremental.refresh_panel)
+    assert_rows(changes.select("stock_code", "old_quantity", "new_quantity"), [("20001", 2.0, 4.0)])
