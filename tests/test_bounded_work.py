@@ -83,3 +83,7 @@ def test_daily_demand_is_updated_without_joining_the_whole_month(take_in):
 def test_the_panel_is_refreshed_without_joining_the_whole_month(take_in):
     changes = take_in(incremental.refresh_panel)
     assert_rows(changes.select("stock_code", "old_quantity", "new_quantity"), [("20001", 2.0, 4.0)])
+
+
+def test_a_batch_is_merged_without_joining_the_whole_month(take_in):
+    assert_rows(take_in(incremental.merge_clean_lines), [(1, 2, 0, 1, 1, 71)])
