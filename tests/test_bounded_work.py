@@ -87,3 +87,9 @@ def test_the_panel_is_refreshed_without_joining_the_whole_month(take_in):
 
 def test_a_batch_is_merged_without_joining_the_whole_month(take_in):
     assert_rows(take_in(incremental.merge_clean_lines), [(1, 2, 0, 1, 1, 71)])
+
+
+def test_lines_are_cleaned_in_as_many_tasks_as_they_call_for(spark, shuffles_of):
+    clean = cleaning.clean_lines(lines_frame(spark, *ORDERS, *ORDERS[:20], line(quantity=-1)))
+    assert shuffles_of(clean) == [("invoice", 9)]
+    assert_rows(clean, lines_frame(spark, *ORDERS))
