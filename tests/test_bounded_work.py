@@ -93,3 +93,10 @@ def test_lines_are_cleaned_in_as_many_tasks_as_they_call_for(spark, shuffles_of)
     clean = cleaning.clean_lines(lines_frame(spark, *ORDERS, *ORDERS[:20], line(quantity=-1)))
     assert shuffles_of(clean) == [("invoice", 9)]
     assert_rows(clean, lines_frame(spark, *ORDERS))
+
+
+def test_copies_are_dropped_in_as_many_tasks_as_the_lines_call_for(spark, shuffles_of):
+    odd = [line(price=price) for price in (0.0, -0.0, NAN, NAN, None)]
+    distinct = cleaning.distinct_lines(lines_frame(spark, *ORDERS, *odd))
+    assert shuffles_of(distinct) == [("invoice", 8)]
+    assert distinct.count() == 73
