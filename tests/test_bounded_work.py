@@ -100,3 +100,8 @@ def test_copies_are_dropped_in_as_many_tasks_as_the_lines_call_for(spark, shuffl
     distinct = cleaning.distinct_lines(lines_frame(spark, *ORDERS, *odd))
     assert shuffles_of(distinct) == [("invoice", 8)]
     assert distinct.count() == 73
+
+
+def test_the_weekly_run_takes_in_a_batch_without_joining_the_whole_month(take_in):
+    forecasts = take_in(weekly.forecast_weekly, products=1, params=BoostingParams(trees=1))
+    assert_rows(forecasts.groupBy("stock_code").agg(F.count("*"), F.sum("pred_baseline")), [("20001", 7, 4.0)])
