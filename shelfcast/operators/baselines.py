@@ -10,9 +10,10 @@ from shelfcast.functions.calendar import is_saturday, sale_day
 from shelfcast.functions.history import HISTORY_FEATURES, SEASON, history_features, lagged
 from shelfcast.functions.numeric import mean_where, sum_where
 from shelfcast.operators.cleaning import dated
+from shelfcast.operators.grouping import aggregate_in_parts
 from shelfcast.operators.features import features_for
 from shelfcast.operators.spans import Span, date_span, mark_closures
-from shelfcast.runtime import materialize
+from shelfcast.runtime import materialize_compressed
 
 BACKTEST_METHODS = ("lag_1", "lag_7", "roll_mean_28")
 # Validation errors that agree to this many decimals are a tie.
@@ -134,10 +135,8 @@ def country_series_baseline(lines: DataFrame, holdout_days: int, season: int = S
     """
     series = ("stock_code", "country")
     quantity = F.col("quantity")
-    daily = materialize(
-        dated(lines).groupBy(*series, sale_day().alias("sale_date")).agg(F.sum(quantity).alias("quantity"))
-    )
-    span = date_span(daily)
+    sales = materialize_compressed(dated(lines).select(*series, sale_day().alias("sale_date"), quantity), "sales")
+    span = date_span(sales)
     holdout = span.tail(holdout_days)
     forecast_days = Span(span.first + timedelta(season), span.last)
 
@@ -152,16 +151,18 @@ def country_series_baseline(lines: DataFrame, holdout_days: int, season: int = S
         posting(F.col("sale_date"), quantity, F.lit(0)),
         posting(F.date_add("sale_date", season), F.lit(0), quantity),
     )
-    return (
-        daily.repartition(*series)
-        .select(*series, F.inline(postings))
-        .groupBy(*series, "sale_date")
-        .agg(F.sum("actual").alias("actual"), F.sum("forecast").alias("forecast"))
-        .groupBy(*series)
-        .agg(
-            sum_where(holdout.covers(), F.col("actual")).alias("holdout_qty"),
-            mean_error(holdout).alias("mae"),
-            mean_error(holdout.preceding(span.days)).alias("scale"),
+
+    def score(part: DataFrame) -> DataFrame:
+        return (
+            part.select(*series, F.inline(postings))
+            .groupBy(*series, "sale_date")
+            .agg(F.sum("actual").alias("actual"), F.sum("forecast").alias("forecast"))
+            .groupBy(*series)
+            .agg(
+                sum_where(holdout.covers(), F.col("actual")).alias("holdout_qty"),
+                mean_error(holdout).alias("mae"),
+                mean_error(holdout.preceding(span.days)).alias("scale"),
+            )
         )
-        .withColumn("mase", mase("mae", "scale"))
-    )
+
+    return aggregate_in_parts(sales, series, score).withColumn("mase", mase("mae", "scale"))

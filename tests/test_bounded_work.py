@@ -105,3 +105,9 @@ def test_copies_are_dropped_in_as_many_tasks_as_the_lines_call_for(spark, shuffl
 def test_the_weekly_run_takes_in_a_batch_without_joining_the_whole_month(take_in):
     forecasts = take_in(weekly.forecast_weekly, products=1, params=BoostingParams(trees=1))
     assert_rows(forecasts.groupBy("stock_code").agg(F.count("*"), F.sum("pred_baseline")), [("20001", 7, 4.0)])
+
+
+def test_country_series_are_scored_in_as_many_tasks_as_their_lines_call_for(spark, shuffles_of):
+    scores = baselines.country_series_baseline(lines_frame(spark, *ORDERS), holdout_days=1)
+    assert shuffles_of(scores) == [("stock_code", 7)]
+    assert_rows(scores.groupBy("holdout_qty").count(), [(2, 70)])
