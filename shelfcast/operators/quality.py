@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import month_start, sale_day
 from shelfcast.functions.numeric import share_where, sum_where, to_cents
 from shelfcast.functions.rules import STANDARD_RULES, CleaningRules, line_revenue
-from shelfcast.operators.cleaning import count_copies
+from shelfcast.operators.cleaning import PRODUCT_MONTH, count_copies, count_copies_by_product
 
 ALL_PERIODS = "all"
 UNDATED_PERIOD = "undated"
@@ -95,8 +95,8 @@ def quality_tally(lines: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Da
     """For each code and day: its lines by defect, their ``takings`` and ``revenue``, and the demand ``quantity``."""
     copies = F.col("copies")
     return (
-        count_copies(lines)
-        .groupBy("stock_code", sale_day().alias("sale_date"))
+        count_copies_by_product(lines)
+        .groupBy(*PRODUCT_MONTH, sale_day().alias("sale_date"))
         .agg(
             F.sum(copies).alias("raw_rows"),
             F.min("invoice_ts").alias("first_ts"),
@@ -106,6 +106,7 @@ def quality_tally(lines: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Da
             F.sum(line_revenue() * copies).alias("revenue"),
             sum_where(rules.is_demand(), F.col("quantity") * copies).alias("quantity"),
         )
+        .drop("sale_month")
     )
 
 

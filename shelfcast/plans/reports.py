@@ -10,7 +10,7 @@ from shelfcast.operators import cleaning, customers, demand, quality, sketches
 from shelfcast.operators import panel_analysis as analysis
 from shelfcast.operators.panel import TOP_PRODUCTS
 from shelfcast.operators.summaries import side_by_side
-from shelfcast.runtime import materialize, run_together
+from shelfcast.runtime import materialize, materialize_compressed, run_together
 from shelfcast.schemas import DEMAND_PANEL
 from shelfcast.sources import files, sinks
 from shelfcast.sources.readers import read_invoice_lines, read_panel, read_stored_lines
@@ -39,10 +39,10 @@ def profile_lines(
     """Explore raw lines: their quality, how intermittent demand is, and its weekly pattern.
 
     Writes ``raw_quality_profile``, ``top_non_product_codes``, ``intermittency`` and ``weekday_profile``,
-    and returns one row of headline figures. All of them come from one scan of the lines.
+    and returns one row of headline figures. All of them come from one shuffle of the lines.
     """
     lines = read_invoice_lines(spark, lines_path, expected_rows=expected_rows, file_format=file_format)
-    tally = materialize(quality.quality_tally(lines, rules))
+    tally = materialize_compressed(quality.quality_tally(lines, rules), "quality_tally")
     quality_figures, demand_figures = run_together(
         spark,
         lambda: _report_quality(tally, report_dir, rules),

@@ -111,3 +111,9 @@ def test_country_series_are_scored_in_as_many_tasks_as_their_lines_call_for(spar
     scores = baselines.country_series_baseline(lines_frame(spark, *ORDERS), holdout_days=1)
     assert shuffles_of(scores) == [("stock_code", 7)]
     assert_rows(scores.groupBy("holdout_qty").count(), [(2, 70)])
+
+
+def test_the_tally_behind_the_reports_takes_one_shuffle(spark, shuffles_of):
+    tally = quality.quality_tally(lines_frame(spark, *ORDERS, ORDERS[0]))
+    assert shuffles_of(tally) == [("stock_code", 8)]
+    assert_rows(tally.groupBy("raw_rows", "duplicate_rows").count(), [(1, 0, 69), (2, 1, 1)])
