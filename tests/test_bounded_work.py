@@ -117,3 +117,9 @@ def test_the_tally_behind_the_reports_takes_one_shuffle(spark, shuffles_of):
     tally = quality.quality_tally(lines_frame(spark, *ORDERS, ORDERS[0]))
     assert shuffles_of(tally) == [("stock_code", 8)]
     assert_rows(tally.groupBy("raw_rows", "duplicate_rows").count(), [(1, 0, 69), (2, 1, 1)])
+
+
+def test_the_cleaning_is_audited_in_as_many_tasks_as_the_lines_call_for(spark, shuffles_of):
+    report = audit.cleaning_report(audit.cleaning_tally(lines_frame(spark, *ORDERS, *ORDERS[:20])))
+    assert shuffles_of(report) == [("invoice", 9)]
+    assert_rows(report.select("duplicates", "clean_rows"), [(20, 70)])
