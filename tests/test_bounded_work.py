@@ -123,3 +123,9 @@ def test_the_cleaning_is_audited_in_as_many_tasks_as_the_lines_call_for(spark, s
     report = audit.cleaning_report(audit.cleaning_tally(lines_frame(spark, *ORDERS, *ORDERS[:20])))
     assert shuffles_of(report) == [("invoice", 9)]
     assert_rows(report.select("duplicates", "clean_rows"), [(20, 70)])
+
+
+def test_copies_are_counted_in_as_many_tasks_as_the_lines_call_for(spark, shuffles_of):
+    surplus = quality.surplus_copies(lines_frame(spark, *ORDERS, *ORDERS[:30]))
+    assert shuffles_of(surplus) == [("invoice", 10)]
+    assert_rows(surplus, [(30, 0.3)])
