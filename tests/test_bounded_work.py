@@ -129,3 +129,10 @@ def test_copies_are_counted_in_as_many_tasks_as_the_lines_call_for(spark, shuffl
     surplus = quality.surplus_copies(lines_frame(spark, *ORDERS, *ORDERS[:30]))
     assert shuffles_of(surplus) == [("invoice", 10)]
     assert_rows(surplus, [(30, 0.3)])
+
+
+def test_the_quality_profile_shuffles_no_daily_sums(spark, shuffles_of):
+    others = line(invoice_ts=datetime(2011, 4, 1)), line(invoice_ts=None)
+    profile = quality.quality_profile(lines_frame(spark, *ORDERS, *others))
+    assert [key for key, _ in shuffles_of(profile)] == ["period", "period", "stock_code"]
+    assert_rows(profile.select("period", "raw_rows"), [("2011-03", 70), ("2011-04", 1), ("undated", 1), ("all", 72)])
