@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import sale_day
 from shelfcast.functions.history import product_timeline
+from shelfcast.operators.grouping import aggregate_in_parts
 from shelfcast.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from shelfcast.operators.ranking import top_ranked
 from shelfcast.operators.spans import Span, date_span
@@ -20,6 +21,15 @@ def daily_demand(lines: DataFrame) -> DataFrame:
     return lines.groupBy("stock_code", sale_day().alias("sale_date")).agg(F.sum("quantity").alias("quantity"))
 
 
+def daily_demand_in_parts(lines: DataFrame) -> DataFrame:
+    """The ``daily_demand`` of stored lines, which are read twice, in tasks of bounded size.
+
+    A product's days stay together, so the sums take little room when stored and little shuffling when totalled.
+    """
+    sales = lines.select("stock_code", sale_day().alias("invoice_ts"), "quantity")
+    return aggregate_in_parts(sales, ["stock_code"], daily_demand)
+
+
 def product_totals(sales: DataFrame) -> DataFrame:
     """The ``total_qty`` of each product, from lines or from daily sums."""
     return sales.groupBy("stock_code").agg(F.sum("quantity").alias("total_qty"))

@@ -17,7 +17,15 @@ from shelfcast.functions.rules import STANDARD_RULES, CleaningRules
 from shelfcast.operators import cleaning, forecast_log
 from shelfcast.operators.features import FEATURE_TABLE, feature_table, features_for
 from shelfcast.operators.joins import unseen
-from shelfcast.operators.panel import TOP_PRODUCTS, apply_changes, daily_demand, panel_changes, panel_from_sums
+from shelfcast.operators.panel import (
+    TOP_PRODUCTS,
+    apply_changes,
+    daily_demand,
+    daily_demand_in_parts,
+    keep_top_products,
+    panel_changes,
+    panel_from_sums,
+)
 from shelfcast.operators.spans import Span, date_span
 from shelfcast.plans.intake import Intake
 from shelfcast.runtime import materialize
@@ -116,14 +124,17 @@ def refresh_panel(
     """
     intake = Intake(spark, history_path, arrivals_path, table_dir, rules)
     sums = AppendTable(spark, files.join(table_dir, "daily_sums"), DAILY_SUMS)
-    sums.append(INITIAL_LOAD, daily_demand(intake.history()))
+    if INITIAL_LOAD not in sums.finished_batches():
+        sums.append(INITIAL_LOAD, daily_demand_in_parts(intake.history()))
     panel = stored_panel(spark, table_dir)
     if panel.last_batch() is None:
         panel.replace(0, panel_from_sums(sums.read([INITIAL_LOAD]), products))
 
     if merged := intake.merge_after(sums.last_batch()):
-        sums.append_next(merged[-1].number, daily_demand(intake.lines.read([batch.number for batch in merged])))
-    daily = materialize(sums.read().groupBy(*PANEL_KEY).agg(F.sum("quantity").alias("quantity")))
+        inserted = intake.lines.read([batch.number for batch in merged])
+        sums.append_next(merged[-1].number, daily_demand_in_parts(inserted))
+    best_sellers = keep_top_products(sums.read(), products)
+    daily = materialize(best_sellers.groupBy(*PANEL_KEY).agg(F.sum("quantity").alias("quantity")))
 
     version, current = panel.last_batch() + 1, panel.read()
     changes_path = files.join(table_dir, "changes", f"version={version}")

@@ -136,3 +136,16 @@ def test_the_quality_profile_shuffles_no_daily_sums(spark, shuffles_of):
     profile = quality.quality_profile(lines_frame(spark, *ORDERS, *others))
     assert [key for key, _ in shuffles_of(profile)] == ["period", "period", "stock_code"]
     assert_rows(profile.select("period", "raw_rows"), [("2011-03", 70), ("2011-04", 1), ("undated", 1), ("all", 72)])
+
+
+def test_a_refresh_adds_up_the_days_of_the_best_sellers_only(take_in, monkeypatch):
+    summed, materialize = [], incremental.materialize
+
+    def record(frame):
+        summed.extend(row.stock_code for row in frame.collect())
+        return materialize(frame)
+
+    monkeypatch.setattr(incremental, "materialize", record)
+    changes = take_in(incremental.refresh_panel, products=1)
+    assert_rows(changes.select("stock_code", "change_type"), [("20000", "delete"), ("20001", "insert")])
+    assert summed == ["20001"]
