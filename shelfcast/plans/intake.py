@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import IntegrityError
 from shelfcast.functions.rules import CleaningRules
 from shelfcast.operators import cleaning
+from shelfcast.operators.grouping import aggregate_in_parts
 from shelfcast.runtime import materialize, run_together
 from shelfcast.schemas import INVOICE_ARRIVALS, LINE_COLUMNS, Schema
 from shelfcast.sources import files
@@ -61,7 +62,7 @@ class Intake:
         if not batches:
             return []
         passed = cleaning.demand_lines(self.arrivals.filter(F.col("batch_no") >= batches[0].number), self._rules)
-        first_seen = materialize(passed.groupBy(*LINE_COLUMNS).agg(F.min("batch_no").alias("batch_no")))
+        first_seen = materialize(aggregate_in_parts(passed, cleaning.SAME_ORDER, _with_first_batch))
         new_lines = materialize(self.lines.unseen(first_seen))
 
         def insert(batch: Receipt) -> None:
@@ -85,3 +86,7 @@ class Intake:
         if new and known and new[0] < max(known):
             raise IntegrityError(f"Batch {new[0]} came after batch {max(known)}; give it a higher number.")
         return new
+
+
+def _with_first_batch(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(*LINE_COLUMNS).agg(F.min("batch_no").alias("batch_no"))

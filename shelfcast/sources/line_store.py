@@ -1,6 +1,7 @@
 """The stored table of clean lines, which tells incremental jobs what they have already counted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import sale_day
 from shelfcast.operators import joins
@@ -8,6 +9,9 @@ from shelfcast.operators.sieves import sieve
 from shelfcast.schemas import INVOICE_LINES, LINE_COLUMNS
 from shelfcast.sources.batch_tables import AppendTable, month_zone
 
+# Stands for the day of a line that has none.
+_UNDATED = -(2**31)
+
 
 class LineStore(AppendTable):
     """Holds each line once. A copy has the month of its original, so a search for copies reads only its months."""
@@ -18,7 +22,13 @@ class LineStore(AppendTable):
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The given distinct lines that the table lacks. They are read several times, so store or cache them first.
 
-        A few late lines can touch every month, so only the stored lines that pass their sieve reach the join.
+        A line of a day that the table does not have is new, and stays out of the join and of the sieve, whose room is
+        limited. A few late lines can touch every month, so only the stored lines that pass their sieve reach the join.
         """
-        typed = lines.select(*(lines[name].cast(kind) for name, kind in INVOICE_LINES.items()))
-        return joins.unseen(lines, self.read_near(lines).filter(sieve(typed, LINE_COLUMNS)), LINE_COLUMNS)
+        stored = self.read_near(lines)
+        day = F.coalesce(F.unix_date(sale_day()), F.lit(_UNDATED))
+        is_late = day.isin(stored.agg(F.collect_set(day)).first()[0])
+        late = lines.filter(is_late)
+        typed = late.select(*(late[name].cast(kind) for name, kind in INVOICE_LINES.items()))
+        new_late = joins.unseen(late, stored.filter(sieve(typed, LINE_COLUMNS)), LINE_COLUMNS)
+        return new_late.unionByName(lines.filter(~is_late))

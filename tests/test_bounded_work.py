@@ -10,6 +10,7 @@ from shelfcast.models.boosted import BoostingParams
 from shelfcast.operators import audit, baselines, cleaning, grouping, joins, policies, quality
 from shelfcast.plans import incremental, weekly
 from shelfcast.schemas import INVOICE_ARRIVALS, INVOICE_LINES
+from shelfcast.sources import line_store
 from tests.support import NAN, arrival, assert_rows, line, lines_frame, write_parquet
 
 ORDERS = [line(invoice=str(700_000 + number), stock_code=str(20_000 + number)) for number in range(70)]
@@ -149,3 +150,19 @@ def test_a_refresh_adds_up_the_days_of_the_best_sellers_only(take_in, monkeypatc
     changes = take_in(incremental.refresh_panel, products=1)
     assert_rows(changes.select("stock_code", "change_type"), [("20000", "delete"), ("20001", "insert")])
     assert summed == ["20001"]
+
+
+def test_only_lines_of_stored_days_take_room_in_the_sieve(spark, monkeypatch, tmp_path):
+    sieved, sieve = [], line_store.sieve
+
+    def record(table, keys):
+        sieved.extend(row.invoice for row in table.collect())
+        return sieve(table, keys)
+
+    monkeypatch.setattr(line_store, "sieve", record)
+    undated, fresh = line(invoice="800000", invoice_ts=None), line(invoice="800001", invoice_ts=datetime(2011, 3, 31))
+    arrivals = [arrival(number, **row) for number, row in enumerate([ORDERS[5], undated, fresh, fresh])]
+    history = write_parquet(tmp_path / "history.parquet", [*ORDERS, undated], INVOICE_LINES)
+    feed = write_parquet(tmp_path / "feed.parquet", arrivals, INVOICE_ARRIVALS)
+    assert_rows(incremental.merge_clean_lines(spark, history, feed, str(tmp_path / "tables")), [(1, 4, 0, 1, 3, 72)])
+    assert sorted(sieved) == ["700005", "800000"]
