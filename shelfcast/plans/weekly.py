@@ -12,7 +12,7 @@ from shelfcast.models.boosted import DEFAULT_BOOSTING, BoostedModel, BoostingPar
 from shelfcast.models.horizon import boosted_horizon_forecast
 from shelfcast.models.inputs import TrainingSet
 from shelfcast.operators.evaluation import forecast_errors
-from shelfcast.operators.panel import TOP_PRODUCTS, daily_demand, fill_calendar, keep_top_products
+from shelfcast.operators.panel import TOP_PRODUCTS, daily_demand_in_parts, fill_calendar, keep_top_products
 from shelfcast.operators.spans import NO_DAYS, Span, date_span
 from shelfcast.plans.incremental import DAILY_SUMS
 from shelfcast.plans.intake import Intake
@@ -52,7 +52,7 @@ def forecast_weekly(
     origins = dict(intake.arrivals.groupBy("batch_no").agg(F.max("arrived_ts").cast("date")).collect())
 
     def add_demand(batch: int) -> None:
-        sums = daily_demand(intake.lines.read([batch]))
+        sums = daily_demand_in_parts(intake.lines.read([batch]))
         demand.append(batch, sums.withColumn("batch_no", F.lit(batch).cast("bigint")))
 
     def forecast(batch: int) -> DataFrame:
@@ -60,7 +60,8 @@ def forecast_weekly(
         return _next_week(known, origins[batch], products, params).withColumn("batch_no", F.lit(batch))
 
     due = [batch.number for batch in intake.merge_after(issued.last_batch())]
-    run_together(spark, *(partial(add_demand, batch) for batch in (INITIAL_LOAD, *due)))
+    summed = demand.finished_batches()
+    run_together(spark, *(partial(add_demand, batch) for batch in (INITIAL_LOAD, *due) if batch not in summed))
     demand.compact()
     for batch, forecasts in zip(due, run_together(spark, *(partial(forecast, batch) for batch in due)), strict=True):
         issued.append_next(batch, forecasts)

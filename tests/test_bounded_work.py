@@ -166,3 +166,17 @@ def test_only_lines_of_stored_days_take_room_in_the_sieve(spark, monkeypatch, tm
     feed = write_parquet(tmp_path / "feed.parquet", arrivals, INVOICE_ARRIVALS)
     assert_rows(incremental.merge_clean_lines(spark, history, feed, str(tmp_path / "tables")), [(1, 4, 0, 1, 3, 72)])
     assert sorted(sieved) == ["700005", "800000"]
+
+
+def test_the_weekly_run_sums_its_lines_in_as_many_tasks_as_they_call_for(take_in, shuffles_of, monkeypatch):
+    stored, append = {}, weekly.AppendTable.append
+
+    def record(table, batch, rows):
+        if table.path.endswith("demand_by_batch"):
+            stored[batch] = rows
+        append(table, batch, rows)
+
+    monkeypatch.setattr(weekly.AppendTable, "append", record)
+    take_in(weekly.forecast_weekly, products=1, params=BoostingParams(trees=1))
+    assert shuffles_of(stored[weekly.INITIAL_LOAD]) == [("stock_code", 7)]
+    assert_rows(stored[weekly.INITIAL_LOAD].groupBy("quantity").count(), [(2, 70)])
