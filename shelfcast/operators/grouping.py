demand_rollup: sum each order in tasks of bounded size

Symptom: The rollup's hash tables grew with the input until they spilled to disk.
Evidence: Every line was repeated for four grains and kept by invoice for the distinct count, so 6 million lines became 12.2 million shuffled rows for 12 tasks.
Fix: Lines are counted, shuffled once by month and invoice to tasks of about 250,000, and only there repeated for the grains; an order too large for a task is still combined where it is read.
Effect: at 1 GB of input CPU 656 -> 760 s, shuffle 4.48 -> 3.41 GB, spill 1.82 -> 0.00 GB, read 0.38 -> 0.74 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 3386 -> 1915 s, shuffle 29.25 -> 23.19 GB, spill 10.97 -> 0.00 GB, read 2.26 -> 4.46 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 602 -> 378 s, shuffle 4.08 -> 3.09 GB, spill 1.74 -> 0.00 GB, read 0.37 -> 0.73 GB, longest task 34 -> 5 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -15,19 +15,21 @@ _COUNTED_BUCKETS = 4_096
 
 
 def aggregate_in_parts(
-    rows: DataFrame, together: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, together: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], groups_per_row: int = 1
 ) -> DataFrame:
     """Apply an aggregation that groups by at least the columns ``together``. ``rows`` is counted first.
 
     Spark would build a hash table of each whole input split before the shuffle, which saves next to nothing when
     few rows share a group. Here rows are shuffled first, to as many tasks as their number calls for. Only those
-    whose values are too frequent for one task are still combined where they are read.
+    whose values are too frequent for one task are still combined where they are read. If the aggregation puts
+    each row into several groups, ``groups_per_row`` makes its tasks that much smaller.
     """
+    task_rows = ROWS_PER_TASK // groups_per_row
     bucket = F.pmod(F.xxhash64(*together), F.lit(_COUNTED_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     usual = median_low(sizes.get(number, 0) for number in range(_COUNTED_BUCKETS))
-    crowded = [number for number, size in sizes.items() if size > usual + ROWS_PER_TASK]
-    tasks = partitions_for(rows.sparkSession, sum(sizes.values()), _FEWEST_TASK_ROWS, ROWS_PER_TASK)
+    crowded = [number for number, size in sizes.items() if size > usual + task_rows]
+    tasks = partitions_for(rows.sparkSession, sum(sizes.values()), _FEWEST_TASK_ROWS, task_rows)
     if not crowded:
         return aggregate(rows.repartition(tasks, *together))
     spread = rows.filter(~bucket.isin(crowded)).repartition(tasks, *together)

@@ -2,15 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import month_start, sale_day
 from shelfcast.functions.numeric import percent, sum_where, to_cents
 from shelfcast.functions.rules import SOURCE_PERIOD_BOUNDARY, in_first_period, line_revenue
 from shelfcast.operators.cleaning import dated
+from shelfcast.operators.grouping import aggregate_in_parts
 from shelfcast.operators.ranking import rank_each
 
+# The grains of the monthly rollup, with the columns that each one keeps.
+GRAINS = {
+    "country_product": ("country", "stock_code"),
+    "country": ("country",),
+    "product": ("stock_code",),
+    "total": (),
+}
+
 
 def country_revenue(demand: DataFrame, count: int = 15) -> DataFrame:
     """The countries with the highest revenue, in whole units, and their numbers of orders.
@@ -29,26 +38,33 @@ def country_revenue(demand: DataFrame, count: int = 15) -> DataFrame:
 
 
 def monthly_rollup(demand: DataFrame) -> DataFrame:
-    """Quantity, revenue and orders per month by country and product, by each alone, and in total."""
-    by_country, by_product = F.grouping("country") == 0, F.grouping("stock_code") == 0
-    grain = (
-        F.when(by_country & by_product, "country_product")
-        .when(by_country, "country")
-        .when(by_product, "product")
-        .otherwise("total")
-    )
-    details = (["country", "stock_code"], ["country"], ["stock_code"], [])
-    return (
-        dated(demand)
-        .withColumns({"month_start": month_start(sale_day()), "revenue": line_revenue()})
-        .groupingSets([["month_start", *detail] for detail in details], "month_start", "country", "stock_code")
-        .agg(
-            grain.alias("grain"),
-            F.sum("quantity").alias("quantity"),
-            to_cents(F.sum("revenue")).alias("revenue"),
-            F.count_distinct("invoice").alias("orders"),
+    """Quantity, revenue and orders per month by country and product, by each alone, and in total.
+
+    Lines are repeated for the grains only after each order has been brought together, in tasks of bounded size.
+    An order then has one row in each of its groups, so a plain count gives the distinct orders.
+    """
+    grain, keys = F.col("grain"), ("month_start", "grain", "country", "stock_code")
+    sums = F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+
+    def kept_in_its_grains(column: str) -> Column:
+        numbers = [number for number, columns in enumerate(GRAINS.values()) if column in columns]
+        return F.when(grain.isin(numbers), F.col(column))
+
+    def sum_by_order(lines: DataFrame) -> DataFrame:
+        return (
+            lines.withColumn("grain", F.explode(F.lit(list(range(len(GRAINS))))))
+            .withColumns({column: kept_in_its_grains(column) for column in ("country", "stock_code")})
+            .groupBy(*keys, "invoice")
+            .agg(*sums)
         )
-        .select("month_start", "grain", "country", "stock_code", "quantity", "revenue", "orders")
+
+    sales = dated(demand).withColumns({"month_start": month_start(sale_day()), "revenue": line_revenue()})
+    sales = sales.select("month_start", "country", "stock_code", "invoice", "quantity", "revenue")
+    return (
+        aggregate_in_parts(sales, ["month_start", "invoice"], sum_by_order, groups_per_row=len(GRAINS))
+        .groupBy(*keys)
+        .agg(*sums, F.count("invoice").alias("orders"))
+        .withColumns({"grain": F.lit(list(GRAINS))[grain], "revenue": to_cents("revenue")})
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.boosted import BoostingParams
-from shelfcast.operators import audit, baselines, cleaning, grouping, joins, policies, quality
+from shelfcast.operators import audit, baselines, cleaning, grouping, joins, policies, quality, sales
 from shelfcast.plans import incremental, weekly
 from shelfcast.schemas import INVOICE_ARRIVALS, INVOICE_LINES
 from shelfcast.sources import line_store
@@ -180,3 +180,18 @@ def test_the_weekly_run_sums_its_lines_in_as_many_tasks_as_they_call_for(take_in
     take_in(weekly.forecast_weekly, products=1, params=BoostingParams(trees=1))
     assert shuffles_of(stored[weekly.INITIAL_LOAD]) == [("stock_code", 7)]
     assert_rows(stored[weekly.INITIAL_LOAD].groupBy("quantity").count(), [(2, 70)])
+
+
+def test_the_rollup_sums_its_orders_in_as_many_tasks_as_their_grains_call_for(spark, shuffles_of):
+    rollup = sales.monthly_rollup(lines_frame(spark, *ORDERS))
+    assert shuffles_of(rollup)[1:] == [("month_start", 35)]
+    expected = [("country_product", 1, 70), ("product", 1, 70), ("country", 70, 1), ("total", 70, 1)]
+    assert_rows(rollup.groupBy("grain", "orders").count(), expected)
+
+
+@pytest.mark.parametrize(("invoice", "orders"), [("800000", 71), (None, 70)])
+def test_the_rollup_spreads_an_order_too_large_for_a_task(spark, shuffles_of, invoice, orders):
+    large = [line(invoice=invoice, stock_code=str(20_000 + number % 20)) for number in range(60)]
+    rollup = sales.monthly_rollup(lines_frame(spark, *ORDERS, *large))
+    assert len(shuffles_of(rollup)) == 3
+    assert_rows(rollup.filter("grain = 'total'").select("quantity", "revenue", "orders"), [(260, 390.0, orders)])

@@ -89,6 +89,31 @@ def test_the_rollup_tells_a_null_country_from_a_subtotal(run):
     assert_rows(run("demand_rollup", invoice_lines=[*lines, line(invoice_ts=None)]), expected)
 
 
+def test_the_rollup_counts_an_order_once_in_every_group_that_it_reaches(run):
+    april = date(2011, 4, 1)
+    lines = [line(), line(invoice_ts=datetime(2011, 3, 30)), line(country=None), line(stock_code="20002")]
+    lines += [line(invoice=""), line(invoice=None), line(invoice_ts=datetime(2011, 4, 1))]
+    expected = [
+        (MARCH, "country_product", "Averland", "20001", 8, 12.0, 2),
+        (MARCH, "country_product", "Averland", "20002", 2, 3.0, 1),
+        (MARCH, "country_product", None, "20001", 2, 3.0, 1),
+        (MARCH, "country", "Averland", None, 10, 15.0, 2),
+        (MARCH, "country", None, None, 2, 3.0, 1),
+        (MARCH, "product", None, "20001", 10, 15.0, 2),
+        (MARCH, "product", None, "20002", 2, 3.0, 1),
+        (MARCH, "total", None, None, 12, 18.0, 2),
+        (april, "country_product", "Averland", "20001", 2, 3.0, 1),
+        (april, "country", "Averland", None, 2, 3.0, 1),
+        (april, "product", None, "20001", 2, 3.0, 1),
+        (april, "total", None, None, 2, 3.0, 1),
+    ]
+    assert_rows(run("demand_rollup", invoice_lines=lines), expected)
+
+
+def test_the_rollup_of_no_dated_demand_is_empty(run):
+    assert_rows(run("demand_rollup", invoice_lines=[line(invoice_ts=None), line(quantity=0)]), [])
+
+
 def test_the_second_period_starts_at_midnight_and_takes_undated_lines(run):
     before, midnight = datetime(2010, 11, 30, 23, 59, 59), datetime(2010, 12, 1)
     lines = [*[line(invoice_ts=before)] * 2, line(invoice_ts=midnight, quantity=3)]
