verify_mirror_copy: shuffle hashes, and whole lines only where they differ

Symptom: Verifying a mirror shuffled about 13 times the size of its input.
Evidence: All 11.9 million lines of source and mirror crossed the shuffle with their eight columns, 521 MB, to find 176,232 that differ.
Fix: Hashes of the order (32 bits) and the line (64 bits) cancel out first, and two Bloom filters of at most 16 MB pick the lines that are compared in full; on a cluster these are kept under spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1680 -> 1547 s, shuffle 8.14 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 4.42 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7743 -> 7367 s, shuffle 49.43 -> 27.91 GB, spill 13.85 -> 0.00 GB, read 17.58 -> 29.45 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1521 -> 1416 s, shuffle 8.28 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 4.49 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,7 +12,8 @@ from shelfcast.operators.cleaning import SAME_ORDER, blank_nan_prices, count_cop
 from shelfcast.operators.grouping import aggregate_in_parts
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.ranking import grouped_quantile
-from shelfcast.runtime import materialize
+from shelfcast.operators.sieves import sieve
+from shelfcast.runtime import materialize, materialize_compressed
 from shelfcast.schemas import LINE_COLUMNS
 
 REPORT_COUNTS = (
@@ -133,6 +134,29 @@ def bulk_orders(demand: DataFrame, factor: float = BULK_FACTOR) -> DataFrame:
     )
 
 
+def suspect_lines(source: DataFrame, mirror: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Narrow two tables to the lines that may have drifted, each with all its copies. Only hashes are shuffled.
+
+    Copies that both tables have cancel out, and the hashes that remain pick their lines through sieves of bounded
+    size. A few equal lines pass as well, so ``line_drift`` has the last word. A difference could hide only if a lost
+    and a gained line agreed in the 32 bits of their order and in their own 64.
+    """
+    # Spark's hashes skip a null, so a line's hash is also told which columns are null.
+    nulls = sum(F.when(F.isnull(name), 2**place).otherwise(0) for place, name in enumerate(LINE_COLUMNS))
+    hashes = {"order_hash": F.hash(*SAME_ORDER), "line_hash": F.xxhash64(*LINE_COLUMNS, nulls)}
+    both = source.withColumn("side", F.lit(1)).unionByName(mirror.withColumn("side", F.lit(-1)))
+    lines = blank_nan_prices(both).withColumns(hashes)
+
+    def cancel_out(part: DataFrame) -> DataFrame:
+        return part.groupBy(*hashes).agg(F.sum("side").alias("surplus")).filter("surplus != 0").select(*hashes)
+
+    remaining = materialize(aggregate_in_parts(lines.select(*hashes, "side"), ["order_hash"], cancel_out))
+    # The order's hash is the cheaper one to compute, so its sieve goes first.
+    is_suspect = sieve(remaining, ["order_hash"]) & sieve(remaining, ["line_hash"])
+    suspects = materialize_compressed(lines.filter(is_suspect).drop(*hashes), "suspect_lines")
+    return suspects.filter("side = 1").drop("side"), suspects.filter("side = -1").drop("side")
+
+
 def line_drift(source: DataFrame, mirror: DataFrame) -> DataFrame:
     """The distinct lines of which two tables hold different numbers of copies. A NaN price equals a null one."""
     in_source = F.col("in_source")

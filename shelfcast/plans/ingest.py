@@ -52,7 +52,8 @@ def verify_mirror(
     Writes the ``drift``, which it returns, and as JSON a ``verdict`` with both row counts.
     """
     source, mirror = read_stored_lines(spark, source_path), read_stored_lines(spark, mirror_path)
-    reports = {"drift": audit.line_drift(source, mirror)}
+    sinks.check_output(spark, join(report_dir, "drift"), source_path, mirror_path)
+    reports = {"drift": audit.line_drift(*audit.suspect_lines(source, mirror))}
     drift = sinks.write_reports(spark, report_dir, reports, (source_path, mirror_path))["drift"]
     tables = {"source_rows": source, "mirror_rows": mirror, "drifted_lines": drift}
     counts = side_by_side(*(table.agg(F.count("*").alias(name)) for name, table in tables.items()))

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from shelfcast.errors import IntegrityError, ScriptError
+from shelfcast.operators import audit, grouping, sieves
 from shelfcast.plans import ingest, sql_script
 from shelfcast.queries.catalog import sql_text
 from shelfcast.schemas import INVOICE_LINES
@@ -51,6 +52,61 @@ def test_a_mirror_passes_only_with_the_same_copies_of_every_line(spark, tmp_path
     assert (verdict.source_rows, verdict.mirror_rows, verdict.is_identical) == (3, 3, False)
 
 
+@pytest.fixture
+def drift_of(spark, tmp_path):
+    """Stores a source and its mirror and reports their drift."""
+
+    def verify(source, mirror):
+        source_path = write_parquet(tmp_path / "source.parquet", source, INVOICE_LINES)
+        mirror_path = write_parquet(tmp_path / "mirror.parquet", mirror, INVOICE_LINES)
+        return ingest.verify_mirror(spark, source_path, mirror_path, str(tmp_path / "report"), report_only=True)
+
+    return verify
+
+
+def test_lines_that_a_mirror_shares_with_its_source_are_not_shuffled(drift_of, monkeypatch):
+    shuffled = []
+
+    def record(rows, together, aggregate):
+        if "stock_code" in rows.columns:
+            shuffled.extend(row.stock_code for row in rows.collect())
+        return grouping.aggregate_in_parts(rows, together, aggregate)
+
+    monkeypatch.setattr(audit, "aggregate_in_parts", record)
+    order = [line(stock_code=str(20_000 + number)) for number in range(30)]
+    drift = drift_of([*order, order[0]], order[:-1])
+    assert_rows(drift.select("stock_code", "source_copies", "mirror_copies"), [("20000", 2, 1), ("20029", 1, 0)])
+    assert sorted(shuffled) == ["20000", "20000", "20000", "20029"]
+
+
+@pytest.mark.parametrize("cramped", [False, True])
+def test_odd_lines_drift_as_in_a_comparison_of_the_whole_tables(spark, drift_of, monkeypatch, cramped):
+    if cramped:
+        monkeypatch.setattr(grouping, "ROWS_PER_TASK", 10)
+        monkeypatch.setattr(sieves, "MAX_SIEVE_CELLS", 1)
+    blank = dict.fromkeys(INVOICE_LINES)
+    equal = [(blank, blank), (line(price=NAN), line(price=None)), (line(price=0.0), line(price=-0.0))]
+    # The damage to the mirrored lines is made up for the test.
+    damaged = [
+        ({**blank, "quantity": 5}, {**blank, "customer_id": 5}),
+        (line(stock_code=None, description="20001"), line(description=None)),
+        (line(country=""), line(country=None)),
+        (line(description="TEAPOT "), line(description="teapot")),
+    ]
+    source, mirror = map(list, zip(*equal, *damaged, strict=True))
+    source += [*[line()] * 40, line(quantity=7, price=0.0), line(quantity=7, price=-0.0)]
+    mirror += [*[line()] * 38, line(quantity=7, price=-0.0)]
+    drift = drift_of(source, mirror)
+    assert drift.count() == 2 * len(damaged) + 2
+    assert_rows(drift, audit.line_drift(lines_frame(spark, *source), lines_frame(spark, *mirror)))
+
+
+@pytest.mark.parametrize(("copies", "expected"), [((0, 0), []), ((2, 0), [(2, 0)]), ((0, 2), [(0, 2)])])
+def test_a_source_or_its_mirror_may_be_empty(drift_of, copies, expected):
+    drift = drift_of(*([line()] * count for count in copies))
+    assert_rows(drift.select("source_copies", "mirror_copies"), expected)
+
+
 def test_the_standard_script_agrees_with_the_queries(spark, awkward_dir, view_paths, tmp_path):
     sql_script.run_sql(spark, *view_paths, str(tmp_path))
     for number, name in enumerate(["weekday_demand", "monthly_trend", "cleaning_funnel"], start=1):
