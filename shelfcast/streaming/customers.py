@@ -49,16 +49,18 @@ def stream_customer_totals(
 
     def count_in(batch: int, unseen_lines: DataFrame) -> None:
         lines.append_next(batch, unseen_lines)
-        new_lines = lines.read([batch])
-        their_orders = new_lines.select(*CUSTOMER_ORDERS).dropna().distinct()
-        orders.append_next(batch, unseen(their_orders, orders.read_near(their_orders), list(CUSTOMER_ORDERS)))
-        customers.merge(
-            batch,
-            _totals(new_lines, orders.read([batch])),
-            last_purchase_ts=F.max("last_purchase_ts"),
-            frequency=F.sum("frequency"),
-            revenue=F.sum("revenue"),
-        )
+        with cached(_spend_by_order(lines.read([batch]))) as spend:
+            their_orders = spend.select(*CUSTOMER_ORDERS).dropna()
+            orders.append_next(batch, unseen(their_orders, orders.read_near(their_orders), list(CUSTOMER_ORDERS)))
+            # Every order of the history is new, so those need not be read back.
+            added = spend if batch == INITIAL_LOAD else _with_new_orders(spend, orders.read([batch]))
+            customers.merge(
+                batch,
+                _totals(added),
+                last_purchase_ts=F.max("last_purchase_ts"),
+                frequency=F.sum("frequency"),
+                revenue=F.sum("revenue"),
+            )
 
     def write(batch: int, messages: DataFrame) -> None:
         with cached(distinct_lines(messages)) as distinct:
@@ -70,9 +72,21 @@ def stream_customer_totals(
     return customers.read().withColumn("monetary", to_cents("revenue")).drop("revenue")
 
 
-def _totals(new_lines: DataFrame, new_orders: DataFrame) -> DataFrame:
-    spend = new_lines.groupBy("customer_id").agg(
+def _spend_by_order(new_lines: DataFrame) -> DataFrame:
+    """All that the orders and customers need of the lines. A customer's lines without an invoice share a row."""
+    return new_lines.groupBy(*CUSTOMER_ORDERS).agg(
         F.max("invoice_ts").alias("last_purchase_ts"), F.sum(line_revenue()).alias("revenue")
     )
-    order_counts = new_orders.groupBy("customer_id").agg(F.count("*").alias("frequency"))
-    return spend.join(order_counts, "customer_id", "left").fillna({"frequency": 0})
+
+
+def _with_new_orders(spend: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """All of the spend, but an ``invoice`` only for the new orders, so that a continued one is not counted again."""
+    return spend.drop("invoice").unionByName(new_orders, allowMissingColumns=True)
+
+
+def _totals(added: DataFrame) -> DataFrame:
+    return added.groupBy("customer_id").agg(
+        F.max("last_purchase_ts").alias("last_purchase_ts"),
+        F.count("invoice").alias("frequency"),
+        F.sum("revenue").alias("revenue"),
+    )

@@ -15,6 +15,7 @@ from shelfcast.operators.features import feature_table
 from shelfcast.queries.catalog import sql_text
 from shelfcast.schemas import DEMAND_PANEL, EXPORT_HEADERS, TABLES
 from shelfcast.sources.deliveries import MANIFEST
+from shelfcast.sources.line_store import LineStore
 from shelfcast.sources.readers import table_path
 from shelfcast.streaming import customers, demand, forecasts, lines
 from shelfcast.streaming.exports import ExportTables, stream_exports
@@ -27,6 +28,7 @@ from tests.support import (
     assert_rows,
     data_files,
     frame,
+    line,
     panel_frame,
     run_sql,
     stopped_at,
@@ -122,6 +124,52 @@ def test_customer_totals_continue_from_history(spark, awkward_dir, tmp_path):
     assert_matches_sql(run_with_a_stop(job, "customers/batch"), sql_text("stream_customer_totals"), awkward_dir)
 
 
+@pytest.fixture
+def customer_job(spark, tmp_path):
+    """Stores a history and one file of messages, and gives the job that keeps their customer totals."""
+
+    def prepare(history, messages):
+        history_path = write_parquet(tmp_path / "history.parquet", history, TABLES["invoice_lines"])
+        feed = feed_of(tmp_path, "invoice_arrivals", [messages])
+        return partial(customers.stream_customer_totals, spark, history_path, feed, str(tmp_path / "job"))
+
+    return prepare
+
+
+def test_orders_and_customers_share_one_read_of_the_new_lines(spark, customer_job, monkeypatch):
+    rows_read, read = spark.sparkContext.accumulator(0), LineStore.read
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_and_count(table, batches):
+        rows = read(table, batches)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(LineStore, "read", read_and_count)
+    totals = customer_job([line(), line(quantity=4)], [arrival(1), arrival(2, invoice="700101")])()
+    assert_rows(totals.select("frequency", "monetary"), [(2, 12.0)])
+    assert rows_read.value == 3
+
+
+def test_odd_purchases_count_once_although_seed_and_stream_are_stopped(customer_job):
+    sold, bare = line()["invoice_ts"], {"customer_id": 3, "invoice": None, "invoice_ts": None}
+    history = [line(), line(), line(invoice=None), line(customer_id=None), line(**bare)]
+    late = arrival(2, invoice_ts=sold - timedelta(40))
+    job = customer_job(history, [arrival(1), late, late, arrival(3, customer_id=2), arrival(4, quantity=4, **bare)])
+    with stopped_at("customers/batch=initial"):
+        job()
+    with stopped_at("orders/batch=0", finished=True):
+        job()
+    assert_rows(job(), [(1, sold, 1, 9.0), (2, sold, 1, 3.0), (3, None, 0, 9.0)])
+
+
+def test_customer_totals_may_start_from_an_empty_history(customer_job):
+    assert_rows(customer_job([], [arrival(1)])(), [(1, line()["invoice_ts"], 1, 3.0)])
+
+
 def test_lag_features_take_days_in_any_order(spark, awkward_dir, tmp_path):
     feed = shuffled_feed(tmp_path, "demand_panel", files=3)
     job = partial(forecasts.stream_lag_features, spark, feed, str(tmp_path / "job"), pace=FILE_BY_FILE)
